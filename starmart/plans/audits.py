@@ -22,6 +22,11 @@ from starmart.operators.profiling import (
 )
 from starmart.operators.survivorship import rank_variants
 from starmart.plans.star import (
+    DIM_ARTIST_SQL,
+    DIM_SONG_SQL,
+    DIM_TIME_SQL,
+    DIM_USER_SQL,
+    FACT_ROWS_SQL,
     LOG_FIELDS,
     artist_attributes,
     dim_artist,
@@ -209,3 +214,104 @@ def log_rules(log: DataFrame) -> DataFrame:
 def run_log_domain_checks(spark: SparkSession, root: str) -> DataFrame:
     """Counts of activity-log rows breaking each field rule."""
     return log_rules(read_table(spark, root, "listen_log"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the reports above return.
+
+_DIM_ARTIST, _DIM_SONG, _DIM_TIME, _DIM_USER, _FACT = DIM_ARTIST_SQL, DIM_SONG_SQL, DIM_TIME_SQL, DIM_USER_SQL, FACT_ROWS_SQL
+
+TABLE_COUNTS_SQL = f"""
+SELECT count(*) AS count, 'songplays' AS "table" FROM ({_FACT})
+UNION ALL SELECT count(*), 'users' FROM ({_DIM_USER})
+UNION ALL SELECT count(*), 'songs' FROM ({_DIM_SONG})
+UNION ALL SELECT count(*), 'artists' FROM ({_DIM_ARTIST})
+UNION ALL SELECT count(*), 'time' FROM ({_DIM_TIME})
+UNION ALL SELECT count(*), 'plays_with_song' FROM ({_FACT}) WHERE song_id IS NOT NULL
+"""
+
+SOURCE_TOTALS_SQL = f"""
+SELECT (SELECT count(DISTINCT ts) FROM listen_log WHERE page = 'NextSong') AS play_times,
+       (SELECT count(*) FROM (SELECT DISTINCT TRY_CAST(userId AS INTEGER) FROM listen_log WHERE page = 'NextSong')) AS play_users,
+       (SELECT count(*) FROM (SELECT DISTINCT song_id, artist_id FROM song_catalog)) AS song_artist_pairs,
+       (SELECT count(DISTINCT song_id) FROM song_catalog) AS song_ids,
+       (SELECT count(DISTINCT artist_id) FROM song_catalog) AS artist_ids,
+       (SELECT sum(CAST(duration AS DECIMAL(10,6)))::DECIMAL(38,6) FROM song_catalog) AS staged_duration,
+       (SELECT sum(duration)::DECIMAL(38,6) FROM ({_DIM_SONG})) AS dim_duration
+"""
+
+WAREHOUSE_TOTALS_SQL = f"""
+SELECT (SELECT count(*) FROM ({_DIM_ARTIST})) AS artists, (SELECT count(*) FROM ({_DIM_SONG})) AS songs,
+       (SELECT count(*) FROM ({_DIM_USER})) AS users, (SELECT count(*) FROM ({_DIM_TIME})) AS times,
+       (SELECT count(*) FROM listen_log) AS stage_events, (SELECT count(*) FROM song_catalog) AS stage_songs,
+       (SELECT count(*) FROM ({_FACT}) WHERE song_id IS NOT NULL) AS facts_with_song
+"""
+
+MATCH_COVERAGE_SQL = f"""
+SELECT (SELECT count(*) FROM listen_log l WHERE NOT EXISTS
+          (SELECT 1 FROM ({_DIM_SONG}) s WHERE s.title = trim(l.song))) AS unknown_title,
+       (SELECT count(*) FROM listen_log l WHERE NOT EXISTS
+          (SELECT 1 FROM ({_DIM_ARTIST}) a WHERE a.name = trim(l.artist))) AS unknown_artist,
+       (SELECT count(*) FROM ({_FACT}) WHERE song_id IS NULL OR artist_id IS NULL) AS facts_missing_id
+"""
+
+UNMATCHED_PLAYS_SQL = """
+SELECT ts, userId, sessionId, itemInSession, song, artist, length FROM listen_log l
+WHERE page = 'NextSong' AND NOT EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = l.song)
+"""
+
+WHITESPACE_AUDIT_SQL = """
+WITH v AS (
+  SELECT 'song_catalog.title' AS source, title AS value FROM song_catalog
+  UNION ALL SELECT 'song_catalog.artist_name', artist_name FROM song_catalog
+  UNION ALL SELECT 'listen_log.song', song FROM listen_log
+  UNION ALL SELECT 'listen_log.artist', artist FROM listen_log)
+SELECT source, value, length(value)::INT AS length, length(trim(value))::INT AS trimmed_length,
+       trim(value) AS trimmed, count(*) AS rows
+FROM v WHERE value IS NOT NULL AND length(value) <> length(trim(value)) GROUP BY source, value
+"""
+
+DUPLICATE_SONG_IDS_SQL = """
+SELECT song_id, count(*) AS files, count(DISTINCT duration) AS durations
+FROM song_catalog WHERE song_id IS NOT NULL GROUP BY song_id HAVING count(*) > 1
+"""
+
+ARTIST_VARIANT_RANKING_SQL = """
+SELECT artist_id, name, location, latitude, longitude, score::INT AS score,
+       row_number() OVER (PARTITION BY artist_id ORDER BY score DESC, name ASC NULLS LAST, location ASC NULLS LAST,
+                          latitude ASC NULLS LAST, longitude ASC NULLS LAST)::INT AS position
+FROM (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+             artist_longitude AS longitude,
+             (artist_name IS NOT NULL)::INT + (artist_location IS NOT NULL)::INT
+             + (artist_latitude IS NOT NULL)::INT + (artist_longitude IS NOT NULL)::INT AS score
+      FROM song_catalog)
+"""
+
+LOG_DUPLICATE_EVENTS_SQL = """
+SELECT ts, userId, sessionId, itemInSession, page, count(*) AS copies, count(DISTINCT file_name) AS files,
+       min(file_name) AS first_file, max(file_name) AS last_file
+FROM listen_log
+GROUP BY artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page,
+         registration, sessionId, song, status, ts, userAgent, userId
+HAVING count(*) > 1
+"""
+
+LATE_LOG_ROWS_SQL = """
+SELECT file_name, ts, userId, sessionId, itemInSession, (fd - ed)::INT AS days_late,
+       strftime(fd, '%Y%m') <> strftime(ed, '%Y%m') AS other_month
+FROM (SELECT *, CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS fd,
+             CAST(epoch_ms(ts) AS DATE) AS ed FROM listen_log)
+WHERE fd > ed
+"""
+
+LOG_DOMAIN_CHECKS_SQL = """
+WITH l AS (SELECT *, CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS fd FROM listen_log)
+SELECT 'level_value' AS rule, count(*) FILTER (WHERE level NOT IN ('free', 'paid')) AS violations FROM l
+UNION ALL SELECT 'user_id_format', count(*) FILTER (WHERE userId <> '' AND NOT regexp_matches(userId, '^[0-9]+$')) FROM l
+UNION ALL SELECT 'logged_out_with_user', count(*) FILTER (WHERE auth = 'Logged Out' AND userId <> '') FROM l
+UNION ALL SELECT 'play_without_song', count(*) FILTER (WHERE page = 'NextSong' AND (song IS NULL OR artist IS NULL OR length IS NULL)) FROM l
+UNION ALL SELECT 'song_on_non_play', count(*) FILTER (WHERE page <> 'NextSong' AND song IS NOT NULL) FROM l
+UNION ALL SELECT 'negative_length', count(*) FILTER (WHERE length <= 0) FROM l
+UNION ALL SELECT 'item_negative', count(*) FILTER (WHERE itemInSession < 0) FROM l
+UNION ALL SELECT 'ts_after_file_date', count(*) FILTER (WHERE CAST(epoch_ms(ts) AS DATE) > fd) FROM l
+"""

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from starmart.functions.time import calendar_parts, year_month
 from starmart.operators.sequences import gap_session_numbers, with_previous
 from starmart.plans.star import (
+    DIM_ARTIST_SQL,
+    DIM_SONG_SQL,
+    DIM_USER_SQL,
+    DISTINCT_EVENTS_SQL,
+    DISTINCT_PLAYS_SQL,
+    FACT_ROWS_SQL,
     dim_artist,
     dim_song,
     dim_time,
@@ -273,3 +279,108 @@ def run_session_songs_star(
 ) -> DataFrame:
     """Matched plays of one user's session through the star schema."""
     return session_songs_star(_log(spark, root), _catalog(spark, root), user_id, session_id)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the reports above return.
+
+PLAYS_PER_MONTH_SQL = f"""
+SELECT year(epoch_ms(ts))::SMALLINT AS year, month(epoch_ms(ts))::SMALLINT AS month, count(*) AS plays
+FROM ({DISTINCT_PLAYS_SQL}) GROUP BY 1, 2 ORDER BY 1 DESC, 2 DESC
+"""
+
+PLAYS_BY_HOUR_WEEKDAY_SQL = f"""
+SELECT dayofweek(epoch_ms(ts))::SMALLINT AS weekday, hour(epoch_ms(ts))::SMALLINT AS hour, count(*) AS plays
+FROM ({DISTINCT_PLAYS_SQL}) GROUP BY 1, 2
+"""
+
+PLAYS_ROLLUP_LEVEL_GENDER_SQL = f"""
+SELECT level, gender, (2 - grouping(level) - grouping(gender))::INT AS depth, count(*) AS plays
+FROM ({DISTINCT_PLAYS_SQL}) GROUP BY ROLLUP (level, gender)
+"""
+
+USER_LISTENING_PROFILE_SQL = f"""
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, count(*) AS plays,
+       count(DISTINCT (song, artist)) AS songs, count(DISTINCT sessionId) AS sessions,
+       sum(length)::DOUBLE AS seconds, (count(*) FILTER (WHERE level = 'paid') / count(*))::DOUBLE AS paid_share,
+       min(ts) AS first_play, max(ts) AS last_play
+FROM ({DISTINCT_PLAYS_SQL}) WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL GROUP BY 1
+"""
+
+PLAYS_BY_STATE_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN location LIKE '%,%' THEN trim(split_part(location, ',', -1)) END AS r
+           FROM ({DISTINCT_PLAYS_SQL})),
+x AS (SELECT userId, unnest(CASE WHEN r IS NULL THEN [NULL::VARCHAR] ELSE list_distinct(string_split(r, '-')) END) AS region FROM p)
+SELECT region, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners
+FROM x GROUP BY region
+"""
+
+MONTHLY_DOWNGRADES_SQL = f"""
+WITH e AS (SELECT TRY_CAST(userId AS INTEGER) AS user_id, ts, level,
+                  lag(level) OVER (PARTITION BY TRY_CAST(userId AS INTEGER) ORDER BY ts, sessionId, itemInSession) AS prev
+           FROM ({DISTINCT_EVENTS_SQL}) WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL)
+SELECT year(epoch_ms(ts))::SMALLINT AS year, month(epoch_ms(ts))::SMALLINT AS month, count(DISTINCT user_id) AS users
+FROM e WHERE prev = 'paid' AND level = 'free' GROUP BY 1, 2
+"""
+
+USERS_LEVEL_CHANGES_SQL = """
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, count(DISTINCT level) AS levels,
+       min(ts) FILTER (WHERE level = 'paid') AS first_seen_paid, min(ts) FILTER (WHERE level = 'free') AS first_seen_free
+FROM listen_log WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT level) > 1
+"""
+
+PAYING_USERS_SQL = f"""
+SELECT count(*) AS users, count(*) FILTER (WHERE level = 'paid') AS paying_users FROM ({DIM_USER_SQL})
+"""
+
+USER_RETENTION_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id,
+                  year(epoch_ms(ts)) * 12 + month(epoch_ms(ts)) - 1 AS mi
+           FROM listen_log WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL),
+c AS (SELECT user_id, min(mi) AS cohort FROM m GROUP BY 1)
+SELECT (c.cohort // 12)::INT AS cohort_year, (c.cohort % 12 + 1)::INT AS cohort_month,
+       (m.mi - c.cohort)::INT AS months_after, count(*) AS users
+FROM m JOIN c USING (user_id) GROUP BY 1, 2, 3
+"""
+
+SESSION_GAP_SESSIONS_SQL = f"""
+WITH e AS (SELECT TRY_CAST(userId AS INTEGER) AS user_id, ts, page FROM ({DISTINCT_EVENTS_SQL})
+           WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL),
+f AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= 1800000 THEN 0 ELSE 1 END AS st FROM e),
+s AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sno FROM f)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM s GROUP BY user_id, sno
+"""
+
+MATCHED_PLAYS_SQL = f"SELECT * FROM ({FACT_ROWS_SQL}) WHERE song_id IS NOT NULL AND artist_id IS NOT NULL"
+
+ARTIST_MONTHLY_AUDIENCE_SQL = f"""
+SELECT artist_id, year, month, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM ({FACT_ROWS_SQL}) WHERE artist_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TOP_SONGS_PER_MONTH_SQL = f"""
+SELECT year, month, rank::INT AS rank, song_id, plays FROM (
+  SELECT year, month, song_id, count(*) AS plays,
+         row_number() OVER (PARTITION BY year, month ORDER BY count(*) DESC, song_id) AS rank
+  FROM ({FACT_ROWS_SQL}) WHERE song_id IS NOT NULL GROUP BY 1, 2, 3)
+WHERE rank <= 10
+"""
+
+SONGS_LISTENED_SQL = f"""
+SELECT DISTINCT s.title, a.name
+FROM ({FACT_ROWS_SQL}) f JOIN ({DIM_SONG_SQL}) s USING (song_id) JOIN ({DIM_ARTIST_SQL}) a ON f.artist_id = a.artist_id
+WHERE f.song_id IS NOT NULL
+"""
+
+SESSION_SONGS_STAR_SQL = f"""
+SELECT f.start_time, s.title, a.name, u.first_name, u.last_name
+FROM ({FACT_ROWS_SQL}) f
+JOIN ({DIM_SONG_SQL}) s ON f.song_id = s.song_id
+JOIN ({DIM_ARTIST_SQL}) a ON f.artist_id = a.artist_id
+JOIN ({DIM_USER_SQL}) u ON f.user_id = u.user_id
+WHERE f.user_id = {DEFAULT_USER_ID} AND f.session_id = {DEFAULT_SESSION_ID}
+ORDER BY f.start_time, s.title, a.name
+"""

@@ -128,3 +128,50 @@ def run_song_listeners(spark: SparkSession, root: str, song: str = DEFAULT_SONG)
     """Names of everyone who played an exact song title (one row per user)."""
     t = song_listener_table(read_table(spark, root, "listen_log"))
     return t.filter(F.col("song") == song).select("first_name", "last_name")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw log stating what the tables and lookups above return.
+
+SESSION_ITEM_TABLE_SQL = """
+SELECT session_id, item_in_session, artist, song, length FROM (
+  SELECT CAST(sessionId AS INTEGER) AS session_id, CAST(itemInSession AS INTEGER) AS item_in_session,
+         artist, song, CAST(length AS DECIMAL(10,6)) AS length,
+         row_number() OVER (PARTITION BY sessionId, itemInSession
+                            ORDER BY ts DESC, artist, song NULLS FIRST, CAST(length AS DECIMAL(10,6)) NULLS FIRST) AS rn
+  FROM listen_log WHERE artist IS NOT NULL AND artist <> '')
+WHERE rn = 1
+"""
+
+USER_SESSION_TABLE_SQL = """
+SELECT user_id, session_id, item_in_session, first_name, last_name, artist, song FROM (
+  SELECT TRY_CAST(userId AS INTEGER) AS user_id, CAST(sessionId AS INTEGER) AS session_id,
+         CAST(itemInSession AS INTEGER) AS item_in_session, firstName AS first_name, lastName AS last_name, artist, song,
+         row_number() OVER (PARTITION BY TRY_CAST(userId AS INTEGER), sessionId, itemInSession
+                            ORDER BY ts DESC, firstName NULLS FIRST, lastName NULLS FIRST, artist, song NULLS FIRST) AS rn
+  FROM listen_log WHERE artist IS NOT NULL AND artist <> '' AND TRY_CAST(userId AS INTEGER) IS NOT NULL)
+WHERE rn = 1
+"""
+
+SONG_LISTENER_TABLE_SQL = """
+SELECT song, user_id, first_name, last_name FROM (
+  SELECT song, TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name,
+         row_number() OVER (PARTITION BY song, TRY_CAST(userId AS INTEGER)
+                            ORDER BY ts DESC, firstName NULLS FIRST, lastName NULLS FIRST) AS rn
+  FROM listen_log WHERE artist IS NOT NULL AND artist <> '' AND TRY_CAST(userId AS INTEGER) IS NOT NULL)
+WHERE rn = 1
+"""
+
+SESSION_ITEM_SQL = f"""
+SELECT artist, song, length FROM ({SESSION_ITEM_TABLE_SQL})
+WHERE session_id = {DEFAULT_SESSION_ID} AND item_in_session = {DEFAULT_ITEM}
+"""
+
+SESSION_PLAYLIST_SQL = f"""
+SELECT item_in_session, artist, song, first_name, last_name FROM ({USER_SESSION_TABLE_SQL})
+WHERE user_id = {DEFAULT_USER_ID} AND session_id = {DEFAULT_SESSION_ID} ORDER BY item_in_session
+"""
+
+SONG_LISTENERS_SQL = f"""
+SELECT first_name, last_name FROM ({SONG_LISTENER_TABLE_SQL}) WHERE song = '{DEFAULT_SONG}'
+"""

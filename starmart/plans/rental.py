@@ -378,3 +378,138 @@ def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame, as
 def run_overdue_rentals(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rentals overdue at ``as_of``."""
     return overdue_rentals(_t(spark, root, "rental"), _t(spark, root, "inventory"), _t(spark, root, "film"), as_of)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the rental tables stating what the reports above return.
+
+CUSTOMER_LIST_SQL = """
+SELECT customer_id AS id, first_name || ' ' || last_name AS name, address, postal_code AS zip_code, phone, city,
+       country, CASE WHEN activebool THEN 'active' ELSE '' END AS notes, store_id AS sid
+FROM renter
+"""
+
+STAFF_LIST_SQL = """
+SELECT staff_id AS id, first_name || ' ' || last_name AS name, address, postal_code AS zip_code, phone, city,
+       country, store_id AS sid
+FROM staff
+"""
+
+ACTOR_INFO_SQL = """
+WITH e AS (
+  SELECT fa.actor_id, fc.name || ': ' || string_agg(f.title, ', ' ORDER BY f.title) AS entry
+  FROM (SELECT DISTINCT actor_id, film_id FROM film_actor) fa
+  JOIN film_category fc ON fc.film_id = fa.film_id JOIN film f ON f.film_id = fa.film_id
+  GROUP BY fa.actor_id, fc.name),
+i AS (SELECT actor_id, string_agg(DISTINCT entry, ', ' ORDER BY entry) AS film_info FROM e GROUP BY actor_id)
+SELECT a.actor_id, a.first_name, a.last_name, i.film_info FROM actor a LEFT JOIN i USING (actor_id)
+"""
+
+
+def _film_list_sql(actor_text: str) -> str:
+    return f"""
+WITH c AS (SELECT fa.film_id, string_agg({actor_text}, ', ' ORDER BY {actor_text}) AS actors
+           FROM film_actor fa JOIN actor a ON a.actor_id = fa.actor_id GROUP BY fa.film_id)
+SELECT f.film_id AS fid, f.title, f.description, fc.name AS category, f.rental_rate AS price, f.length, f.rating,
+       c.actors
+FROM film f JOIN film_category fc ON fc.film_id = f.film_id JOIN c ON c.film_id = f.film_id
+"""
+
+
+FILM_LIST_SQL = _film_list_sql("a.first_name || ' ' || a.last_name")
+
+FILM_LIST_CAPITALIZED_SQL = _film_list_sql(
+    "upper(a.first_name[1]) || lower(a.first_name[2:]) || upper(a.last_name[1]) || lower(a.last_name[2:])"
+)
+
+INVENTORY_IN_STOCK_SQL = """
+SELECT i.inventory_id, NOT EXISTS (SELECT 1 FROM rental r WHERE r.inventory_id = i.inventory_id AND r.return_date IS NULL) AS in_stock
+FROM inventory i
+"""
+
+FILM_IN_STOCK_SQL = """
+SELECT film_id, store_id, inventory_id FROM inventory i
+WHERE NOT EXISTS (SELECT 1 FROM rental r WHERE r.inventory_id = i.inventory_id AND r.return_date IS NULL)
+"""
+
+FILM_NOT_IN_STOCK_SQL = """
+SELECT film_id, store_id, inventory_id FROM inventory i
+WHERE EXISTS (SELECT 1 FROM rental r WHERE r.inventory_id = i.inventory_id AND r.return_date IS NULL)
+"""
+
+INVENTORY_HOLDER_SQL = """
+SELECT i.inventory_id, h.customer_id FROM inventory i LEFT JOIN (
+  SELECT inventory_id, customer_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY rental_date DESC, rental_id DESC) AS rn
+    FROM rental WHERE return_date IS NULL) WHERE rn = 1) h USING (inventory_id)
+"""
+
+CUSTOMER_BALANCE_SQL = """
+WITH r AS (
+  SELECT r.customer_id, sum(f.rental_rate) AS fees,
+         sum(greatest(floor(epoch_us(r.return_date) / 86400000000.0 - epoch_us(r.rental_date) / 86400000000.0) - f.rental_duration, 0)) AS late
+  FROM rental r JOIN inventory i USING (inventory_id) JOIN film f USING (film_id)
+  WHERE r.rental_date <= TIMESTAMPTZ '2022-01-31 00:00:00+00' GROUP BY 1),
+p AS (SELECT customer_id, sum(amount) AS paid FROM payment WHERE payment_date <= TIMESTAMPTZ '2022-01-31 00:00:00+00' GROUP BY 1)
+SELECT c.customer_id,
+       CAST(coalesce(r.fees, 0) + coalesce(r.late, 0) * 1.00 - coalesce(p.paid, 0) AS DECIMAL(15,2)) AS balance
+FROM (SELECT DISTINCT customer_id FROM renter) c LEFT JOIN r USING (customer_id) LEFT JOIN p USING (customer_id)
+"""
+
+REWARDS_REPORT_SQL = f"""
+SELECT customer_id, store_id, first_name, last_name, email, activebool, create_date, active FROM renter
+WHERE customer_id IN (
+  SELECT customer_id FROM payment
+  WHERE CAST(payment_date AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2021-09-01' AND DATE '2021-09-30'
+  GROUP BY customer_id HAVING count(*) > {DEFAULT_MIN_COUNT} AND sum(amount) > {DEFAULT_MIN_AMOUNT})
+"""
+
+SALES_BY_CATEGORY_SQL = """
+SELECT fc.name AS category, CAST(sum(p.amount) AS DECIMAL(15,2)) AS total_sales
+FROM payment p JOIN rental r USING (rental_id) JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN film_category fc ON fc.film_id = i.film_id
+GROUP BY fc.name ORDER BY total_sales DESC, category
+"""
+
+SALES_BY_STORE_SQL = """
+SELECT i.store_id, s.city || ',' || s.country AS store, m.first_name || ' ' || m.last_name AS manager,
+       CAST(sum(p.amount) AS DECIMAL(15,2)) AS total_sales
+FROM payment p JOIN rental r USING (rental_id) JOIN inventory i ON i.inventory_id = r.inventory_id
+LEFT JOIN store s ON s.store_id = i.store_id LEFT JOIN staff m ON m.staff_id = s.manager_staff_id
+GROUP BY i.store_id, s.city, s.country, m.first_name, m.last_name
+ORDER BY s.country, s.city, i.store_id
+"""
+
+STORE_MONTHLY_REVENUE_SQL = """
+SELECT i.store_id, year(p.payment_date AT TIME ZONE 'UTC')::INT AS year, month(p.payment_date AT TIME ZONE 'UTC')::INT AS month,
+       CAST(sum(p.amount) AS DECIMAL(15,2)) AS total, count(*) AS payments, count(DISTINCT p.customer_id) AS customers
+FROM payment p JOIN rental r USING (rental_id) JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY 1, 2, 3
+"""
+
+FILM_UTILIZATION_SQL = """
+WITH rr AS (SELECT r.rental_id, r.customer_id, i.film_id FROM rental r JOIN inventory i USING (inventory_id))
+SELECT f.film_id,
+       (SELECT count(*) FROM inventory i WHERE i.film_id = f.film_id) AS copies,
+       (SELECT count(*) FROM inventory i WHERE i.film_id = f.film_id
+          AND NOT EXISTS (SELECT 1 FROM rental r WHERE r.inventory_id = i.inventory_id)) AS idle_copies,
+       (SELECT count(*) FROM rr WHERE rr.film_id = f.film_id) AS rentals,
+       (SELECT count(DISTINCT customer_id) FROM rr WHERE rr.film_id = f.film_id) AS renters,
+       CAST(coalesce((SELECT sum(p.amount) FROM payment p JOIN rr USING (rental_id) WHERE rr.film_id = f.film_id), 0)
+            AS DECIMAL(15,2)) AS revenue
+FROM film f
+"""
+
+OVERDUE_RENTALS_SQL = """
+WITH r AS (
+  SELECT r.rental_id, r.customer_id, i.film_id, r.rental_date, r.return_date,
+         r.rental_date + to_days(CAST(f.rental_duration AS INTEGER)) AS due,
+         CASE WHEN r.return_date IS NOT NULL AND r.return_date <= TIMESTAMPTZ '2022-01-31 00:00:00+00'
+              THEN r.return_date ELSE TIMESTAMPTZ '2022-01-31 00:00:00+00' END AS e
+  FROM rental r JOIN inventory i USING (inventory_id) JOIN film f USING (film_id)
+  WHERE r.rental_date <= TIMESTAMPTZ '2022-01-31 00:00:00+00')
+SELECT rental_id, customer_id, film_id, rental_date, due,
+       NOT (return_date IS NOT NULL AND return_date <= TIMESTAMPTZ '2022-01-31 00:00:00+00') AS still_out,
+       floor((epoch_us(e) - epoch_us(due)) / 86400000000.0)::INT AS days_overdue
+FROM r WHERE e > due
+"""

@@ -123,3 +123,29 @@ def run_column_null_profile_rental(spark: SparkSession, root: str) -> DataFrame:
     """Null and empty-text counts for every column of the rental tables."""
     tables = _tables(spark, root)
     return union_all([null_profile(tables[t], t, REQUIRED_COLUMNS[t]) for t in RENTAL_TABLES])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the rental tables stating what the audits above return.
+
+CHECK_FOREIGN_KEYS_RENTAL_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}.{cc}' AS child, '{p}.{pc}' AS parent, count(*) AS orphan_rows, count(DISTINCT x.{cc}) AS orphan_keys
+FROM {c} x WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})"""
+    for c, cc, p, pc in FOREIGN_KEYS
+)
+
+CHECK_UNIQUE_KEYS_RENTAL_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{",".join(cols)}' AS key_columns, count(*) AS duplicated_keys,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_in_duplicates
+FROM (SELECT count(*) AS n FROM {t} WHERE {" AND ".join(f"{k} IS NOT NULL" for k in cols)}
+      GROUP BY {", ".join(cols)} HAVING count(*) > 1)"""
+    for t, cols in UNIQUE_KEYS
+)
+
+CHECK_DOMAINS_FILM_SQL = """
+SELECT film_id, 'rating' AS rule, rating AS value FROM film
+  WHERE rating IS NOT NULL AND rating NOT IN ('G', 'PG', 'PG-13', 'R', 'NC-17')
+UNION ALL SELECT film_id, 'release_year', CAST(release_year AS VARCHAR) FROM film WHERE release_year NOT BETWEEN 1901 AND 2155
+UNION ALL SELECT film_id, 'rental_duration', CAST(rental_duration AS VARCHAR) FROM film WHERE rental_duration NOT BETWEEN 1 AND 32767
+UNION ALL SELECT film_id, 'length', CAST(length AS VARCHAR) FROM film WHERE length <= 0
+"""

@@ -424,3 +424,150 @@ def run_song_match_title_artist(spark: SparkSession, root: str) -> DataFrame:
 def run_fact_songplays_frame(spark: SparkSession, root: str) -> DataFrame:
     """The songplays fact as a DataFrame (not written)."""
     return fact_songplays(_log(spark, root), _catalog(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (views named as the tables) stating
+# what the functions above return; the tests compare both.
+
+_WIRE = (
+    "artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, "
+    "page, registration, sessionId, song, status, ts, userAgent, userId"
+)
+
+DISTINCT_PLAYS_SQL = f"SELECT DISTINCT {_WIRE} FROM listen_log WHERE page = 'NextSong'"
+
+DISTINCT_EVENTS_SQL = f"SELECT DISTINCT {_WIRE} FROM listen_log"
+
+STAGE_EVENTS_SQL = """
+SELECT artist, auth, firstName AS firstname, gender, TRY_CAST(itemInSession AS INTEGER) AS iteminsession,
+       lastName AS lastname, TRY_CAST(length AS DECIMAL(10,6)) AS length, level, location, method, page,
+       TRY_CAST(registration AS BIGINT) AS registration, TRY_CAST(sessionId AS INTEGER) AS sessionid, song,
+       TRY_CAST(status AS SMALLINT) AS status, ts, userAgent AS useragent,
+       TRY_CAST(userId AS INTEGER) AS userid, file_name
+FROM listen_log
+"""
+
+STAGE_SONGS_SQL = """
+SELECT CAST(num_songs AS INTEGER) AS num_songs, artist_id,
+       CAST(artist_latitude AS DECIMAL(9,6)) AS artist_latitude, CAST(artist_longitude AS DECIMAL(9,6)) AS artist_longitude,
+       artist_location, artist_name, song_id, title, CAST(duration AS DECIMAL(10,6)) AS duration,
+       CAST(year AS SMALLINT) AS year
+FROM song_catalog
+"""
+
+DIM_SONG_SQL = """
+SELECT DISTINCT song_id, trim(title) AS title, artist_id, CAST(year AS SMALLINT) AS year,
+       CAST(duration AS DECIMAL(10,6)) AS duration
+FROM song_catalog
+"""
+
+ARTIST_VARIANTS_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_catalog
+"""
+
+DIM_ARTIST_SQL = """
+SELECT artist_id, name, location, CAST(latitude AS DECIMAL(9,6)) AS latitude, CAST(longitude AS DECIMAL(9,6)) AS longitude
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY score DESC, name ASC NULLS LAST,
+         location ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST) AS rn
+  FROM (
+    SELECT DISTINCT artist_id, trim(artist_name) AS name, artist_location AS location,
+           artist_latitude AS latitude, artist_longitude AS longitude,
+           (artist_name IS NOT NULL)::INT + (artist_location IS NOT NULL)::INT
+           + (artist_latitude IS NOT NULL)::INT + (artist_longitude IS NOT NULL)::INT AS score
+    FROM song_catalog))
+WHERE rn = 1
+"""
+
+DIM_USER_SQL = """
+SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level FROM (
+  SELECT TRY_CAST(userId AS INTEGER) AS user_id, *,
+         row_number() OVER (PARTITION BY TRY_CAST(userId AS INTEGER)
+                            ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS rn
+  FROM listen_log WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL)
+WHERE rn = 1
+"""
+
+DIM_USER_VARIANTS_SQL = """
+SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM listen_log WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL
+"""
+
+DIM_TIME_SQL = """
+SELECT ts AS start_time, hour(t)::SMALLINT AS hour, day(t)::SMALLINT AS day, weekofyear(t)::SMALLINT AS week,
+       month(t)::SMALLINT AS month, year(t)::SMALLINT AS year, dayofweek(t)::SMALLINT AS weekday
+FROM (SELECT DISTINCT ts, epoch_ms(ts) AS t FROM listen_log WHERE page = 'NextSong')
+"""
+
+TIERED_MATCH_SQL = f"""
+WITH plays AS ({DISTINCT_PLAYS_SQL}),
+songs AS ({DIM_SONG_SQL}),
+artists AS ({DIM_ARTIST_SQL}),
+cand AS (SELECT s.song_id, s.artist_id, s.title, a.name, s.duration FROM songs s JOIN artists a USING (artist_id)),
+tier1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title, name, duration ORDER BY song_id, artist_id) AS rn FROM cand) WHERE rn = 1),
+tier2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title, name ORDER BY song_id, artist_id) AS rn FROM cand) WHERE rn = 1)
+SELECT p.*,
+       coalesce(t1.song_id, t2.song_id) AS song_id,
+       coalesce(t1.artist_id, t2.artist_id) AS artist_id,
+       CASE WHEN t1.song_id IS NOT NULL THEN 1 WHEN t2.song_id IS NOT NULL THEN 2 END AS match_tier
+FROM plays p
+LEFT JOIN tier1 t1 ON trim(p.song) = t1.title AND trim(p.artist) = t1.name
+                   AND CAST(p.length AS DECIMAL(10,6)) = t1.duration
+LEFT JOIN tier2 t2 ON trim(p.song) = t2.title AND trim(p.artist) = t2.name
+"""
+
+SONG_MATCH_TIERED_SQL = f"""
+SELECT CAST(sessionId AS INTEGER) AS session_id, CAST(itemInSession AS INTEGER) AS item_in_session,
+       ts AS start_time, song_id, artist_id, match_tier
+FROM ({TIERED_MATCH_SQL})
+"""
+
+FACT_ROWS_SQL = f"""
+SELECT ts AS start_time, TRY_CAST(userId AS INTEGER) AS user_id, level, song_id, artist_id,
+       CAST(sessionId AS INTEGER) AS session_id, location, userAgent AS user_agent,
+       epoch_ms(ts) AS start_date, year(epoch_ms(ts))::SMALLINT AS year, month(epoch_ms(ts))::SMALLINT AS month
+FROM ({TIERED_MATCH_SQL})
+"""
+
+SONG_MATCH_FIRST_SQL = f"""
+WITH plays AS ({DISTINCT_PLAYS_SQL}),
+hit AS (SELECT * FROM (SELECT title, artist_name, CAST(duration AS DECIMAL(10,6)) AS d, song_id, artist_id,
+        row_number() OVER (PARTITION BY title, artist_name, CAST(duration AS DECIMAL(10,6)) ORDER BY song_id, artist_id) AS rn
+        FROM song_catalog) WHERE rn = 1)
+SELECT CAST(p.sessionId AS INTEGER) AS session_id, CAST(p.itemInSession AS INTEGER) AS item_in_session,
+       p.ts AS start_time, h.song_id, h.artist_id
+FROM plays p LEFT JOIN hit h
+  ON p.song = h.title AND p.artist = h.artist_name AND CAST(p.length AS DECIMAL(10,6)) = h.d
+"""
+
+SONG_MATCH_EXACT_SQL = """
+SELECT CAST(p.sessionId AS INTEGER) AS session_id, CAST(p.itemInSession AS INTEGER) AS item_in_session,
+       p.ts AS start_time, c.song_id, c.artist_id
+FROM listen_log p LEFT JOIN song_catalog c
+  ON p.song = c.title AND p.artist = c.artist_name AND CAST(p.length AS DECIMAL(10,6)) = CAST(c.duration AS DECIMAL(10,6))
+WHERE p.page = 'NextSong'
+"""
+
+SONG_MATCH_TITLE_ARTIST_SQL = """
+WITH songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog),
+artists AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog),
+pairs AS (SELECT s.song_id, s.title, s.artist_id, a.artist_name FROM songs s JOIN artists a USING (artist_id))
+SELECT CAST(p.sessionId AS INTEGER) AS session_id, CAST(p.itemInSession AS INTEGER) AS item_in_session,
+       p.ts AS start_time, x.song_id, x.artist_id
+FROM listen_log p LEFT JOIN pairs x ON p.song = x.title AND p.artist = x.artist_name
+WHERE p.page = 'NextSong'
+"""
+
+SONGPLAY_SURROGATE_IDS_SQL = f"""
+SELECT (year(epoch_ms(ts)) * 100 + month(epoch_ms(ts)))::BIGINT * 1000000000000
+       + row_number() OVER (PARTITION BY year(epoch_ms(ts)), month(epoch_ms(ts))
+           ORDER BY ts, sessionId, itemInSession, userId, artist NULLS FIRST, auth NULLS FIRST,
+                    firstName NULLS FIRST, gender NULLS FIRST, lastName NULLS FIRST, length NULLS FIRST,
+                    level NULLS FIRST, location NULLS FIRST, method NULLS FIRST, page NULLS FIRST,
+                    registration NULLS FIRST, song NULLS FIRST, status NULLS FIRST, userAgent NULLS FIRST) AS songplay_id,
+       ts AS start_time, CAST(sessionId AS INTEGER) AS session_id, CAST(itemInSession AS INTEGER) AS item_in_session
+FROM ({DISTINCT_PLAYS_SQL})
+"""
