@@ -130,11 +130,12 @@ def _reload_dimensions(spark: SparkSession, store: StarStore, log: DataFrame, ca
     users.write(batch if current is None else upsert_if_newer(current, batch, ["user_id"], "last_seen_ts"))
 
 
-def _dims_for_checks(spark: SparkSession, store: StarStore) -> dict[str, DataFrame]:
+def _dims_for_checks(spark: SparkSession, store: StarStore, no_users: DataFrame) -> dict[str, DataFrame]:
+    users = store.users(spark).read()
     return {
         "dim_song": spark.read.parquet(store.dim("dim_song")),
         "dim_artist": spark.read.parquet(store.dim("dim_artist")),
-        "dim_user": store.users(spark).read(),
+        "dim_user": no_users if users is None else users,
         "dim_time": spark.read.parquet(store.dim("dim_time")),
     }
 
@@ -179,7 +180,7 @@ def load_periods(
                 replace_partition(fact.limit(0), store.fact, {"year": y, "month": m})
 
     _reload_dimensions(spark, store, log, catalog, staged)
-    dims = _dims_for_checks(spark, store)
+    dims = _dims_for_checks(spark, store, latest_user_plays(staged).limit(0))
     fact_now = _typed_fact(store.read_fact(spark)).filter(
         (F.col("year").cast("int") * 100 + F.col("month").cast("int")).isin(*wanted)
     )
