@@ -18,7 +18,6 @@ _CSV_TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
