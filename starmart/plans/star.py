@@ -219,14 +219,15 @@ def with_songplay_ids(plays: DataFrame) -> DataFrame:
     load period.  Position (from 1) orders a month's plays by ts, sessionId,
     itemInSession, userId and then every other wire field.  It is computed as
     a row number within the play's minute plus the number of the month's plays
-    in earlier minutes.  The minute counts form a small table (one row per
-    minute with plays, bounded by the time span); the plays themselves are only
-    partitioned by (month, minute), so no task holds a whole month.
+    in earlier minutes.  The per-minute counts are taken from the numbered rows
+    themselves (the largest row number of each minute), so they come from the
+    same exchange; their running sums form a small table (one row per minute
+    with plays, bounded by the time span).  No task ever holds a whole month.
     """
     keyed = _month_and_minute(plays)
     in_minute = Window.partitionBy("_yyyymm", "_minute").orderBy(*_play_order())
     numbered = keyed.withColumn("_pos", F.row_number().over(in_minute))
-    per_minute = keyed.groupBy("_yyyymm", "_minute").agg(F.count(F.lit(1)).alias("_n"))
+    per_minute = numbered.groupBy("_yyyymm", "_minute").agg(F.max("_pos").alias("_n"))
     earlier = Window.partitionBy("_yyyymm").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_minute.select(
         "_yyyymm", "_minute", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
@@ -242,7 +243,7 @@ def with_songplay_ids(plays: DataFrame) -> DataFrame:
 
 
 def partition_plays_by_minute(log: DataFrame, load_period: Column | None = None) -> DataFrame:
-    """Distinct plays keyed by ``_yyyymm`` and hash-partitioned by (month, minute) of ``ts``.
+    """Distinct plays keyed by ``_yyyymm`` and ``_minute`` and hash-partitioned by them.
 
     ``load_period`` (an int ``yyyymm`` column) groups plays by the period they
     were loaded in instead of the month of ``ts``; plays are then distinct
@@ -254,11 +255,10 @@ def partition_plays_by_minute(log: DataFrame, load_period: Column | None = None)
     if load_period is not None:
         cols.append(load_period.cast("int").alias("_yyyymm"))
     keyed = _month_and_minute(log.filter(is_play()).select(*cols))
-    return (
-        keyed.repartition("_yyyymm", "_minute")
-        .dropDuplicates(["_yyyymm", "_minute", *LOG_FIELDS])
-        .drop("_minute")
-    )
+    # Stated explicitly so every branch of the id build shares one canonical
+    # scan-and-exchange (the join would otherwise infer it on one branch only).
+    keyed = keyed.filter(F.col("_yyyymm").isNotNull() & F.col("_minute").isNotNull())
+    return keyed.repartition("_yyyymm", "_minute").dropDuplicates(["_yyyymm", "_minute", *LOG_FIELDS])
 
 
 # ---------------------------------------------------------------- fact
