@@ -234,9 +234,9 @@ def rewards_report(payment: DataFrame, renter: DataFrame, min_count: int, min_am
     )
 
 
-# Default report parameters: at least 7 payments and 20.00 in the month three months back.
-DEFAULT_MIN_COUNT = 7
-DEFAULT_MIN_AMOUNT = Decimal("20.00")
+# Default report parameters: more than 1 payment and more than 5.00 in the month three months back.
+DEFAULT_MIN_COUNT = 1
+DEFAULT_MIN_AMOUNT = Decimal("5.00")
 DEFAULT_TODAY = dt.date(2021, 12, 15)
 
 
