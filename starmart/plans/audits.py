@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.time import file_date
+from starmart.functions.time import file_date, year_month
 from starmart.operators.profiling import (
     counts_table,
     distinct_count,
@@ -28,7 +28,10 @@ from starmart.plans.star import (
     DIM_USER_SQL,
     FACT_ROWS_SQL,
     LOG_FIELDS,
+    TIERED_MATCH_SQL,
     artist_attributes,
+    distinct_plays,
+    match_plays_tiered,
     dim_artist,
     dim_song,
     dim_time,
@@ -37,6 +40,7 @@ from starmart.plans.star import (
     is_play,
     numeric_user_id,
 )
+from starmart.plans.jobs import load_period
 from starmart.sources.tables import read_table
 
 
@@ -163,13 +167,20 @@ def run_artist_variant_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_log_duplicate_events(spark: SparkSession, root: str) -> DataFrame:
-    """Events delivered more than once, with copies, files and first/last file."""
-    log = read_table(spark, root, "listen_log")
+    """Events delivered more than once, with copies, files and first/last file.
+
+    The log is shuffled once, by the event's fields; both aggregates (per
+    event and file, then per event) run inside that partitioning, so the files
+    of an event are counted without a distinct-count expansion or a second
+    exchange.
+    """
+    log = read_table(spark, root, "listen_log").repartition(*LOG_FIELDS)
+    per_file = log.groupBy(*LOG_FIELDS, "file_name").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        log.groupBy(*LOG_FIELDS)
+        per_file.groupBy(*LOG_FIELDS)
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("file_name").alias("files"),
+            F.sum("_n").alias("copies"),
+            F.count(F.lit(1)).alias("files"),
             F.min("file_name").alias("first_file"),
             F.max("file_name").alias("last_file"),
         )
@@ -194,6 +205,32 @@ def run_late_log_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_plays_by_load_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct plays per load folder and event month: how many plays each monthly load
+    carries for other months (late deliveries)."""
+    log = read_table(spark, root, "listen_log")
+    period = load_period(F.col("file_name"))
+    y, m = year_month(F.col("ts"))
+    plays = log.filter(is_play()).select(*LOG_FIELDS, period.alias("_p")).dropDuplicates(["_p", *LOG_FIELDS])
+    return plays.groupBy(
+        (F.col("_p") / 100).cast("smallint").alias("load_year"), (F.col("_p") % 100).cast("smallint").alias("load_month"),
+        y.alias("event_year"), m.alias("event_month"),
+    ).agg(F.count(F.lit(1)).alias("plays"))
+
+
+def run_match_tier_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per event month, distinct plays matched in tier 1, in tier 2 and not at all, and the matched share."""
+    log, catalog = _inputs(spark, root)
+    matched = match_plays_tiered(distinct_plays(log), catalog)
+    y, m = year_month(F.col("ts"))
+    return matched.groupBy(y.alias("year"), m.alias("month")).agg(
+        F.count_if(F.col("match_tier") == 1).alias("tier1"),
+        F.count_if(F.col("match_tier") == 2).alias("tier2"),
+        F.count_if(F.col("match_tier").isNull()).alias("unmatched"),
+        (F.count_if(F.col("match_tier").isNotNull()) / F.count(F.lit(1))).cast("double").alias("matched_share"),
+    )
+
+
 def log_rules(log: DataFrame) -> DataFrame:
     """Violations of the activity log's field rules, one row per rule."""
     c = F.col
@@ -315,3 +352,22 @@ UNION ALL SELECT 'negative_length', count(*) FILTER (WHERE length <= 0) FROM l
 UNION ALL SELECT 'item_negative', count(*) FILTER (WHERE itemInSession < 0) FROM l
 UNION ALL SELECT 'ts_after_file_date', count(*) FILTER (WHERE CAST(epoch_ms(ts) AS DATE) > fd) FROM l
 """
+
+PLAYS_BY_LOAD_PERIOD_SQL = """
+SELECT CAST(regexp_extract(file_name, '^log_data/(\\d{4})/(\\d{2})/', 1) AS SMALLINT) AS load_year,
+       CAST(regexp_extract(file_name, '^log_data/(\\d{4})/(\\d{2})/', 2) AS SMALLINT) AS load_month,
+       year(epoch_ms(ts))::SMALLINT AS event_year, month(epoch_ms(ts))::SMALLINT AS event_month, count(*) AS plays
+FROM (SELECT DISTINCT regexp_extract(file_name, '^log_data/(\\d{4}/\\d{2})/', 0) AS file_name,
+             artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page,
+             registration, sessionId, song, status, ts, userAgent, userId
+      FROM listen_log WHERE page = 'NextSong')
+GROUP BY 1, 2, 3, 4
+"""
+
+MATCH_TIER_MIX_SQL = f"""
+SELECT year(epoch_ms(ts))::SMALLINT AS year, month(epoch_ms(ts))::SMALLINT AS month,
+       count(*) FILTER (WHERE match_tier = 1) AS tier1, count(*) FILTER (WHERE match_tier = 2) AS tier2,
+       count(*) FILTER (WHERE match_tier IS NULL) AS unmatched,
+       (count(*) FILTER (WHERE match_tier IS NOT NULL) / count(*))::DOUBLE AS matched_share
+FROM ({TIERED_MATCH_SQL}) GROUP BY 1, 2
+"""

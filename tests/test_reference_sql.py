@@ -54,6 +54,8 @@ CASES = [
     ("log_duplicate_events", audits.run_log_duplicate_events, audits.LOG_DUPLICATE_EVENTS_SQL, False),
     ("late_log_rows", audits.run_late_log_rows, audits.LATE_LOG_ROWS_SQL, False),
     ("log_domain_checks", audits.run_log_domain_checks, audits.LOG_DOMAIN_CHECKS_SQL, False),
+    ("plays_by_load_period", audits.run_plays_by_load_period, audits.PLAYS_BY_LOAD_PERIOD_SQL, False),
+    ("match_tier_mix", audits.run_match_tier_mix, audits.MATCH_TIER_MIX_SQL, False),
     ("customer_list", rental.run_customer_list, rental.CUSTOMER_LIST_SQL, False),
     ("staff_list", rental.run_staff_list, rental.STAFF_LIST_SQL, False),
     ("actor_info", rental.run_actor_info, rental.ACTOR_INFO_SQL, False),
