@@ -47,8 +47,18 @@ def numeric_user_id(col: Column | None = None) -> Column:
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """Log events with repeated deliveries removed (equality on every wire field)."""
-    return log.select(*LOG_FIELDS).dropDuplicates(LOG_FIELDS)
+    """Log events with repeated deliveries removed (equality on every wire field).
+
+    Repeats are rare, so a map-side partial aggregate would only build a hash
+    table of nearly every wide row before the shuffle.  The rows are instead
+    hash-partitioned on (ts, sessionId, itemInSession), which repeats share,
+    and deduplicated once on the reduce side.
+    """
+    return (
+        log.select(*LOG_FIELDS)
+        .repartition("ts", "sessionId", "itemInSession")
+        .dropDuplicates(LOG_FIELDS)
+    )
 
 
 def distinct_plays(log: DataFrame) -> DataFrame:
