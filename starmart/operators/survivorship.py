@@ -1,6 +1,6 @@
 """Pick one row per key by an explicit total order.
 
-The reference way to take "the latest row per key" is ``row_number()`` over a
+The textbook way to take "the latest row per key" is ``row_number()`` over a
 window partitioned by the key.  A window sends every row of a key to one
 task, so a hot key (one account writing a tenth of the log) becomes one
 straggler task holding that whole group.  Here the same choice is expressed as

@@ -253,7 +253,7 @@ def run_log_domain_checks(spark: SparkSession, root: str) -> DataFrame:
     return log_rules(read_table(spark, root, "listen_log"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables stating what the reports above return.
 
 _DIM_ARTIST, _DIM_SONG, _DIM_TIME, _DIM_USER, _FACT = DIM_ARTIST_SQL, DIM_SONG_SQL, DIM_TIME_SQL, DIM_USER_SQL, FACT_ROWS_SQL

@@ -281,7 +281,7 @@ def run_session_songs_star(
     return session_songs_star(_log(spark, root), _catalog(spark, root), user_id, session_id)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables stating what the reports above return.
 
 PLAYS_PER_MONTH_SQL = f"""

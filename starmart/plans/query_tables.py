@@ -130,7 +130,7 @@ def run_song_listeners(spark: SparkSession, root: str, song: str = DEFAULT_SONG)
     return t.filter(F.col("song") == song).select("first_name", "last_name")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw log stating what the tables and lookups above return.
 
 SESSION_ITEM_TABLE_SQL = """

@@ -380,7 +380,7 @@ def run_overdue_rentals(spark: SparkSession, root: str, as_of: dt.datetime = DEF
     return overdue_rentals(_t(spark, root, "rental"), _t(spark, root, "inventory"), _t(spark, root, "film"), as_of)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the rental tables stating what the reports above return.
 
 CUSTOMER_LIST_SQL = """

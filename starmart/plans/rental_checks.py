@@ -125,7 +125,7 @@ def run_column_null_profile_rental(spark: SparkSession, root: str) -> DataFrame:
     return union_all([null_profile(tables[t], t, REQUIRED_COLUMNS[t]) for t in RENTAL_TABLES])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the rental tables stating what the audits above return.
 
 CHECK_FOREIGN_KEYS_RENTAL_SQL = "\nUNION ALL\n".join(

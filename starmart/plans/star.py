@@ -436,7 +436,7 @@ def run_fact_songplays_frame(spark: SparkSession, root: str) -> DataFrame:
     return fact_songplays(_log(spark, root), _catalog(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables (views named as the tables) stating
 # what the functions above return; the tests compare both.
 

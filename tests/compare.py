@@ -35,6 +35,6 @@ def assert_same_rows(spark_rows, duck_rows, ordered: bool = False, label: str =
         only_a = [r for r in a if r not in b][:5]
         only_b = [r for r in b if r not in a][:5]
         raise AssertionError(
-            f"{label}: {len(a)} Spark rows vs {len(b)} reference rows\n"
-            f"  only in Spark: {only_a}\n  only in reference: {only_b}"
+            f"{label}: {len(a)} Spark rows vs {len(b)} SQL rows\n"
+            f"  only in Spark: {only_a}\n  only in SQL: {only_b}"
         )

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what the SQL returns, on clean and odd tables."""
+"""Every query with expected-result SQL returns exactly what the SQL returns, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from starmart.plans import audits, listening, query_tables, rental, rental_checks, star
 from tests.compare import assert_same_rows
 
-# (name, query function of (spark, folder), reference SQL, result is ordered)
+# (name, query function of (spark, folder), expected-result SQL, result is ordered)
 CASES = [
     ("plays_per_month", listening.run_plays_per_month, listening.PLAYS_PER_MONTH_SQL, True),
     ("plays_by_hour_weekday", listening.run_plays_by_hour_weekday, listening.PLAYS_BY_HOUR_WEEKDAY_SQL, False),
@@ -79,7 +79,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,run,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, table_set, name, run, sql, ordered):
+def test_query_matches_expected_sql(spark, table_set, name, run, sql, ordered):
     folder, con = table_set
     df = run(spark, folder)
     got = df.collect()
