@@ -8,7 +8,6 @@ writes each new state to a fresh version folder and reads from there.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,3 +151,23 @@ class VersionedTable:
         v = self.latest_version() + 1
         df.write.mode("overwrite").parquet(f"{self.path}/version={v}")
         return self.read()
+
+
+def reset_tables(
+    spark: SparkSession, namespace: str, tables: Mapping[str, tuple[T.StructType, str]], location: str
+) -> None:
+    """Create ``namespace`` and drop and recreate each typed, commented Parquet table.
+
+    ``tables`` maps a table name to (schema, comment).  Each table is an
+    external table at ``location/<name>``; loads then replace its files, and
+    SQL users can query it by name.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    for name, (schema, comment) in tables.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{location.rstrip('/')}/{name}")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE `{namespace}`.`{name}` ({cols}) USING parquet "
+            f"LOCATION '{location.rstrip('/')}/{name}' COMMENT '{comment.replace(chr(39), chr(39) * 2)}'"
+        )

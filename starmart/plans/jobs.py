@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.time import calendar_parts
-from starmart.operators.loads import VersionedTable, replace_partition, upsert_if_newer
+from starmart.operators.loads import VersionedTable, replace_partition, reset_tables, upsert_if_newer
 from starmart.operators.matching import match_first
 from starmart.operators.profiling import counts_table
 from starmart.operators.quality import raise_on_failure
@@ -266,19 +266,33 @@ def _read_counts(spark: SparkSession, tables: Sequence[tuple[str, str]], fact_pa
     return counts_table(frames).select("table_name", "row_count")
 
 
-def warehouse_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str, namespace: str = "starmart") -> DataFrame:
     """Stage typed copies, then write time, user, song, artist and fact tables; returns row counts.
 
-    Every target is replaced (reset) by its write.  Time is written before user.
+    The target tables are first reset (dropped and recreated, typed and
+    commented, in ``namespace``); each load then replaces a table's files.
+    Time is written before user.
     """
     paths = {n: f"{out}/{n}" for n in ["stage_events", "stage_songs", "dim_time", "dim_user", "dim_song", "dim_artist", "fact_songplays"]}
-    write_parquet(stage_events(log), paths["stage_events"])
-    write_parquet(stage_songs(catalog), paths["stage_songs"])
-    write_parquet_partitioned(dim_time(log), paths["dim_time"], ["year", "month"])
-    write_parquet(dim_user(log), paths["dim_user"])
-    write_parquet(dim_song(catalog), paths["dim_song"])
-    write_parquet(dim_artist(catalog), paths["dim_artist"])
-    write_parquet_partitioned(fact_songplays(log, catalog), paths["fact_songplays"], ["year", "month"])
+    staged_events, staged_songs = stage_events(log), stage_songs(catalog)
+    time_dim, user_dim = dim_time(log), dim_user(log)
+    song_dim, artist_dim, fact = dim_song(catalog), dim_artist(catalog), fact_songplays(log, catalog)
+    reset_tables(spark, namespace, {
+        "stage_events": (staged_events.schema, "Every activity-log row, typed"),
+        "stage_songs": (staged_songs.schema, "Every song file, typed"),
+        "dim_time": (time_dim.schema, "One row per distinct play millisecond"),
+        "dim_user": (user_dim.schema, "Users as of their latest play"),
+        "dim_song": (song_dim.schema, "Distinct songs with trimmed titles"),
+        "dim_artist": (artist_dim.schema, "Most complete variant per artist"),
+        "fact_songplays": (fact.schema, "One row per distinct play"),
+    }, out)
+    write_parquet(staged_events, paths["stage_events"])
+    write_parquet(staged_songs, paths["stage_songs"])
+    write_parquet(time_dim, paths["dim_time"])
+    write_parquet(user_dim, paths["dim_user"])
+    write_parquet(song_dim, paths["dim_song"])
+    write_parquet(artist_dim, paths["dim_artist"])
+    write_parquet_partitioned(fact, paths["fact_songplays"], ["year", "month"])
     return _read_counts(spark, [(n, p) for n, p in paths.items()], paths["fact_songplays"])
 
 
