@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.time import epoch_ms_to_timestamp, year_month
-from starmart.operators.loads import VersionedTable, upsert_by_key
+from starmart.operators.survivorship import desc, first_per_key
 from starmart.plans.star import LOG_FIELDS, is_play, match_plays_tiered, numeric_user_id
 
 LATENESS = "10 days"
@@ -97,14 +97,18 @@ def monthly_play_counts_stream(spark: SparkSession, source: str, checkpoint: str
 
 
 def session_activity_stream(spark: SparkSession, source: str, checkpoint: str, table: str, files_per_batch: int | None = None) -> None:
-    """Maintain one summary row per logged session in ``table`` from the arriving log.
-
-    Each batch emits the sessions it changed (update mode); they are upserted
-    into a versioned table, so the table always holds every session's latest
-    summary.
+    """Maintain per-session summaries in ``table`` from the arriving log.
+
+    The stream aggregates per (session, event day): minimum, maximum, counts
+    and the largest user id all combine exactly across days, and the day lets
+    the watermark retire state, so operator state covers about ten days of
+    sessions instead of every session ever seen.  Each batch appends the
+    partial rows it changed under its own batch folder (rewritten whole on a
+    replay, so a retried batch is harmless); ``read_session_activity`` keeps
+    the latest partial per (session, day) and combines them per session.
     """
     events = distinct_event_stream(read_log_stream(spark, source, files_per_batch))
-    summary = events.groupBy(F.col("sessionId").alias("session_id")).agg(
+    partials = events.groupBy(F.col("sessionId").alias("session_id"), F.window("event_time", "1 day").alias("day")).agg(
         F.max(numeric_user_id()).alias("user_id"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -112,17 +116,31 @@ def session_activity_stream(spark: SparkSession, source: str, checkpoint: str, t
         F.count_if(is_play()).alias("plays"),
         F.count_if(F.col("auth") == "Logged Out").alias("logged_out_events"),
     )
-    versions = VersionedTable(spark, table)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = versions.read()
-        versions.write(batch if current is None else upsert_by_key(current, batch, ["session_id"]))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("day", F.col("day.start"))
+            .write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
+        )
 
-    _run_available(summary.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    _run_available(partials.writeStream.outputMode("update").foreachBatch(append), checkpoint)
 
 
 def read_session_activity(spark: SparkSession, table: str) -> DataFrame:
-    return VersionedTable(spark, table).read()
+    """Per session: the latest partial of each day, combined across days."""
+    partials = spark.read.parquet(table)
+    latest = first_per_key(
+        partials, ["session_id", "day"], [desc("batch")],
+        ["user_id", "first_ts", "last_ts", "events", "plays", "logged_out_events"],
+    )
+    return latest.groupBy("session_id").agg(
+        F.max("user_id").alias("user_id"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("events").alias("events"),
+        F.sum("plays").alias("plays"),
+        F.sum("logged_out_events").alias("logged_out_events"),
+    )
 
 
 FACT_STREAM_COLUMNS = [
