@@ -49,16 +49,11 @@ def numeric_user_id(col: Column | None = None) -> Column:
 def distinct_events(log: DataFrame) -> DataFrame:
     """Log events with repeated deliveries removed (equality on every wire field).
 
-    Repeats are rare, so a map-side partial aggregate would only build a hash
-    table of nearly every wide row before the shuffle.  The rows are instead
-    hash-partitioned on (ts, sessionId, itemInSession), which repeats share,
-    and deduplicated once on the reduce side.
+    The deduplication aggregates map-side first, so even an event copied into
+    a large share of all rows leaves each task as a single row before the
+    shuffle.
     """
-    return (
-        log.select(*LOG_FIELDS)
-        .repartition("ts", "sessionId", "itemInSession")
-        .dropDuplicates(LOG_FIELDS)
-    )
+    return log.select(*LOG_FIELDS).dropDuplicates(LOG_FIELDS)
 
 
 def distinct_plays(log: DataFrame) -> DataFrame:
@@ -253,22 +248,22 @@ def with_songplay_ids(plays: DataFrame) -> DataFrame:
 
 
 def partition_plays_by_minute(log: DataFrame, load_period: Column | None = None) -> DataFrame:
-    """Distinct plays keyed by ``_yyyymm`` and ``_minute`` and hash-partitioned by them.
+    """Distinct plays keyed by ``_yyyymm`` (month of ``ts`` or load period) and ``_minute``.
 
     ``load_period`` (an int ``yyyymm`` column) groups plays by the period they
     were loaded in instead of the month of ``ts``; plays are then distinct
-    within a period.  Deduplication, the id window and the offset join all
-    cluster on a superset of (month, minute), so after this one exchange no
-    later step of the fact build shuffles the plays again.
+    within a period.  Copies are removed with a map-side partial aggregate
+    before any shuffle, so a heavily repeated event cannot pile into one task;
+    the id build then clusters the plays once by (month, minute).
     """
     cols = [F.col(c) for c in LOG_FIELDS]
     if load_period is not None:
         cols.append(load_period.cast("int").alias("_yyyymm"))
     keyed = _month_and_minute(log.filter(is_play()).select(*cols))
     # Stated explicitly so every branch of the id build shares one canonical
-    # scan-and-exchange (the join would otherwise infer it on one branch only).
+    # plan below its exchange (a join would otherwise infer it on one branch only).
     keyed = keyed.filter(F.col("_yyyymm").isNotNull() & F.col("_minute").isNotNull())
-    return keyed.repartition("_yyyymm", "_minute").dropDuplicates(["_yyyymm", "_minute", *LOG_FIELDS])
+    return keyed.dropDuplicates(["_yyyymm", "_minute", *LOG_FIELDS])
 
 
 # ---------------------------------------------------------------- fact
@@ -280,9 +275,13 @@ FACT_COLUMNS = [
 
 
 def fact_from_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Fact rows from keyed distinct plays (``partition_plays_by_minute``); year and month from ``_yyyymm``."""
-    matched = match_plays_tiered(plays, catalog)
-    with_ids = with_songplay_ids(matched)
+    """Fact rows from keyed distinct plays (``partition_plays_by_minute``); year and month from ``_yyyymm``.
+
+    Ids are assigned before the match, so the numbering and its per-minute
+    counts read the same clustered plays (one exchange, reused), and the
+    catalogue lookup is joined to rows that already carry their ids.
+    """
+    with_ids = match_plays_tiered(with_songplay_ids(plays), catalog)
     return with_ids.select(
         "songplay_id",
         F.col("ts").alias("start_time"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -47,17 +48,17 @@ def test_period_prefix_is_pushed_to_the_scan(spark, folder):
     assert "StringStartsWith(file_name,log_data/2018/11/)" in plan
 
 
-def test_fact_build_reads_and_shuffles_plays_once(spark, folder):
+def test_fact_build_reads_the_log_once_and_clusters_plays_once(spark, folder):
     log = spark.read.parquet(f"{folder}/listen_log.parquet")
     catalog = spark.read.parquet(f"{folder}/song_catalog.parquet")
     fact = star.fact_songplays(log, catalog)
     fact.collect()
-    plan = _plan(fact)
-    final = plan.split("== Initial Plan ==")[0]
-    # One exchange of the plays by (month, minute); the per-minute counts reuse it.
-    assert final.count("REPARTITION_BY_COL") == 2
-    assert final.count("ReusedExchange") == 1
-    assert "Exchange hashpartitioning(_yyyymm#" in final
+    final = _plan(fact).split("== Initial Plan ==")[0]
+    # One scan of the log, one exchange by (month, minute); the per-minute counts reuse it.
+    assert len(re.findall(r"FileScan parquet \[artist#\d+,auth#", final)) == 1
+    exchanges = [l for l in final.split("\n") if "ReusedExchange" not in l]
+    assert len([l for l in exchanges if re.search(r"Exchange hashpartitioning\(_yyyymm#\d+, _minute", l)]) == 1
+    assert "ReusedExchange" in final
 
 
 def test_latest_user_needs_no_window(spark, folder):
