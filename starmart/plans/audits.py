@@ -169,12 +169,12 @@ def run_artist_variant_ranking(spark: SparkSession, root: str) -> DataFrame:
 def run_log_duplicate_events(spark: SparkSession, root: str) -> DataFrame:
     """Events delivered more than once, with copies, files and first/last file.
 
-    The log is shuffled once, by the event's fields; both aggregates (per
-    event and file, then per event) run inside that partitioning, so the files
-    of an event are counted without a distinct-count expansion or a second
-    exchange.
+    Rows are first counted per (event, file) with a map-side partial
+    aggregate, so copies collapse inside each task before any shuffle even
+    when one event makes up a large share of the log; the second aggregate
+    sees one row per file of an event and needs no distinct-count expansion.
     """
-    log = read_table(spark, root, "listen_log").repartition(*LOG_FIELDS)
+    log = read_table(spark, root, "listen_log")
     per_file = log.groupBy(*LOG_FIELDS, "file_name").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_file.groupBy(*LOG_FIELDS)
