@@ -35,7 +35,7 @@ from starmart.plans.star import (
     is_play,
     latest_user_plays,
     numeric_user_id,
-    partition_plays_by_minute,
+    keyed_distinct_plays,
     stage_events,
     stage_songs,
 )
@@ -163,7 +163,7 @@ def load_periods(
     wanted = [y * 100 + m for y, m in periods]
     period = load_period(F.col("file_name"))
     staged = log.filter(period.isin(*wanted))
-    plays = partition_plays_by_minute(staged, load_period=period)
+    plays = keyed_distinct_plays(staged, load_period=period)
     fact = fact_from_plays(plays, catalog)
     if len(periods) == 1:
         y, m = periods[0]

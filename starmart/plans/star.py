@@ -9,8 +9,9 @@ scale:
 * Survivorship (latest play per user, most complete artist variant) is an
   aggregate over a struct, not a window, so hot keys are combined map-side.
 * Surrogate ids are ``yyyymm * 10^12 + position in month``.  Positions come
-  from per-minute row numbers plus per-minute offsets, so no task ever holds a
-  whole month, and reloading one month never changes another month's ids.
+  from range partitions of the play order plus per-partition offsets, so no
+  task ever holds a whole month (or a whole busy minute), and reloading one
+  month never changes another month's ids.
 """
 
 from __future__ import annotations
@@ -202,12 +203,10 @@ def match_plays_tiered(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- surrogate ids
 
 
-def _month_and_minute(df: DataFrame) -> DataFrame:
+def _with_month_key(df: DataFrame) -> DataFrame:
     if "_yyyymm" not in df.columns:
         y, m = year_month(F.col("ts"))
         df = df.withColumn("_yyyymm", y.cast("int") * 100 + m.cast("int"))
-    if "_minute" not in df.columns:
-        df = df.withColumn("_minute", F.floor(F.col("ts") / 60000))
     return df
 
 
@@ -217,53 +216,57 @@ def _play_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in first + rest]
 
 
+_PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
+
+
 def with_songplay_ids(plays: DataFrame) -> DataFrame:
     """Add ``songplay_id = yyyymm * 10^12 + position`` to distinct plays.
 
     ``yyyymm`` is the UTC month of ``ts`` unless the plays carry a ``_yyyymm``
     load period.  Position (from 1) orders a month's plays by ts, sessionId,
-    itemInSession, userId and then every other wire field.  It is computed as
-    a row number within the play's minute plus the number of the month's plays
-    in earlier minutes.  The per-minute counts are taken from the numbered rows
-    themselves (the largest row number of each minute), so they come from the
-    same exchange; their running sums form a small table (one row per minute
-    with plays, bounded by the time span).  No task ever holds a whole month.
+    itemInSession, userId and then every other wire field.
+
+    The plays are range-partitioned on (month, full play order), so partition
+    sizes follow sampled quantiles of the data: a busy minute, day or month is
+    split across tasks like any other range.  Inside a partition the rows are
+    sorted and numbered by ``monotonically_increasing_id``; a small table of
+    per-(partition, month) counts (its size bounded by the partition count)
+    turns those local numbers into positions within the month.
     """
-    keyed = _month_and_minute(plays)
-    in_minute = Window.partitionBy("_yyyymm", "_minute").orderBy(*_play_order())
-    numbered = keyed.withColumn("_pos", F.row_number().over(in_minute))
-    per_minute = numbered.groupBy("_yyyymm", "_minute").agg(F.max("_pos").alias("_n"))
-    earlier = Window.partitionBy("_yyyymm").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_minute.select(
-        "_yyyymm", "_minute", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    keyed = _with_month_key(plays)
+    order = [F.col("_yyyymm").asc(), *_play_order()]
+    seq = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)
+    seq = seq.withColumn("_part", part).withColumn("_local", F.col("_mid") - F.shiftleft(part, _PARTITION_SHIFT))
+    per_part = seq.groupBy("_part", "_yyyymm").agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_yyyymm").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_part", "_yyyymm", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
     return (
-        numbered.join(offsets, ["_yyyymm", "_minute"])
+        seq.join(F.broadcast(offsets), ["_part", "_yyyymm"])
         .withColumn(
             "songplay_id",
-            F.col("_yyyymm").cast("bigint") * F.lit(MONTH_ID_SCALE) + F.col("_offset") + F.col("_pos"),
+            F.col("_yyyymm").cast("bigint") * F.lit(MONTH_ID_SCALE)
+            + F.col("_offset") + (F.col("_local") - F.col("_first")) + 1,
         )
-        .drop("_minute", "_pos", "_offset")
+        .drop("_mid", "_part", "_local", "_first", "_offset")
     )
 
 
-def partition_plays_by_minute(log: DataFrame, load_period: Column | None = None) -> DataFrame:
-    """Distinct plays keyed by ``_yyyymm`` (month of ``ts`` or load period) and ``_minute``.
+def keyed_distinct_plays(log: DataFrame, load_period: Column | None = None) -> DataFrame:
+    """Distinct plays keyed by ``_yyyymm``: the UTC month of ``ts`` or a given load period.
 
     ``load_period`` (an int ``yyyymm`` column) groups plays by the period they
-    were loaded in instead of the month of ``ts``; plays are then distinct
-    within a period.  Copies are removed with a map-side partial aggregate
-    before any shuffle, so a heavily repeated event cannot pile into one task;
-    the id build then clusters the plays once by (month, minute).
+    were loaded in; plays are then distinct within a period.  Copies are
+    removed with a map-side partial aggregate before any shuffle, so a heavily
+    repeated event cannot pile into one task.
     """
     cols = [F.col(c) for c in LOG_FIELDS]
     if load_period is not None:
         cols.append(load_period.cast("int").alias("_yyyymm"))
-    keyed = _month_and_minute(log.filter(is_play()).select(*cols))
-    # Stated explicitly so every branch of the id build shares one canonical
-    # plan below its exchange (a join would otherwise infer it on one branch only).
-    keyed = keyed.filter(F.col("_yyyymm").isNotNull() & F.col("_minute").isNotNull())
-    return keyed.dropDuplicates(["_yyyymm", "_minute", *LOG_FIELDS])
+    keyed = _with_month_key(log.filter(is_play()).select(*cols))
+    return keyed.dropDuplicates(["_yyyymm", *LOG_FIELDS])
 
 
 # ---------------------------------------------------------------- fact
@@ -275,11 +278,11 @@ FACT_COLUMNS = [
 
 
 def fact_from_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Fact rows from keyed distinct plays (``partition_plays_by_minute``); year and month from ``_yyyymm``.
+    """Fact rows from keyed distinct plays (``keyed_distinct_plays``); year and month from ``_yyyymm``.
 
-    Ids are assigned before the match, so the numbering and its per-minute
-    counts read the same clustered plays (one exchange, reused), and the
-    catalogue lookup is joined to rows that already carry their ids.
+    Ids are assigned before the match, so the numbering and its per-partition
+    counts read the same range-partitioned plays, and the catalogue lookup is
+    joined to rows that already carry their ids.
     """
     with_ids = match_plays_tiered(with_songplay_ids(plays), catalog)
     return with_ids.select(
@@ -298,7 +301,7 @@ def fact_from_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def fact_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per distinct play with matched ids and a month-stable surrogate id."""
-    return fact_from_plays(partition_plays_by_minute(log), catalog)
+    return fact_from_plays(keyed_distinct_plays(log), catalog)
 
 
 def fact_without_ids(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -371,7 +374,7 @@ def run_dim_time(spark: SparkSession, root: str) -> DataFrame:
 
 def run_songplay_surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
     """Month-stable surrogate ids of distinct plays."""
-    ids = with_songplay_ids(partition_plays_by_minute(_log(spark, root)))
+    ids = with_songplay_ids(keyed_distinct_plays(_log(spark, root)))
     return ids.select(
         "songplay_id",
         F.col("ts").alias("start_time"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.time import year_month
 from starmart.plans import exports, listening, star
-from starmart.plans.star import fact_songplays, with_songplay_ids, partition_plays_by_minute
+from starmart.plans.star import fact_songplays, with_songplay_ids, keyed_distinct_plays
 
 
 def _tables(spark, folder):
@@ -30,8 +30,8 @@ def test_month_ids_do_not_depend_on_other_months(spark, table_set):
     if not months:
         return
     year, month = months[0]
-    whole = with_songplay_ids(partition_plays_by_minute(log)).filter((y == year) & (m == month))
-    alone = with_songplay_ids(partition_plays_by_minute(log.filter((y == year) & (m == month))))
+    whole = with_songplay_ids(keyed_distinct_plays(log)).filter((y == year) & (m == month))
+    alone = with_songplay_ids(keyed_distinct_plays(log.filter((y == year) & (m == month))))
     key = ["songplay_id", "ts", "sessionId", "itemInSession", "userId"]
     assert sorted(whole.select(*key).collect(), key=repr) == sorted(alone.select(*key).collect(), key=repr)
 
