@@ -114,3 +114,25 @@ def test_made_up_log_edge_cases(spark):
     assert {r.song_id for r in fact} == {"SO1"}
     assert sorted(r.user_id is None for r in fact) == [False, True]
     assert star.dim_user(log).count() == 1
+
+
+def test_ids_stay_dense_and_ordered_under_a_hot_minute_and_mass_copies(spark):
+    # Made-up plays: 3,000 in one millisecond, one event copied 2,000 times, the rest spread out.
+    cols = ("artist string, auth string, firstName string, gender string, itemInSession bigint, lastName string, "
+            "length double, level string, location string, method string, page string, registration double, "
+            "sessionId bigint, song string, status bigint, ts bigint, userAgent string, userId string, file_name string")
+    hot_ts = 1_540_000_000_000
+
+    def row(ts, session, item, user):
+        return ("A", "Logged In", "F", "M", item, "L", 100.0, "free", "X, NY", "PUT", "NextSong", 1.5e12,
+                session, "S", 200, ts, '"ua"', str(user), "log_data/2018/10/2018-10-20-events.json")
+
+    rows = [row(hot_ts, s, 0, s % 50) for s in range(3000)]
+    rows += [row(hot_ts + 5, 1, 1, 7)] * 2000
+    rows += [row(hot_ts + 60_000 * k, 9000 + k, 0, 3) for k in range(1, 1500)]
+    log = spark.createDataFrame(rows, cols).repartition(8)
+    ids = with_songplay_ids(keyed_distinct_plays(log)).select("songplay_id", "ts", "sessionId", "itemInSession", "userId").collect()
+    expected = sorted({(r[15], r[12], r[4], r[17]) for r in rows})
+    got = sorted(ids, key=lambda r: r.songplay_id)
+    assert [r.songplay_id - 201810 * 10**12 for r in got] == list(range(1, len(expected) + 1))
+    assert [(r.ts, r.sessionId, r.itemInSession, r.userId) for r in got] == expected
