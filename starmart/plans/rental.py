@@ -15,8 +15,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import capitalize_first, full_name, search_terms
-from starmart.functions.time import month_end, month_start
+from starmart.functions.text import capitalize_first, full_name, null_safe_amount, search_terms
+from starmart.functions.time import month_end, month_start, overdue_days
 from starmart.operators.survivorship import first_per_key, desc
 from starmart.sources.tables import read_table
 
@@ -31,6 +31,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def customer_list(renter: DataFrame) -> DataFrame:
+    """Directory rows: full name (null if a part is null), address, store and an active note."""
     return renter.select(
         F.col("customer_id").alias("id"),
         full_name(F.col("first_name"), F.col("last_name")).alias("name"),
@@ -131,10 +132,12 @@ def run_film_search_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_rentals(rental: DataFrame) -> DataFrame:
+    """Rentals whose copy has not come back."""
     return rental.filter(F.col("return_date").isNull())
 
 
 def inventory_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Every copy with ``in_stock``: false while any of its rentals is open."""
     out = open_rentals(rental).select("inventory_id").distinct().withColumn("_out", F.lit(True))
     return inventory.select("inventory_id").join(out, "inventory_id", "left").select(
         "inventory_id", F.col("_out").isNull().alias("in_stock")
@@ -181,20 +184,14 @@ def customer_balance(renter, rental, inventory, film, payment, as_of: dt.datetim
         .join(inventory.select("inventory_id", "film_id"), "inventory_id")
         .join(film.select("film_id", "rental_rate", "rental_duration"), "film_id")
     )
-    elapsed_days = F.floor(
-        (F.unix_micros("return_date") - F.unix_micros("rental_date")) / F.lit(86_400_000_000)
-    )
-    late = F.coalesce(F.greatest(elapsed_days - F.col("rental_duration"), F.lit(0)), F.lit(0))
+    late = overdue_days(F.col("rental_date"), F.col("return_date"), F.col("rental_duration"))
     fees = priced.groupBy("customer_id").agg(
         F.sum("rental_rate").alias("_fees"), F.sum(late).alias("_late")
     )
     paid = payment.filter(F.col("payment_date") <= cutoff).groupBy("customer_id").agg(
         F.sum("amount").alias("_paid")
     )
-    balance = (
-        F.coalesce(F.col("_fees"), F.lit(0)) + F.coalesce(F.col("_late"), F.lit(0)) * F.lit(Decimal("1.00"))
-        - F.coalesce(F.col("_paid"), F.lit(0))
-    )
+    balance = null_safe_amount(F.col("_fees"), F.col("_late") * F.lit(Decimal("1.00"))) - F.coalesce(F.col("_paid"), F.lit(0))
     return (
         renter.select("customer_id").distinct()
         .join(fees, "customer_id", "left")
