@@ -80,3 +80,27 @@ def test_components_use_no_products(spark, folder):
     catalog = spark.read.parquet(f"{folder}/song_catalog.parquet")
     plan = _plan(identity.artist_memberships(catalog))
     assert "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("run", PLANNED, ids=[f.__name__ for f in PLANNED])
+def test_no_window_without_partition_keys(spark, folder, run):
+    plan = _plan(run(spark, folder))
+    for line in plan.split("\n"):
+        if line.strip().lstrip("+-: ").startswith("Window ["):
+            assert "], [], [" not in line, line
+
+
+def test_results_do_not_depend_on_partition_counts(spark, folder):
+    log = spark.read.parquet(f"{folder}/listen_log.parquet")
+    catalog = spark.read.parquet(f"{folder}/song_catalog.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            fact = star.fact_songplays(log.repartition(int(n)), catalog)
+            users = star.dim_user(log.repartition(int(n)))
+            results.append((sorted(fact.collect(), key=repr), sorted(users.collect(), key=repr)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
