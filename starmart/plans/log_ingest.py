@@ -86,12 +86,13 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 
 def stage_by_json_paths(lines: DataFrame) -> DataFrame:
-    """Stage object lines by fixed JSON paths, the i-th path filling the i-th column, exact case."""
+    """Stage object lines by fixed JSON paths, the i-th path filling the i-th column, exact case.
+
+    ``json_tuple`` extracts all top-level paths in one parse of each line.
+    """
     objects = lines.filter(parse_object(F.col("line")).isNotNull())
-    return objects.select(
-        "file_name", "line_no",
-        *_typed_fields(lambda f: F.get_json_object(F.col("line"), f"$.{f}")),
-    )
+    raw = objects.select("file_name", "line_no", F.json_tuple(F.col("line"), *LOG_FIELDS).alias(*[f"_j_{f}" for f in LOG_FIELDS]))
+    return raw.select("file_name", "line_no", *_typed_fields(lambda f: F.col(f"_j_{f}")))
 
 
 def run_log_lines_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -150,3 +150,22 @@ def test_json_paths_are_case_sensitive(spark):
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     got = {r.line_no: (r.userid, r.ts, r.length) for r in stage_by_json_paths(df).collect()}
     assert got == {1: (7, 5, Decimal("1.250000")), 2: (None, None, None)}
+
+
+def test_json_paths_match_brute_force(spark, table_set):
+    folder, _ = table_set
+    rows = pq.read_table(f"{folder}/log_lines.parquet").to_pylist()
+    want = {}
+    for r in rows:
+        obj = _parse(r["line"])
+        if obj is not None:
+            want[(r["file_name"], r["line_no"])] = tuple(_typed(f, obj.get(f)) for f in LOG_FIELDS)
+    lines = spark.read.parquet(f"{folder}/log_lines.parquet")
+    got = {(r["file_name"], r["line_no"]): tuple(r[f.lower()] for f in LOG_FIELDS) for r in stage_by_json_paths(lines).collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        for f, g, x in zip(LOG_FIELDS, got[key], w):
+            if f == "registration" and isinstance(x, int) and g is not None:
+                assert abs(g - x) <= 1, (key, f, g, x)
+            else:
+                assert _norm(g) == _norm(x), (key, f, g, x)
