@@ -124,3 +124,33 @@ def test_user_upserts_are_order_free_and_idempotent(spark, small, tmp_path):
     from starmart.plans.star import latest_user_plays
 
     assert _rows(forward.select(*latest_user_plays(log).columns)) == _rows(latest_user_plays(log))
+
+
+def test_every_check_fails_on_its_own_corruption(spark, small, tmp_path):
+    from starmart.plans.checks import CHECKS, star_checks
+    from starmart.plans.star import dim_artist, dim_song, dim_time, dim_user, stage_songs
+
+    log, catalog = small
+    store = StarStore(str(tmp_path / "all"))
+    clean = {r.check: r.passed for r in load_periods(spark, log, catalog, store, [(2018, 11)], fail_on_check=False).collect()}
+    assert all(clean.values()), clean
+    fact = store.read_fact(spark).filter("year = 2018 AND month = 11")
+    staged = log.filter(F.col("file_name").startswith("log_data/2018/11/")).filter(F.col("page") == "NextSong")
+    staged = staged.withColumn("_year", F.lit(2018)).withColumn("_month", F.lit(11))
+
+    def drop_one_and_repeat_another(df):
+        first_two = df.limit(2).collect()
+        gone, twice = first_two[0], first_two[1]
+        keep = df.subtract(spark.createDataFrame([gone], df.schema))
+        return keep.unionByName(spark.createDataFrame([twice], df.schema))
+
+    # Corrupted copies: each table loses one row and repeats another; the fact also repeats a play.
+    songs = drop_one_and_repeat_another(dim_song(catalog))
+    artists = drop_one_and_repeat_another(dim_artist(catalog))
+    plays_users = staged.select(F.col("userId").try_cast("int").alias("user_id")).distinct()
+    users = drop_one_and_repeat_another(dim_user(log).join(plays_users, "user_id", "left_semi"))
+    times = drop_one_and_repeat_another(dim_time(log).join(staged.select(F.col("ts").alias("start_time")), "start_time", "left_semi").distinct())
+    broken_fact = drop_one_and_repeat_another(fact).unionByName(fact.limit(1)).unionByName(fact.limit(1))
+    report = star_checks([(2018, 11)], staged, broken_fact, stage_songs(catalog), songs, artists, users, times)
+    failed = {r.check for r in report.filter(~F.col("passed")).collect()}
+    assert failed == set(CHECKS)
