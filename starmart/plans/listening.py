@@ -192,6 +192,29 @@ def run_session_gap_sessions(spark: SparkSession, root: str, gap_ms: int = 1_800
     ).drop("session_no")
 
 
+def run_session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of session start: gap-based sessions and approximate median and 90th
+    percentile of session minutes and of plays per session (engagement tracking)."""
+    sessions = run_session_gap_sessions(spark, root)
+    y, m = year_month(F.col("session_start"))
+    minutes = ((F.col("session_end") - F.col("session_start")) / 60000.0).alias("_minutes")
+    q = [0.5, 0.9]
+    return (
+        sessions.select(y.alias("year"), m.alias("month"), minutes, F.col("plays").cast("double").alias("_plays"))
+        .groupBy("year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.percentile_approx("_minutes", q, 10000).alias("_m"),
+            F.percentile_approx("_plays", q, 10000).alias("_p"),
+        )
+        .select(
+            "year", "month", "sessions",
+            F.col("_m")[0].alias("median_minutes"), F.col("_m")[1].alias("p90_minutes"),
+            F.col("_p")[0].alias("median_plays"), F.col("_p")[1].alias("p90_plays"),
+        )
+    )
+
+
 def run_approx_monthly_listeners(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct listeners per month (about 1% error)."""
     plays = _log(spark, root).filter(is_play() & (F.col("userId") != "")).select("ts", "userId")

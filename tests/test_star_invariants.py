@@ -136,3 +136,27 @@ def test_ids_stay_dense_and_ordered_under_a_hot_minute_and_mass_copies(spark):
     got = sorted(ids, key=lambda r: r.songplay_id)
     assert [r.songplay_id - 201810 * 10**12 for r in got] == list(range(1, len(expected) + 1))
     assert [(r.ts, r.sessionId, r.itemInSession, r.userId) for r in got] == expected
+
+
+def test_session_length_quantiles_are_observed_values_near_their_rank(spark, table_set):
+    folder, con = table_set
+    got = listening.run_session_length_distribution(spark, folder).collect()
+    sessions = con.execute(listening.SESSION_GAP_SESSIONS_SQL).fetchall()
+    assert sum(r.sessions for r in got) == len(sessions)
+    for r in got:
+        in_month = [s for s in sessions if _month(s[1]) == (r.year, r.month)]
+        assert len(in_month) == r.sessions
+        for values, picks in (
+            (sorted((s[2] - s[1]) / 60000.0 for s in in_month), (r.median_minutes, r.p90_minutes)),
+            (sorted(float(s[4]) for s in in_month), (r.median_plays, r.p90_plays)),
+        ):
+            for value, q in zip(picks, (0.5, 0.9)):
+                ranks = [i + 1 for i, v in enumerate(values) if abs(v - value) < 1e-9]
+                assert ranks and min(abs(k - q * len(values)) for k in ranks) <= max(0.01 * len(values), 1)
+
+
+def _month(ms):
+    import datetime as dt
+
+    d = dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
+    return d.year, d.month
