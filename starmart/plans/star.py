@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.time import calendar_parts, epoch_ms_to_timestamp, year_month
 from starmart.operators.matching import DURATION, match_tiered
-from starmart.operators.survivorship import asc, desc, first_per_key, most_complete_per_key
+from starmart.operators.survivorship import desc, first_per_key, most_complete_per_key
 from starmart.sources.tables import read_table
 
 # Fields of an activity-log event, in wire order.
