@@ -49,21 +49,30 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def table_counts(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(count, table) for the five star tables plus plays matched to a song."""
-    fact = fact_without_ids(log, catalog)
-    counts = counts_table(
+    """(count, table) for the five star tables plus plays matched to a song.
+
+    The fact is aggregated once for both of its counts.
+    """
+    fact = fact_without_ids(log, catalog).agg(
+        F.count(F.lit(1)).alias("songplays"), F.count("song_id").alias("plays_with_song")
+    )
+    fact_rows = fact.select(
+        F.explode(F.array(
+            F.struct(F.col("songplays").alias("count"), F.lit("songplays").alias("table")),
+            F.struct(F.col("plays_with_song").alias("count"), F.lit("plays_with_song").alias("table")),
+        )).alias("_c")
+    ).select("_c.count", "_c.table")
+    dims = counts_table(
         [
-            ("songplays", fact),
             ("users", dim_user(log)),
             ("songs", dim_song(catalog)),
             ("artists", dim_artist(catalog)),
             ("time", dim_time(log)),
-            ("plays_with_song", fact.filter(F.col("song_id").isNotNull())),
         ],
         count_col="count",
         name_col="table",
-    )
-    return counts.select("count", "table")
+    ).select("count", "table")
+    return fact_rows.unionByName(dims)
 
 
 def run_table_counts(spark: SparkSession, root: str) -> DataFrame:
