@@ -95,6 +95,25 @@ def stage_by_json_paths(lines: DataFrame) -> DataFrame:
     return raw.select("file_name", "line_no", *_typed_fields(lambda f: F.col(f"_j_{f}")))
 
 
+def stage_json_files(spark: SparkSession, path: str, ignore_case: bool = True) -> DataFrame:
+    """Typed events from every JSON-lines file under ``path``, keys bound by name.
+
+    With ``ignore_case`` a key such as ``UserId`` fills ``userid``; without it
+    only exact names bind.  Every object line is kept (repeats included) with
+    its file; other lines are skipped (``quarantine_lines`` lists them).
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    )
+    objects = lines.withColumn("_obj", parse_object(F.col("line"))).filter(F.col("_obj").isNotNull())
+    def get(field: str) -> Column:
+        if ignore_case:
+            return field_ignoring_case(F.col("_obj"), field)
+        return F.try_element_at(F.col("_obj"), F.lit(field))
+
+    return objects.select("file_name", *_typed_fields(get))
+
+
 def run_log_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stage valid late log lines and write the staging table; returns it as read back."""
     staged = ingest_lines(read_table(spark, root, "log_lines"))

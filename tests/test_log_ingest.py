@@ -169,3 +169,20 @@ def test_json_paths_match_brute_force(spark, table_set):
                 assert abs(g - x) <= 1, (key, f, g, x)
             else:
                 assert _norm(g) == _norm(x), (key, f, g, x)
+
+
+def test_json_files_bind_keys_by_name(spark, tmp_path):
+    # Made-up log files: one object per line, keys in mixed case, one broken line.
+    folder = tmp_path / "log_data" / "2018" / "11"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text(
+        '{"userId":"5","ts":1541000000000,"sessionId":2,"page":"NextSong","length":"12.5"}\n'
+        '{"USERID":" 6","TS":1541000000001.0,"Page":"Home"}\n'
+        "not json\n"
+    )
+    from starmart.plans.log_ingest import stage_json_files
+
+    loose = sorted(stage_json_files(spark, str(tmp_path)).select("userid", "ts", "page", "length").collect(), key=repr)
+    assert loose == sorted([(5, 1541000000000, "NextSong", Decimal("12.500000")), (6, 1541000000001, "Home", None)], key=repr)
+    exact = sorted(stage_json_files(spark, str(tmp_path), ignore_case=False).select("userid", "ts").collect(), key=repr)
+    assert exact == sorted([(5, 1541000000000), (None, None)], key=repr)
