@@ -125,31 +125,37 @@ class VersionedTable:
     ``write`` materialises a new state (typically computed from the current
     one) into the next version folder, so nothing is overwritten while it is
     being read; ``read`` returns the newest state.  The current version is
-    found from the stored data itself, so separate jobs share the state.
+    found from the stored data the first time it is needed and then tracked by
+    the instance, which assumes one writer per table at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._version: int | None = None
 
     def latest_version(self) -> int:
-        try:
-            row = self.spark.read.parquet(self.path).agg(F.max("version").alias("v")).first()
-        except Exception as exc:  # a table that was never written has no versions
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return 0
-            raise
-        return int(row["v"] or 0)
+        if self._version is None:
+            try:
+                row = self.spark.read.parquet(self.path).agg(F.max("version").alias("v")).first()
+                self._version = int(row["v"] or 0)
+            except Exception as exc:  # a table that was never written has no versions
+                if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                    self._version = 0
+                else:
+                    raise
+        return self._version
 
     def read(self) -> DataFrame | None:
         v = self.latest_version()
         if v == 0:
             return None
-        return self.spark.read.parquet(self.path).filter(F.col("version") == v).drop("version")
+        return self.spark.read.parquet(f"{self.path}/version={v}")
 
     def write(self, df: DataFrame) -> DataFrame:
         v = self.latest_version() + 1
         df.write.mode("overwrite").parquet(f"{self.path}/version={v}")
+        self._version = v
         return self.read()
 
 

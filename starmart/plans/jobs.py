@@ -119,19 +119,20 @@ def _typed_fact(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.col("year").cast("smallint")).withColumn("month", F.col("month").cast("smallint")).select(*FACT_READ_COLUMNS)
 
 
-def _reload_dimensions(spark: SparkSession, store: StarStore, log: DataFrame, catalog: DataFrame, staged: DataFrame) -> None:
+def _reload_dimensions(
+    store: StarStore, users: VersionedTable, log: DataFrame, catalog: DataFrame, staged: DataFrame
+) -> None:
     """Rewrite song, artist and time; upsert users from the staged plays without rolling back."""
     write_parquet(dim_song(catalog), store.dim("dim_song"))
     write_parquet(dim_artist(catalog), store.dim("dim_artist"))
     write_parquet_partitioned(dim_time(log), store.dim("dim_time"), ["year", "month"])
-    users = store.users(spark)
     batch = latest_user_plays(staged)
     current = users.read()
     users.write(batch if current is None else upsert_if_newer(current, batch, ["user_id"], "last_seen_ts"))
 
 
-def _dims_for_checks(spark: SparkSession, store: StarStore, no_users: DataFrame) -> dict[str, DataFrame]:
-    users = store.users(spark).read()
+def _dims_for_checks(spark: SparkSession, store: StarStore, user_table: VersionedTable, no_users: DataFrame) -> dict[str, DataFrame]:
+    users = user_table.read()
     return {
         "dim_song": spark.read.parquet(store.dim("dim_song")),
         "dim_artist": spark.read.parquet(store.dim("dim_artist")),
@@ -179,8 +180,9 @@ def load_periods(
             if y * 100 + m not in with_plays:
                 replace_partition(fact.limit(0), store.fact, {"year": y, "month": m})
 
-    _reload_dimensions(spark, store, log, catalog, staged)
-    dims = _dims_for_checks(spark, store, latest_user_plays(staged).limit(0))
+    users = store.users(spark)
+    _reload_dimensions(store, users, log, catalog, staged)
+    dims = _dims_for_checks(spark, store, users, latest_user_plays(staged).limit(0))
     fact_now = _typed_fact(store.read_fact(spark)).filter(
         (F.col("year").cast("int") * 100 + F.col("month").cast("int")).isin(*wanted)
     )
