@@ -102,11 +102,11 @@ def stage_songs(catalog: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
-def dim_song(catalog: DataFrame) -> DataFrame:
-    """Distinct (song_id, trimmed title, artist_id, year, duration) of the catalogue."""
+def dim_song(catalog: DataFrame, trim: bool = True) -> DataFrame:
+    """Distinct (song_id, title, artist_id, year, duration) of the catalogue; titles trimmed unless ``trim`` is off."""
     return catalog.select(
         "song_id",
-        F.trim("title").alias("title"),
+        (F.trim("title") if trim else F.col("title")).alias("title"),
         "artist_id",
         F.col("year").try_cast("smallint").alias("year"),
         F.col("duration").try_cast(DURATION).alias("duration"),
@@ -193,6 +193,13 @@ def song_candidates(catalog: DataFrame) -> DataFrame:
     )
 
 
+def match_plays_first(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``song_id``, ``artist_id`` by the untrimmed first-hit match on title, name and duration."""
+    from starmart.operators.matching import match_first
+
+    return match_first(plays, catalog, F.col("song"), F.col("artist"), F.col("length"))
+
+
 def match_plays_tiered(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``song_id``, ``artist_id``, ``match_tier`` to plays by the two-tier trimmed match."""
     return match_tiered(
@@ -277,14 +284,14 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_from_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+def fact_from_plays(plays: DataFrame, catalog: DataFrame, matcher=None) -> DataFrame:
     """Fact rows from keyed distinct plays (``keyed_distinct_plays``); year and month from ``_yyyymm``.
 
     Ids are assigned before the match, so the numbering and its per-partition
     counts read the same range-partitioned plays, and the catalogue lookup is
     joined to rows that already carry their ids.
     """
-    with_ids = match_plays_tiered(with_songplay_ids(plays), catalog)
+    with_ids = (matcher or match_plays_tiered)(with_songplay_ids(plays), catalog)
     return with_ids.select(
         "songplay_id",
         F.col("ts").alias("start_time"),
@@ -299,14 +306,19 @@ def fact_from_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def fact_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per distinct play with matched ids and a month-stable surrogate id."""
-    return fact_from_plays(keyed_distinct_plays(log), catalog)
+def fact_songplays(log: DataFrame, catalog: DataFrame, matcher=None) -> DataFrame:
+    """One row per distinct play with matched ids and a month-stable surrogate id.
+
+    ``matcher(plays, catalog)`` adds ``song_id`` and ``artist_id``; the default
+    is the two-tier trimmed match (``match_plays_first`` is the untrimmed
+    first-hit policy).  Both never add rows.
+    """
+    return fact_from_plays(keyed_distinct_plays(log), catalog, matcher)
 
 
-def fact_without_ids(log: DataFrame, catalog: DataFrame) -> DataFrame:
+def fact_without_ids(log: DataFrame, catalog: DataFrame, matcher=None) -> DataFrame:
     """The fact's rows without ``songplay_id`` (cheaper when ids are not needed)."""
-    matched = match_plays_tiered(distinct_plays(log), catalog)
+    matched = (matcher or match_plays_tiered)(distinct_plays(log), catalog)
     y, m = year_month(F.col("ts"))
     return matched.select(
         F.col("ts").alias("start_time"),

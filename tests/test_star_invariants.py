@@ -160,3 +160,14 @@ def _month(ms):
 
     d = dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
     return d.year, d.month
+
+
+def test_match_policy_is_an_argument(spark, table_set):
+    folder, con = table_set
+    log, catalog = _tables(spark, folder)
+    first = star.fact_without_ids(log, catalog, matcher=star.match_plays_first)
+    got = sorted(((r.start_time, r.session_id, r.song_id) for r in first.collect()), key=repr)
+    want = sorted(((r[2], r[0], r[3]) for r in con.execute(star.SONG_MATCH_FIRST_SQL).fetchall()), key=repr)
+    assert got == want
+    untrimmed = star.dim_song(catalog, trim=False).select("title").collect()
+    assert {r.title for r in untrimmed} == {r[0] for r in con.execute("SELECT DISTINCT title FROM song_catalog").fetchall()}
