@@ -125,8 +125,9 @@ class VersionedTable:
     ``write`` materialises a new state (typically computed from the current
     one) into the next version folder, so nothing is overwritten while it is
     being read; ``read`` returns the newest state.  The current version is
-    found from the stored data the first time it is needed and then tracked by
-    the instance, which assumes one writer per table at a time.
+    the highest committed version folder, found the first time it is needed
+    and then tracked by the instance, which assumes one writer per table at a
+    time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -135,15 +136,18 @@ class VersionedTable:
         self._version: int | None = None
 
     def latest_version(self) -> int:
+        """Highest version whose write committed (it has a ``_SUCCESS`` marker), 0 if none.
+
+        A write cut short by a lost driver leaves a folder without the marker;
+        it is ignored, and the next write replaces it.
+        """
         if self._version is None:
-            try:
-                row = self.spark.read.parquet(self.path).agg(F.max("version").alias("v")).first()
-                self._version = int(row["v"] or 0)
-            except Exception as exc:  # a table that was never written has no versions
-                if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                    self._version = 0
-                else:
-                    raise
+            jvm = self.spark.sparkContext._jvm
+            hadoop_path = jvm.org.apache.hadoop.fs.Path
+            fs = hadoop_path(self.path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            markers = fs.globStatus(hadoop_path(f"{self.path}/version=*/_SUCCESS")) or []
+            versions = [int(m.getPath().getParent().getName().split("=", 1)[1]) for m in markers]
+            self._version = max(versions, default=0)
         return self._version
 
     def read(self) -> DataFrame | None:

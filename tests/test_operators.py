@@ -115,3 +115,19 @@ def test_reset_tables_creates_typed_commented_tables(spark, tmp_path):
     assert spark.table("starmart_test.things").collect() == [(1, "a")]
     reset_tables(spark, "starmart_test", {"things": (schema, "Made-up test table")}, str(tmp_path))
     assert spark.table("starmart_test.things").count() == 0
+
+
+def test_versioned_table_ignores_uncommitted_versions(spark, tmp_path):
+    from starmart.operators.loads import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    assert table.read() is None
+    table.write(spark.createDataFrame([(1, "a")], "k int, v string"))
+    table.write(spark.createDataFrame([(1, "b")], "k int, v string"))
+    # Simulate a write cut short: a version folder with data but no commit marker.
+    spark.createDataFrame([(1, "partial")], "k int, v string").write.parquet(str(tmp_path / "t" / "version=3"))
+    (tmp_path / "t" / "version=3" / "_SUCCESS").unlink()
+    fresh = VersionedTable(spark, str(tmp_path / "t"))
+    assert fresh.latest_version() == 2 and fresh.read().collect() == [(1, "b")]
+    fresh.write(spark.createDataFrame([(1, "c")], "k int, v string"))
+    assert VersionedTable(spark, str(tmp_path / "t")).read().collect() == [(1, "c")]
