@@ -120,11 +120,18 @@ def run_monthly_downgrades(spark: SparkSession, root: str) -> DataFrame:
 
     The previous event of each user comes from windows over (user, hour) plus
     a per-hour boundary table, so a very active account is spread over many
-    tasks.
+    tasks.  Only (user, ts, session, item, level) matter for a level change,
+    so repeats are removed on that narrow projection: copies collapse as with
+    whole-row equality, events that differ elsewhere but agree on all five
+    cannot form a paid → free pair, and the shuffle carries a few dozen bytes
+    per event instead of the whole row.
     """
-    events = distinct_events(_log(spark, root)).select(
-        numeric_user_id().alias("user_id"), "ts", "sessionId", "itemInSession", "level"
-    ).filter(F.col("user_id").isNotNull())
+    events = (
+        _log(spark, root)
+        .select(numeric_user_id().alias("user_id"), "ts", "sessionId", "itemInSession", "level")
+        .filter(F.col("user_id").isNotNull())
+        .dropDuplicates()
+    )
     paired = with_previous(events, "user_id", ["ts", "sessionId", "itemInSession"], _hour_bucket(), ["level"])
     y, m = year_month(F.col("ts"))
     changes = paired.filter((F.col("prev_level") == "paid") & (F.col("level") == "free"))
