@@ -111,16 +111,18 @@ def run_plays_by_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _hour_bucket():
-    return F.floor(F.col("ts") / 3_600_000)
+def _minute_bucket():
+    """Sequence bucket: the minute of ``ts``.  Windows run per (user, minute); the
+    boundary table has one row per user and active minute, bounded by the time span."""
+    return F.floor(F.col("ts") / 60_000)
 
 
 def run_monthly_downgrades(spark: SparkSession, root: str) -> DataFrame:
     """Distinct users per month with a paid → free change between consecutive events.
 
-    The previous event of each user comes from windows over (user, hour) plus
-    a per-hour boundary table, so a very active account is spread over many
-    tasks.  Only (user, ts, session, item, level) matter for a level change,
+    The previous event of each user comes from windows over (user, minute)
+    plus a per-minute boundary table, so a very active account is spread over
+    many tasks.  Only (user, ts, session, item, level) matter for a level change,
     so repeats are removed on that narrow projection: copies collapse as with
     whole-row equality, events that differ elsewhere but agree on all five
     cannot form a paid → free pair, and the shuffle carries a few dozen bytes
@@ -132,7 +134,7 @@ def run_monthly_downgrades(spark: SparkSession, root: str) -> DataFrame:
         .filter(F.col("user_id").isNotNull())
         .dropDuplicates()
     )
-    paired = with_previous(events, "user_id", ["ts", "sessionId", "itemInSession"], _hour_bucket(), ["level"])
+    paired = with_previous(events, "user_id", ["ts", "sessionId", "itemInSession"], _minute_bucket(), ["level"])
     y, m = year_month(F.col("ts"))
     changes = paired.filter((F.col("prev_level") == "paid") & (F.col("level") == "free"))
     return changes.groupBy(y.alias("year"), m.alias("month")).agg(
@@ -190,7 +192,7 @@ def run_session_gap_sessions(spark: SparkSession, root: str, gap_ms: int = 1_800
     events = distinct_events(_log(spark, root)).select(
         numeric_user_id().alias("user_id"), "ts", is_play().alias("_play")
     ).filter(F.col("user_id").isNotNull())
-    numbered = gap_session_numbers(events, "user_id", "ts", gap_ms, _hour_bucket())
+    numbered = gap_session_numbers(events, "user_id", "ts", gap_ms, _minute_bucket())
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
