@@ -118,7 +118,13 @@ def match_tiered(
     lowest ``song_id`` (then ``artist_id``) wins.  Keys are compared as given:
     callers pass trimmed columns when trimming is wanted.  Never adds rows.
     """
-    lookup = tiered_lookup(candidates)
+    return match_with_lookup(events, tiered_lookup(candidates), title, artist, seconds)
+
+
+def match_with_lookup(
+    events: DataFrame, lookup: DataFrame, title: Column, artist: Column, seconds: Column
+) -> DataFrame:
+    """The two-tier match against a prepared ``tiered_lookup`` (reusable across batches)."""
     joined = _left_lookup(events, [title, artist], lookup, ["_k_title", "_k_artist"])
     t1 = F.try_element_at(F.col("_tier1"), as_duration(seconds))
     hit = F.coalesce(t1, F.col("_tier2"))

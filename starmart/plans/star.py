@@ -200,6 +200,13 @@ def match_plays_first(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return match_first(plays, catalog, F.col("song"), F.col("artist"), F.col("length"))
 
 
+def tiered_song_lookup(catalog: DataFrame) -> DataFrame:
+    """The prepared two-tier lookup of the catalogue (one row per trimmed title and name)."""
+    from starmart.operators.matching import tiered_lookup
+
+    return tiered_lookup(song_candidates(catalog))
+
+
 def match_plays_tiered(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``song_id``, ``artist_id``, ``match_tier`` to plays by the two-tier trimmed match."""
     return match_tiered(

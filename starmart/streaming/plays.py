@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 
 from starmart.functions.time import epoch_ms_to_timestamp, year_month
 from starmart.operators.survivorship import desc, first_per_key
-from starmart.plans.star import LOG_FIELDS, is_play, match_plays_tiered, numeric_user_id
+from starmart.operators.matching import match_with_lookup
+from starmart.plans.star import LOG_FIELDS, is_play, numeric_user_id, tiered_song_lookup
+from starmart.session import checkpoint_root
 
 LATENESS = "10 days"
 
@@ -73,14 +75,31 @@ def distinct_event_stream(events: DataFrame) -> DataFrame:
     )
 
 
-def _run_available(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run_available(query_builder, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run a query until everything that has arrived is processed.
+
+    ``state_partitions`` sets the number of shuffle (and state) partitions
+    the first time a checkpoint is used; later restarts keep the number stored
+    in the checkpoint, as Structured Streaming requires.
+    """
+    spark = SparkSession.getActiveSession()
+    before = spark.conf.get("spark.sql.shuffle.partitions") if state_partitions else None
+    try:
+        if state_partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if state_partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
 
-def monthly_play_counts_stream(spark: SparkSession, source: str, checkpoint: str, table: str, files_per_batch: int | None = None) -> None:
+def monthly_play_counts_stream(
+    spark: SparkSession, source: str, checkpoint: str, table: str,
+    files_per_batch: int | None = None, state_partitions: int | None = None,
+) -> None:
     """Maintain play counts per UTC month in ``table`` from the arriving log.
 
     The counts are a small complete-mode aggregate; each batch overwrites the
@@ -93,10 +112,13 @@ def monthly_play_counts_stream(spark: SparkSession, source: str, checkpoint: str
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    _run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, state_partitions)
 
 
-def session_activity_stream(spark: SparkSession, source: str, checkpoint: str, table: str, files_per_batch: int | None = None) -> None:
+def session_activity_stream(
+    spark: SparkSession, source: str, checkpoint: str, table: str,
+    files_per_batch: int | None = None, state_partitions: int | None = None,
+) -> None:
     """Maintain per-session summaries in ``table`` from the arriving log.
 
     The stream aggregates per (session, event day): minimum, maximum, counts
@@ -123,7 +145,7 @@ def session_activity_stream(spark: SparkSession, source: str, checkpoint: str, t
             .write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
         )
 
-    _run_available(partials.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    _run_available(partials.writeStream.outputMode("update").foreachBatch(append), checkpoint, state_partitions)
 
 
 def read_session_activity(spark: SparkSession, table: str) -> DataFrame:
@@ -150,16 +172,20 @@ FACT_STREAM_COLUMNS = [
 
 
 def play_facts_stream(
-    spark: SparkSession, source: str, catalog: DataFrame, checkpoint: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, catalog: DataFrame, checkpoint: str, table: str,
+    files_per_batch: int | None = None, state_partitions: int | None = None,
 ) -> None:
     """Append matched, deduplicated plays to a Parquet fact table partitioned by year and month.
 
     The file sink commits each batch in its own log inside ``table``, so a batch
     re-run after a failure is written once; the catalogue side of the match is
-    a static lookup joined to every batch.
+    a static lookup, prepared once and checkpointed, so each batch only joins
+    it (broadcast when small) instead of re-deriving it from the catalogue.
     """
+    checkpoint_root(spark)
+    lookup = tiered_song_lookup(catalog).checkpoint()
     plays = distinct_event_stream(read_log_stream(spark, source, files_per_batch).filter(is_play()))
-    matched = match_plays_tiered(plays, catalog)
+    matched = match_with_lookup(plays, lookup, F.trim("song"), F.trim("artist"), F.col("length"))
     y, m = year_month(F.col("ts"))
     facts = matched.select(
         F.col("ts").alias("start_time"), numeric_user_id().alias("user_id"), "level", "song_id", "artist_id",
@@ -169,6 +195,7 @@ def play_facts_stream(
     _run_available(
         facts.writeStream.outputMode("append").format("parquet").partitionBy("year", "month").option("path", table),
         checkpoint,
+        state_partitions,
     )
 
 
