@@ -1,13 +1,13 @@
-"""Connected components of entities linked through shared group keys.
-
-Entities that share a group key (a normalised name, a recording) are linked;
-components follow links to any depth.  Instead of emitting all entity pairs of
-a group (quadratic in the group size), the graph is kept bipartite —
-entity → group memberships — and labels propagate in rounds: a group takes the
-smallest label of its members, an entity the smallest label of its groups.
-Both steps are aggregates, combined map-side, so one huge group costs one
-partial row per task.  Each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the growing lineage and survives executor loss.
+"""Connected components of linked entities, for links of any depth.
+
+Links are rewired in alternating passes until every component is a star around
+its smallest id: one pass hangs the larger neighbours of a node on the smallest
+id it has seen, the next does so for the smaller ones.  The number of passes
+grows with the logarithm of the longest chain, and there is no limit on it.
+Both passes are an aggregate (combined map-side) joined back to the links, so a
+node with very many links is split by the planner like any skewed join key.
+Each pass is checkpointed to the shared checkpoint folder, which cuts the
+lineage and survives executor loss.
 """
 
 from __future__ import annotations
@@ -18,26 +18,73 @@ from pyspark.sql import functions as F
 from starmart.session import checkpoint_root
 
 
-def connected_components(memberships: DataFrame, entity: str, group: str, max_rounds: int = 100) -> DataFrame:
-    """(entity, component) where component is the smallest entity id of its component.
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    """(u, m): the smallest id among u and its neighbours."""
+    return links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
+
+
+def _digest(links: DataFrame) -> tuple:
+    row = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+    return tuple(row)
 
-    ``memberships`` holds (entity, group) pairs; an entity without groups forms
-    its own component when it appears with a null group.
+
+def components_of_links(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node that has a link; component is its smallest reachable id.
+
+    Links are undirected; repeated links, links to oneself and links with a
+    null end are ignored.  An empty input gives an empty result.
     """
-    checkpoint_root(memberships.sparkSession)
-    links = memberships.select(F.col(entity).alias("e"), F.col(group).alias("g")).distinct()
-    labels = links.select("e").distinct().withColumn("label", F.col("e")).checkpoint()
-    grouped = links.filter(F.col("g").isNotNull())
-    for _ in range(max_rounds):
-        group_labels = grouped.join(labels, "e").groupBy("g").agg(F.min("label").alias("gl"))
-        offered = grouped.join(group_labels, "g").groupBy("e").agg(F.min("gl").alias("offer"))
-        updated = (
-            labels.join(offered, "e", "left")
-            .select("e", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
+    checkpoint_root(links.sparkSession)
+    star = (
+        links.filter(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    before = _digest(star)
+    while before[0]:
+        both = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (
+            both.filter(F.col("v") > F.col("u"))
+            .join(_smallest_neighbour(both), "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .distinct()
             .checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "e").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        smallest = _smallest_neighbour(large)
+        star = (
+            large.join(smallest, "u")
+            .filter(F.col("v") != F.col("m"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(smallest.select("u", F.col("m").alias("v")))
+            .distinct()
+            .checkpoint()
+        )
+        after = _digest(star)
+        if after == before:
+            break
+        before = after
+    roots = star.select(F.col("v").alias("node")).distinct()
+    return star.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component"))
+    )
+
+
+def connected_components(memberships: DataFrame, entity: str, group: str) -> DataFrame:
+    """(entity, component) where component is the smallest entity id of its component.
+
+    ``memberships`` holds (entity, group) pairs: entities sharing a group are
+    linked, through the group's smallest member rather than pair by pair.  An
+    entity without groups forms its own component when it appears with a null
+    group.
+    """
+    checkpoint_root(memberships.sparkSession)
+    pairs = memberships.select(F.col(entity).alias("e"), F.col(group).alias("g")).distinct()
+    grouped = pairs.filter(F.col("g").isNotNull())
+    hubs = grouped.groupBy("g").agg(F.min("e").alias("hub")).checkpoint()
+    found = components_of_links(grouped.join(hubs, "g"), "e", "hub")
+    return (
+        pairs.select("e").distinct()
+        .join(found, F.col("e") == F.col("node"), "left")
+        .select(F.col("e").alias(entity), F.coalesce("component", "e").alias("component"))
+    )

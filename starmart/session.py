@@ -3,8 +3,8 @@
 All time logic in the library is defined in UTC, so every entry point pins
 the session time zone.  Jobs that persist intermediate tables or cut lineage
 write under the folder named by ``spark.checkpoint.dir``, which on a cluster
-is a shared file system; a private folder is created only when the setting is
-absent (local runs and tests).
+is a shared file system.  Only a session with a local master may go without the
+setting; it then gets a private folder.
 """
 
 from __future__ import annotations
@@ -24,17 +24,26 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _require_local_master(master: str) -> None:
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(
+            f"{_CHECKPOINT_KEY} is not set: on a cluster ({master}) intermediate data needs a folder "
+            "that the driver and all executors share"
+        )
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Reads ``spark.checkpoint.dir`` from the session (or the context's current
-    checkpoint folder).  When neither is set, a private folder is created and
-    registered, which is only appropriate for single-machine runs.
+    checkpoint folder).  When neither is set, a session with a local master
+    gets a private folder; on a cluster that would lose data, so it is an error.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        _require_local_master(spark.sparkContext.master)
         root = tempfile.mkdtemp(prefix="starmart-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
+from itertools import pairwise
 
 import pyarrow.parquet as pq
+import pytest
 
+from starmart import session
+from starmart.operators import graph
 from starmart.plans.identity import run_artist_identity_clusters
 
 
@@ -72,3 +77,26 @@ def test_chain_links_transitively(spark):
 
     got = {r.artist_id: (r.cluster_id, r.cluster_size) for r in artist_clusters(catalog).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1)}
+
+
+def test_a_long_chain_becomes_one_component_in_few_passes(spark, monkeypatch):
+    passes = []
+    digest = graph._digest
+    monkeypatch.setattr(graph, "_digest", lambda links: passes.append(1) or digest(links))
+    order = random.Random(3).sample(range(1000), 1000)
+    chain = spark.createDataFrame(list(pairwise(order)), "a long, b long")
+    got = graph.components_of_links(chain, "a", "b").collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
+    assert len(passes) <= 14
+
+
+def test_links_with_null_or_equal_ends_are_ignored(spark):
+    links = spark.createDataFrame([(1, None), (2, 2), (5, 4), (4, 5), (5, 4)], "a long, b long")
+    assert sorted(map(tuple, graph.components_of_links(links, "a", "b").collect())) == [(4, 4), (5, 4)]
+    assert graph.components_of_links(links.limit(0), "a", "b").count() == 0
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session._require_local_master("spark://master:7077")
+    session._require_local_master("local[8]")
