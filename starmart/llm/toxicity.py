@@ -189,8 +189,8 @@ def _stems_present(stems: list[str]):
     return run
 
 
-def _covering_stems(documents: list[list[int]], clean: np.ndarray, least: float) -> list[int]:
-    """Stems that explain toxic documents, strongest first.
+def _covering_stems(documents: list[list[int]], cost: np.ndarray, least: float) -> list[int]:
+    """Stems that explain toxic documents, strongest first; ``cost`` counts against each.
 
     Each choice halves the weight of the documents it explains, so stems that
     only accompany an insult (as in copies of one text) are not chosen.
@@ -199,7 +199,7 @@ def _covering_stems(documents: list[list[int]], clean: np.ndarray, least: float)
     stem = np.array([s for d in documents for s in d], np.int64)
     weight, chosen = np.ones(len(documents)), []
     while len(stem):
-        gain = np.bincount(stem, weight[owner], len(clean)) - 5.0 * clean
+        gain = np.bincount(stem, weight[owner], len(cost)) - cost
         gain[chosen] = 0
         best = int(gain.argmax())
         if gain[best] < least:
@@ -239,15 +239,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if len(sizes) < 2:
         return ToxicityModel()
     odds = F.log((F.col("toxic") + 0.5) / sizes[1]) - F.log((F.col("clean") + 0.5) / sizes[0])
+    cost = F.col("clean") * (3.0 * sizes[1] / sizes[0])
     least = max(3, sizes[1] // 500)
     found = (
         known.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("odds", odds).filter((F.col("toxic") >= least) & (F.col("odds") > 2))
-        .orderBy(F.desc(F.col("toxic") - 5 * F.col("clean")), F.length("stem"), "stem").limit(candidates).collect()
+        .withColumn("cost", cost)
+        .orderBy(F.desc(F.col("toxic") - F.col("cost")), F.length("stem"), "stem").limit(candidates).collect()
     )
     documents = [r["present"] for r in known.filter("toxic = 1").select("text").mapInArrow(_stems_present([r["stem"] for r in found]), "present array<int>").collect()]
-    chosen = _covering_stems(documents, np.array([r["clean"] for r in found], float), least)
+    chosen = _covering_stems(documents, np.array([r["cost"] for r in found], float), least)
     stems = {found[k]["stem"]: min(6.0, found[k]["odds"]) for k in chosen}
     rows = _with_features(known, stems, "toxic int").collect()
     fitted = _logistic(np.array([r["features"] for r in rows]), np.array([r["toxic"] for r in rows], float))
