@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import broadcast_if_small
 from starmart.session import checkpoint_root
 from starmart.sources.tables import read_table
 
 WORDS = 5
 RADIUS = 20
-BROADCAST_ROWS = 1_000_000
 
 
 def word_runs(text: Column) -> Column:
@@ -71,9 +71,7 @@ def benchmark_matches(
     item_runs = items.select(F.col(item_col).alias("item_id"), F.posexplode(word_runs(F.col(item_text_col))).alias("at", "run")).filter("item_id is not null").distinct().checkpoint()
     known = item_runs.groupBy("item_id", "run").agg(F.count(F.lit(1)).alias("known"))
     sizes = item_runs.groupBy("item_id").agg((F.max("at") + 1).alias("size"))
-    starts = item_runs.join(sizes, "item_id").checkpoint()
-    if starts.count() <= BROADCAST_ROWS:
-        starts = F.broadcast(starts)
+    starts = broadcast_if_small(item_runs.join(sizes, "item_id"))
 
     runs = docs.select(F.col(id_col).alias("doc_id"), word_runs(F.col(text_col)).alias("runs")).filter("doc_id is not null")
     windows = (
@@ -110,7 +108,7 @@ def benchmark_matches(
 def without_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns; rows with a null id stay."""
     found = benchmark_matches(docs, items, id_col=id_col, **options).select(F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(found, F.col(id_col) == F.col("_leaked"), "left_anti")
+    return docs.join(broadcast_if_small(found), F.col(id_col) == F.col("_leaked"), "left_anti")
 
 
 def run_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

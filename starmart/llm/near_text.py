@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import broadcast_if_small
 from starmart.llm.shingles import mix, shingle_sets
 from starmart.operators.graph import components_of_links
 from starmart.session import checkpoint_root
@@ -206,6 +207,23 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates, with all its columns.
+
+    The document with the smallest id stays, and of rows that share an id, one.
+    Rows with a null id stay.
+    """
+    found = near_duplicate_texts(docs, id_col, text_col, words, percent).select(F.col(id_col).alias("_id"), "kept").checkpoint()
+    dropped = found.filter(~F.col("kept")).select("_id").distinct()
+    unique = docs.join(broadcast_if_small(dropped), F.col(id_col) == F.col("_id"), "left_anti")
+    shared = found.filter("_id is not null").groupBy("_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("_id").checkpoint()
+    if shared.isEmpty():
+        return unique
+    shared = broadcast_if_small(shared)
+    several = unique.join(shared, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col])
+    return unique.join(shared, F.col(id_col) == F.col("_id"), "left_anti").unionByName(several)
+
+
 def run_near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose sets of word pairs are at least 80 % alike."""
     return near_duplicate_texts(read_table(spark, root, "documents"), words=2)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import broadcast_if_small
 from starmart.session import checkpoint_root
 from starmart.sources.tables import read_table
 
@@ -267,6 +268,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return model.score(docs).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``least``, with all their columns."""
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    rejected = model.score(docs.select(key.alias("_rejected"), F.col(text_col).alias("text")), "_rejected", "text").filter(F.col("score") >= least)
+    return docs.join(broadcast_if_small(rejected.select("_rejected").distinct()), key == F.col("_rejected"), "left_anti")
+
+
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, with the fifth that the model has not learned from marked."""
     return score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import broadcast_if_small
 from starmart.session import checkpoint_root, work_dir
 from starmart.sources.tables import read_table
 
@@ -32,7 +33,6 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTrans
 CHUNK_BYTES = 1 << 14
 SEGMENT_BYTES = 1 << 16
 REVISIT_BYTES = 1000
-BROADCAST_ROWS = 100_000
 RECORD = (
     "record_id string, type string, uri string, page_id {id}, refers_to string, digest string, "
     "origin string, segment int, total_length long, block binary"
@@ -118,11 +118,9 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     originals = (
         rows.filter(F.octet_length("payload") >= REVISIT_BYTES)
         .groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("pages"))
-        .filter("pages > 1").select("digest", "original").checkpoint()
+        .filter("pages > 1").select("digest", "original")
     )
-    if originals.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        originals = F.broadcast(originals)
-    marked = rows.join(originals, "digest", "left").select(
+    marked = rows.join(broadcast_if_small(originals), "digest", "left").select(
         "page_id", "url", "payload", "digest", F.when(F.col("page_id") != F.col("original"), F.col("original")).alias("original")
     )
 
