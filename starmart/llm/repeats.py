@@ -19,15 +19,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import broadcast_if_small, stored
 from starmart.llm.shingles import mix, row_blocks, text_bytes
-from starmart.session import checkpoint_root, work_dir
+from starmart.session import checkpoint_root
 from starmart.sources.tables import read_table
 
 LENGTH = 200
-GRAM = 64
+GRAM = 100
 SHALLOW = 32
 #: Groups of more surroundings than this are settled by counting their strings across tasks.
 LARGE_GROUP = 2000
@@ -232,14 +233,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(owner, start, end): byte ranges that cover all repeated strings of ``texts`` (owner, text); ranges may overlap."""
-    spark = texts.sparkSession
-    checkpoint_root(spark)
-    path = work_dir(spark, "anchors")
-    texts.mapInArrow(_anchors, "owner long, place long, left int, right int, gram long, around long").write.parquet(path)
-    anchors = spark.read.parquet(path)
+    checkpoint_root(texts.sparkSession)
+    anchors = texts.mapInArrow(_anchors, "owner long, place long, left int, right int, gram long, around long")
     again = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram").checkpoint()
     alike = ["gram", "around", "left", "right"]
-    repeated = anchors.join(again, "gram").checkpoint()
+    repeated = stored(anchors.join(again, "gram"), "repeated_anchors")
     classes = repeated.groupBy(*alike).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("owner", "place")).alias("at")).checkpoint()
     copied = repeated.join(classes.filter((F.col("n") > 1) & (F.col("left") + F.col("right") >= LENGTH)).select(*alike), alike).select(
         "owner", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end")
@@ -249,9 +247,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         classes.filter(F.col("left") + F.col("right") >= LENGTH).join(mixed, "gram")
         .groupBy("at.owner").agg(F.collect_list(F.struct("at.place", "left", "right", (F.col("n") > 1).alias("copied"))).alias("anchors"))
     )
-    around = (
-        texts.join(wanted, "owner").select("owner", "text", "anchors")
-        .mapInArrow(_surroundings, "key long, owner long, start long, inside int, copied boolean, bytes binary").checkpoint()
+    around = stored(
+        texts.join(broadcast_if_small(wanted, items="anchors"), "owner").select("owner", "text", "anchors")
+        .mapInArrow(_surroundings, "key long, owner long, start long, inside int, copied boolean, bytes binary"),
+        "surroundings",
     )
     sizes = around.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
     sorted_ = around.join(sizes.filter(F.col("n") <= LARGE_GROUP).select("key"), "key").repartition("key").sortWithinPartitions("key")
@@ -265,6 +264,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return copied.unionByName(near).unionByName(far).distinct()
 
 
+def _merged(spans: Column) -> Column:
+    """Sorted spans with those that touch made one."""
+    def join(done: Column, s: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
+        return F.when(s["start"] <= last["end"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.array_append(done, s))
+
+    return F.aggregate(spans, F.slice(spans, 1, 1), join)
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) for every row of ``docs``; kept holds the bytes left.
 
@@ -277,10 +286,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("owner"), F.col(text_col).alias("text"))
     spans = repeated_spans(texts.select("owner", "text").filter(F.octet_length("text") >= LENGTH))
-    per_text = spans.groupBy("owner").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    per_text = spans.groupBy("owner").agg(_merged(F.array_sort(F.collect_list(F.struct("start", "end")))).alias("spans"))
     id_type = docs.schema[id_col].dataType.simpleString()
     return (
-        texts.join(per_text, "owner", "left").select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text", "spans")
+        texts.join(broadcast_if_small(per_text, items="spans"), "owner", "left").select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text", "spans")
         .mapInArrow(_cut, f"id {id_type}, n_bytes long, kept binary, n_removed long, n_spans long")
         .select(F.col("id").alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
     )
