@@ -84,7 +84,7 @@ def benchmark_matches(
         .select("doc_id", word_runs(F.col("text")).alias("runs"), "windows")
         .select("doc_id", "runs", F.explode("windows").alias("w"))
         .select("doc_id", "w.item_id", "w.start", "w.size", F.xxhash64("runs").alias("version"), F.slice("runs", F.col("w.start") + 1, F.col("w.size")).alias("inside"))
-        .select("doc_id", "item_id", "start", "size", "version", F.explode("inside").alias("run"))
+        .select("doc_id", "item_id", "start", "size", "version", F.posexplode("inside").alias("place", "run")).distinct()
     )
     window = ["doc_id", "item_id", "start", "version"]
     counted = held.groupBy(*window, "size", "run").agg(F.count(F.lit(1)).alias("times")).join(known, ["item_id", "run"], "left")

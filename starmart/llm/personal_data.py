@@ -83,13 +83,20 @@ def _candidates(text: Column, base: Column) -> Column:
     Words inside a seed, and short ones, are left out.
     """
     located = F.when(text.rlike("[0-9]"), _located(text, IDENTIFIER)).otherwise(F.array().cast(MATCHES))
-    described = F.transform(located, lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), F.xxhash64(m["value"]).alias("value"), F.length(m["value"]).alias("size"),
-        F.lower(F.regexp_extract(F.right(m["gap"], F.lit(60)), r"(\S+)\s*$", 1)).alias("before"),
-        F.lower(F.regexp_extract(F.left(m["next"], F.lit(60)), r"^\s*(\S+)\s", 1)).alias("after"),
-        F.element_at(F.concat(F.transform(F.filter(base, lambda s: (s["start"] >= m["start"]) & (s["start"] < m["end"])), lambda s: s["kind"]), F.array(F.lit(None).cast("int"))), 1).alias("kind"),
-        F.exists(base, lambda s: (s["start"] < m["start"]) & (s["end"] > m["start"])).alias("inside"),
-    ))
+    word_after, word_before = r"^\s*(\S+)\s", r"(\S+)\s*$"
+
+    def describe(m: Column) -> Column:
+        seeds = F.filter(base, lambda s: (s["start"] >= m["start"]) & (s["start"] < m["end"]))
+        seed = F.when(F.size(seeds) > 0, F.element_at(seeds, 1))
+        value = F.when(seed.isNotNull(), F.substring(text, seed["start"] + 1, seed["end"] - seed["start"])).otherwise(m["value"])
+        rest = F.when(seed.isNotNull(), F.substring(text, seed["end"] + 1, F.lit(60))).otherwise(F.left(m["next"], F.lit(60)))
+        return F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), F.xxhash64(value).alias("value"), F.length(m["value"]).alias("size"),
+            F.lower(F.regexp_extract(F.right(m["gap"], F.lit(60)), word_before, 1)).alias("before"), F.lower(F.regexp_extract(rest, word_after, 1)).alias("after"),
+            seed["kind"].alias("kind"), F.exists(base, lambda s: (s["start"] < m["start"]) & (s["end"] > m["start"])).alias("inside"),
+        )
+
+    described = F.transform(located, describe)
     return F.filter(described, lambda c: ~c["inside"] & (c["kind"].isNotNull() | (c["size"] >= 6)))
 
 

@@ -191,7 +191,10 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, 64)
             payloads: list[bytes | None] = []
             for block in part.column("block"):
-                head, _, body = (block.as_py() or b"").partition(b"\r\n\r\n")
+                if not block.is_valid:
+                    payloads.append(None)
+                    continue
+                head, _, body = block.as_py().partition(b"\r\n\r\n")
                 try:
                     payloads.append(unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body)
                 except ValueError:
