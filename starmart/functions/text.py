@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def trim_spaces(s: Column) -> Column:
-    """Remove space characters (only U+0020) at both ends."""
-    return F.trim(s)
-
-
 def normalise_name(s: Column) -> Column:
     """Lower-case, trim spaces at both ends and collapse inner runs of spaces."""
     return F.regexp_replace(F.trim(F.lower(s)), " +", " ")
@@ -26,11 +21,6 @@ def capitalize_first(s: Column) -> Column:
     return F.concat(F.upper(s.substr(F.lit(1), F.lit(1))), F.lower(s.substr(F.lit(2), F.length(s))))
 
 
-def completeness_score(*cols: Column) -> Column:
-    """Number of non-null values among ``cols``; an empty string counts as present."""
-    return sum((c.isNotNull().cast("int") for c in cols), F.lit(0)).cast("int")
-
-
 def null_safe_amount(*terms: Column) -> Column:
     """Sum of the terms with missing ones taken as 0."""
     return sum((F.coalesce(t, F.lit(0)) for t in terms), F.lit(0))

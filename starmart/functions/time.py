@@ -15,11 +15,6 @@ def epoch_ms_to_timestamp(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def epoch_ms_to_second(ms: Column) -> Column:
-    """Timestamp of an epoch-millisecond value truncated to whole seconds."""
-    return F.timestamp_seconds(F.floor(ms / 1000))
-
-
 def week_sunday(ts: Column) -> Column:
     """Week of the year with weeks starting on Sunday, 0 to 53.
 

@@ -79,16 +79,6 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     )
 
 
-def latest_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    newest_first: Sequence[str],
-    values: Sequence[str],
-) -> DataFrame:
-    """The most recent row per key: highest ``newest_first`` columns win, in turn."""
-    return first_per_key(df, keys, [desc(c) for c in newest_first], values)
-
-
 def completeness(*cols: str) -> Column:
     """Count of non-null values among ``cols`` (an empty string is present)."""
     return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0)).cast("int")

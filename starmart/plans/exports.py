@@ -73,13 +73,13 @@ def run_events_quoted_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame
     return read_csv_quoted(spark, path, log.schema)
 
 
-def consolidate_event_csv(spark: SparkSession, source: str, target: str) -> DataFrame:
+def consolidate_event_csv(spark: SparkSession, source: str, target: str, marked_nulls: bool = False) -> DataFrame:
     """Read every headed event CSV under ``source``, keep rows naming an artist, write the compact CSV.
 
-    All fields stay text, exactly as in the source.  Returns the compact rows as
+    All fields stay text, exactly as in the source; ``marked_nulls`` is as in ``scan_csv_folder``.  Returns the compact rows as
     read back from ``target``.
     """
-    events = scan_csv_folder(spark, source)
+    events = scan_csv_folder(spark, source, marked_nulls=marked_nulls)
     compact = events.filter(F.col("artist").isNotNull() & (F.col("artist") != "")).select(*COMPACT_EVENT_COLUMNS)
     write_csv_quoted(compact, target)
     return read_csv_quoted(spark, target, compact.schema)

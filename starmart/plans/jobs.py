@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,7 +165,10 @@ def load_periods(
     """
     wanted = [y * 100 + m for y, m in periods]
     period = load_period(F.col("file_name"))
-    staged = log.filter(period.isin(*wanted))
+    in_periods = reduce(or_, (F.col("file_name").startswith(period_prefix(y, m)) for y, m in periods))
+    staged_path = work_dir(spark, "staged_periods")
+    write_parquet(log.filter(in_periods), staged_path)
+    staged = spark.read.parquet(staged_path)
     plays = keyed_distinct_plays(staged, load_period=period)
     fact = fact_from_plays(plays, catalog)
     if len(periods) == 1:

@@ -31,8 +31,13 @@ STAGED_COLUMNS = [f.lower() for f in LOG_FIELDS]
 
 
 def parse_object(line: Column) -> Column:
-    """The JSON object in ``line`` as a text map; null when the line is not an object."""
-    return F.from_json(line, _TEXT_MAP, {"mode": "PERMISSIVE"})
+    """The JSON object in ``line`` as a text map; null when the line is not exactly one object.
+
+    The line is read as the content of an array, so text after the object, a
+    second object and an unfinished one all show.
+    """
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_TEXT_MAP), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.try_element_at(found, F.lit(1)))
 
 
 def field_ignoring_case(m: Column, name: str) -> Column:
@@ -42,8 +47,11 @@ def field_ignoring_case(m: Column, name: str) -> Column:
 
 
 def _whole_number(text: Column) -> Column:
-    d = F.trim(text).try_cast("decimal(38,6)")
-    return d.isNotNull() & (d == F.floor(d))
+    """Whether the text is a number without a fraction, as in 5, 5.0 or 1.5E3."""
+    t = F.trim(text)
+    scaled = t.try_cast("decimal(38,18)")
+    exact = F.when(t.rlike("[eE]"), F.coalesce(scaled == F.floor(scaled), F.lit(False))).otherwise(t.rlike(r"^[+-]?[0-9]+(\.0*)?$"))
+    return t.try_cast("decimal(38,6)").isNotNull() & exact
 
 
 def typed(text: Column, spark_type: str) -> Column:

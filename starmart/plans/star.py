@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starmart.functions.time import calendar_parts, epoch_ms_to_timestamp, year_month
 from starmart.operators.matching import DURATION, match_tiered
 from starmart.operators.survivorship import desc, first_per_key, most_complete_per_key
+from starmart.session import checkpoint_root
 from starmart.sources.tables import read_table
 
 # Fields of an activity-log event, in wire order.
@@ -243,13 +244,16 @@ def with_songplay_ids(plays: DataFrame) -> DataFrame:
     The plays are range-partitioned on (month, full play order), so partition
     sizes follow sampled quantiles of the data: a busy minute, day or month is
     split across tasks like any other range.  Inside a partition the rows are
-    sorted and numbered by ``monotonically_increasing_id``; a small table of
+    sorted and numbered by ``monotonically_increasing_id``.  The numbered rows are
+    checkpointed, so ids do not depend on the plan around them; a small table of
     per-(partition, month) counts (its size bounded by the partition count)
     turns those local numbers into positions within the month.
     """
+    checkpoint_root(plays.sparkSession)
     keyed = _with_month_key(plays)
     order = [F.col("_yyyymm").asc(), *_play_order()]
-    seq = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # Rows and offsets must see the same partitions, so the numbered rows are stored before either is read.
+    seq = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)
     seq = seq.withColumn("_part", part).withColumn("_local", F.col("_mid") - F.shiftleft(part, _PARTITION_SHIFT))
     per_part = seq.groupBy("_part", "_yyyymm").agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -452,11 +456,6 @@ def run_song_match_title_artist(spark: SparkSession, root: str) -> DataFrame:
     return _play_keys(matched, "song_id", "artist_id")
 
 
-def run_fact_songplays_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The songplays fact as a DataFrame (not written)."""
-    return fact_songplays(_log(spark, root), _catalog(spark, root))
-
-
 # ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables (views named as the tables) stating
 # what the functions above return; the tests compare both.

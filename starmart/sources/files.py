@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ _CSV_TEXT_OPTIONS = {
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": CSV_NULL,
     "encoding": "UTF-8",
 }
 
@@ -43,37 +42,56 @@ def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("_file", F.col("_metadata.file_path"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text lines of every file under ``path`` with the file path."""
-    return (
-        spark.read.option("recursiveFileLookup", "true").text(path)
-        .withColumn("file_name", F.col("_metadata.file_path"))
-    )
+# ---------------------------------------------------------------- CSV
 
 
-# ---------------------------------------------------------------- CSV
+def escape_null_marker(text: Column) -> Column:
+    """Text that could be taken for the null marker, with one more backslash in front."""
+    return F.regexp_replace(text, r"^(\\+N)", r"\\$1")
+
+
+def unescape_null_marker(text: Column) -> Column:
+    """The text that ``escape_null_marker`` was given."""
+    return F.regexp_replace(text, r"^\\(\\+N)", "$1")
 
 
-def write_csv_quoted(df: DataFrame, path: str) -> None:
-    """Headed UTF-8 CSV with every field quoted, no trimming, null kept apart from ''."""
-    df.write.mode("overwrite").options(quoteAll="true", **_CSV_TEXT_OPTIONS).csv(path)
+def _on_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema))
+
+
+def write_csv_quoted(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Headed UTF-8 CSV with every field quoted and no trimming; null, '' and the text of the null marker stay apart.
+
+    Fields may hold line breaks, so a file cannot be read in parts; its rows are limited instead.
+    """
+    (
+        _on_text(df, escape_null_marker).write.mode("overwrite")
+        .options(quoteAll="true", nullValue=CSV_NULL, maxRecordsPerFile=rows_per_file, **_CSV_TEXT_OPTIONS).csv(path)
+    )
 
 
 def read_csv_quoted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv_quoted`` (or any headed CSV) with a declared schema."""
-    return (
+    """Read CSV written by ``write_csv_quoted`` with a declared schema."""
+    rows = (
         spark.read.schema(schema)
-        .options(multiLine="true", mode="PERMISSIVE", recursiveFileLookup="true", **_CSV_TEXT_OPTIONS)
+        .options(multiLine="true", mode="PERMISSIVE", recursiveFileLookup="true", nullValue=CSV_NULL, **_CSV_TEXT_OPTIONS)
         .csv(path)
     )
+    return _on_text(rows, unescape_null_marker)
 
 
-def scan_csv_folder(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """All headed CSV files under ``path`` as text columns, headers dropped."""
+def scan_csv_folder(spark: SparkSession, path: str, columns: Sequence[str] | None = None, marked_nulls: bool = False) -> DataFrame:
+    """All headed CSV files under ``path`` as text columns, headers dropped.
+
+    ``marked_nulls`` says that the files mark nulls as ``write_csv_quoted`` does;
+    otherwise every text is taken as it stands.
+    """
     reader = spark.read.options(multiLine="true", recursiveFileLookup="true", **_CSV_TEXT_OPTIONS)
+    if marked_nulls:
+        reader = reader.option("nullValue", CSV_NULL)
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    return reader.csv(path)
+    return _on_text(reader.csv(path), unescape_null_marker) if marked_nulls else reader.csv(path)
 
 
 # ---------------------------------------------------------------- Parquet
@@ -93,15 +111,6 @@ def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> No
     df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay."""
-    (
-        df.hint("rebalance", *by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by).parquet(path)
-    )
-
-
 def write_clustered(
     df: DataFrame,
     path: str,

@@ -15,8 +15,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     use_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Read several tables from the same folder, in the order named."""
-    return [read_table(spark, root, n) for n in names]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from starmart.plans import exports, listening, star
-from starmart.sources.files import read_csv_quoted, write_csv_quoted
+from starmart.sources.files import read_csv_quoted, scan_csv_folder, write_csv_quoted
 from starmart.streaming.plays import (
     monthly_play_counts_stream,
     play_facts_stream,
@@ -87,3 +87,12 @@ def test_streams_equal_batch_results_across_a_restart(spark, tmp_path):
     )
     got_sessions = read_session_activity(spark, sessions).select(*want_sessions.columns)
     assert _sorted(got_sessions.collect()) == _sorted(want_sessions.collect())
+
+
+def test_the_text_of_the_null_marker_is_kept_apart_from_null(spark, tmp_path):
+    texts = ["\\N", "\\\\N", "\\Nothing", "", None, "N", "a\nb", '"\\N"', " x "]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    write_csv_quoted(df, str(tmp_path / "marked"), rows_per_file=2)
+    assert sorted(map(tuple, read_csv_quoted(spark, str(tmp_path / "marked"), df.schema).collect())) == list(enumerate(texts))
+    (tmp_path / "foreign.csv").write_text('t\n"\\N"\n')
+    assert [r.t for r in scan_csv_folder(spark, str(tmp_path / "foreign.csv")).collect()] == ["\\N"]

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 
-from starmart.plans.log_ingest import ingest_lines, quarantine_lines, stage_by_json_paths
+from starmart.plans.log_ingest import classify_lines, ingest_lines, quarantine_lines, stage_by_json_paths
 from starmart.plans.star import LOG_FIELDS
 
 INT_FIELDS = {"iteminsession": 32, "sessionid": 32, "userid": 32, "status": 16, "ts": 64, "registration": 64}
@@ -186,3 +186,14 @@ def test_json_files_bind_keys_by_name(spark, tmp_path):
     assert loose == sorted([(5, 1541000000000, "NextSong", Decimal("12.500000")), (6, 1541000000001, "Home", None)], key=repr)
     exact = sorted(stage_json_files(spark, str(tmp_path), ignore_case=False).select("userid", "ts").collect(), key=repr)
     assert exact == sorted([(5, 1541000000000), (None, None)], key=repr)
+
+
+def test_only_lines_that_are_one_object_count(spark):
+    # Lines made up for the test.
+    texts = {
+        '{"ts":1} garbage': "not_json", "{'ts':1}": "not_json", '{"ts":1}{"ts":2}': "not_json", '{"ts":1},{"ts":2}': "not_json", '{"ts":1': "not_json",
+        "": "not_json", "null": "not_json", "[]": "not_json", '[{"ts":1}]': "not_json", "5": "not_json", "{}": "no_ts", '{"ts":1.00000001}': "no_ts", '{"ts":"x"}': "no_ts",
+        '{"ts":1}': None, ' {"TS":1.0} ': None, '{"ts":1.5E3}': None,
+    }
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
+    assert {r.line: r.reason for r in classify_lines(lines).collect()} == texts

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.time import year_month
 from starmart.plans import exports, listening, star
-from starmart.plans.star import fact_songplays, with_songplay_ids, keyed_distinct_plays
+from starmart.plans.star import distinct_plays, fact_songplays, keyed_distinct_plays, with_songplay_ids
+from starmart.sources.tables import read_table
+from tests.conftest import data_dir
 
 
 def _tables(spark, folder):
@@ -171,3 +176,19 @@ def test_match_policy_is_an_argument(spark, table_set):
     assert got == want
     untrimmed = star.dim_song(catalog, trim=False).select("title").collect()
     assert {r.title for r in untrimmed} == {r[0] for r in con.execute("SELECT DISTINCT title FROM song_catalog").fetchall()}
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_play_ids_do_not_depend_on_the_plan_around_them(spark, reuse):
+    root = os.path.join(data_dir(), "sf0.01")
+    log, catalog = read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        alone = fact_songplays(log, catalog).select("songplay_id", "start_time", "session_id")
+        other = distinct_plays(log).select(F.lit(-1).cast("bigint"), "ts", F.lit(0))
+        united = alone.union(other).filter("songplay_id > 0")
+        plays = distinct_plays(log).count()
+        assert united.count() == plays == united.select("songplay_id").distinct().count()
+        assert united.exceptAll(fact_songplays(log, catalog).select(*alone.columns)).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
