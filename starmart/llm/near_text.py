@@ -7,7 +7,7 @@ all registers, and only links that hold on the full shingle sets count.
 
 Buckets may hold any number of documents, and no bucket is compared pair by
 pair.  Documents with equal sets are one entry from the start.  Every entry is
-first compared with one smallest partner from its buckets; what that links
+first compared with the smallest member of each of its buckets; what that links
 becomes a component.  Then only meetings between *different* components are
 left, and all of those are compared, so no link between components is missed.
 """
@@ -171,8 +171,19 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
         )
         return with_texts.mapInArrow(_linked(words, percent), f"a {id_type}, b {id_type}")
 
-    one_each = met.filter("entry != hub").groupBy(F.col("entry").alias("a")).agg(F.min("hub").alias("b"))
-    found = components_of_links(verified(one_each), "a", "b")
+    sketches = entries.select("entry", "n", "registers")
+
+    def plausible(pairs: DataFrame) -> DataFrame:
+        with_sketches = (
+            pairs.join(sketches.select(F.col("entry").alias("a"), F.col("n").alias("n_a"), F.col("registers").alias("reg_a")), "a")
+            .join(sketches.select(F.col("entry").alias("b"), F.col("n").alias("n_b"), F.col("registers").alias("reg_b")), "b")
+            .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            .select("a", "b", "n_a", "n_b", "reg_a", "reg_b")
+        )
+        return with_sketches.mapInArrow(_plausible(percent / 100), f"a {id_type}, b {id_type}")
+
+    with_hubs = met.filter("entry != hub").select(F.col("entry").alias("a"), F.col("hub").alias("b")).distinct()
+    found = components_of_links(verified(plausible(with_hubs)), "a", "b")
 
     placed = met.join(found, F.col("entry") == F.col("node"), "left").select("band", "entry", F.coalesce("component", "entry").alias("part")).checkpoint()
     parts = placed.groupBy("band", "part").agg(F.count(F.lit(1)).alias("size"))
@@ -184,15 +195,7 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .filter((F.col("part") != F.col("part_a")) & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("entry"))))
         .select("a", F.col("entry").alias("b")).distinct()
     )
-    sketches = entries.select("entry", "n", "registers")
-    across = (
-        across.join(sketches.select(F.col("entry").alias("a"), F.col("n").alias("n_a"), F.col("registers").alias("reg_a")), "a")
-        .join(sketches.select(F.col("entry").alias("b"), F.col("n").alias("n_b"), F.col("registers").alias("reg_b")), "b")
-        .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        .select("a", "b", "n_a", "n_b", "reg_a", "reg_b")
-        .mapInArrow(_plausible(percent / 100), f"a {id_type}, b {id_type}")
-    )
-    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(across))
+    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(plausible(across)))
     component = components_of_links(links, "a", "b")
     placed_sets = entries.join(component, F.col("entry") == F.col("node"), "left").select(
         "set_a", "set_b", "n", F.coalesce("component", "entry").alias("component")
