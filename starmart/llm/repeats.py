@@ -252,10 +252,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         .mapInArrow(_surroundings, "key long, owner long, start long, inside int, copied boolean, bytes binary"),
         "surroundings",
     )
-    sizes = around.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
-    sorted_ = around.join(sizes.filter(F.col("n") <= LARGE_GROUP).select("key"), "key").repartition("key").sortWithinPartitions("key")
-    near = sorted_.mapInArrow(_repeated_suffixes, "owner long, start long, end long")
-    strings = around.join(sizes.filter(F.col("n") > LARGE_GROUP).select("key"), "key").mapInArrow(
+    large = broadcast_if_small(around.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LARGE_GROUP).select("key"))
+    near = around.join(large, "key", "left_anti").repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_suffixes, "owner long, start long, end long")
+    strings = around.join(large, "key", "left_semi").mapInArrow(
         _strings, "string_a long, string_b long, owner long, start long, copied boolean"
     ).checkpoint()
     at = F.struct("owner", "start")
