@@ -157,6 +157,10 @@ def _repeated_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     waiting = None
 
     def settle(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        _, key, rows = np.unique(table["key"].to_numpy(), return_inverse=True, return_counts=True)
+        table = table.filter(pa.array(rows[key] > 1)).combine_chunks()
+        if not len(table):
+            return
         data, row, place = _suffixes(table)
         bounds = text_bytes(table["bytes"].combine_chunks())[1]
         found, string = deep_shallow_groups(data, place, table["key"].to_numpy()[row])
