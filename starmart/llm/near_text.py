@@ -10,6 +10,8 @@ pair.  Documents with equal sets are one entry from the start.  Every entry is
 first compared with the smallest member of each of its buckets; what that links
 becomes a component.  Then only meetings between *different* components are
 left, and all of those are compared, so no link between components is missed.
+Few meetings in a bucket are compared one by one; where there are many, blocks of
+whole sets are multiplied, and only the links found leave the task.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ from starmart.sources.tables import read_table
 REGISTERS = 128
 BAND = 4
 SCALE = 1.001
+#: Buckets with more meetings than this are compared in blocks instead of one by one.
+MEETINGS = 1000
+#: Shingles in a block, with an allowance for each set that bounds the number of sets.
+BLOCK_SHINGLES = 1 << 19
+SET_ALLOWANCE = 256
 
 
 def sketch(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -131,6 +138,60 @@ def _linked(words: int, percent: int):
     return run
 
 
+def _shared_counts(values: np.ndarray, counts: np.ndarray, left: np.ndarray, step: int = 2048) -> np.ndarray:
+    """Shared shingles of each left set with each other one, by products over ``step`` shingles at a time."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    vocabulary = np.intersect1d(values[left[owner]], values[~left[owner]])
+    known = np.isin(values, vocabulary)
+    owner, place = owner[known], np.searchsorted(vocabulary, values[known])
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    shared = np.zeros((int(left.sum()), int((~left).sum())), np.int32)
+    for first in range(0, len(vocabulary), step):
+        part = slice(*np.searchsorted(place, [first, first + step]))
+        holds = np.zeros((len(counts), step), np.float32)
+        holds[owner[part], place[part] - first] = 1
+        shared += (holds[left] @ holds[~left].T).astype(np.int32)
+    return shared
+
+
+def _linked_in_block(words: int, percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        left = block["minor"].to_numpy()
+        found = [(values, counts) for chunk in block["text"].chunks for _, values, counts in shingle_sets(chunk, words)]
+        values, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+        shared = _shared_counts(values, counts, left).astype(np.int64)
+        total = counts[left][:, None] + counts[~left][None, :] - shared
+        parts = block["part"].combine_chunks().dictionary_encode()
+        code = parts.indices.to_numpy()
+        linked = (shared > 0) & (100 * shared >= percent * total) & (code[left][:, None] != code[~left][None, :])
+        row, column = np.nonzero(linked)
+        # One link from a document to each component is enough.
+        links = np.unique(np.flatnonzero(left)[row] * len(parts.dictionary) + code[~left][column])
+        return pa.table({
+            "a": block["entry"].take(pa.array(links // len(parts.dictionary))),
+            "b": parts.dictionary.take(pa.array(links % len(parts.dictionary))),
+        })
+
+    return run
+
+
+def _in_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of crowded buckets, copied to each block that compares documents outside the main component with all."""
+    sides = members.join(groups.select("band", "blocks", "minor_blocks"), "band")
+    at = F.xxhash64("entry")
+    outside = sides.filter("part != main").select(
+        "band", F.pmod(at, "minor_blocks").alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"),
+        F.lit(True).alias("minor"), "entry", "part",
+    )
+    everyone = sides.select(
+        "band", F.explode(F.sequence(F.lit(0), F.col("minor_blocks") - 1)).alias("i"), F.pmod(at, "blocks").alias("j"),
+        F.lit(False).alias("minor"), "entry", "part",
+    )
+    return outside.unionByName(everyone)
+
+
 def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -157,9 +218,9 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     # A set with fewer elements cannot differ from another and still be similar enough.
     smallest = -(-percent // max(1, 100 - percent))
-    keys = entries.filter(F.col("n") >= smallest).select("entry", F.explode("bands").alias("band"))
+    keys = entries.filter(F.col("n") >= smallest).select("entry", "n", F.explode("bands").alias("band"))
     hubs = keys.groupBy("band").agg(F.min("entry").alias("hub"), F.count(F.lit(1)).alias("size")).filter("size > 1").checkpoint()
-    met = keys.join(hubs, "band").select("band", "entry", "hub").checkpoint()
+    met = keys.join(hubs, "band").select("band", "entry", "n", "hub").checkpoint()
     needed = met.select(F.col("entry").alias("id")).distinct()
     texts = texts.join(needed, "id", "left_semi").checkpoint()
 
@@ -185,17 +246,32 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     with_hubs = met.filter("entry != hub").select(F.col("entry").alias("a"), F.col("hub").alias("b")).distinct()
     found = components_of_links(verified(plausible(with_hubs)), "a", "b")
 
-    placed = met.join(found, F.col("entry") == F.col("node"), "left").select("band", "entry", F.coalesce("component", "entry").alias("part")).checkpoint()
+    placed = met.join(found, F.col("entry") == F.col("node"), "left").select("band", "entry", "n", F.coalesce("component", "entry").alias("part")).checkpoint()
     parts = placed.groupBy("band", "part").agg(F.count(F.lit(1)).alias("size"))
     mixed = parts.groupBy("band").agg(F.max_by("part", "size").alias("main"), F.count(F.lit(1)).alias("parts")).filter("parts > 1").select("band", "main").checkpoint()
     members = placed.join(mixed, "band").checkpoint()
-    minor = members.filter("part != main").select("band", F.col("entry").alias("a"), F.col("part").alias("part_a"))
+    outside, weight = F.col("part") != F.col("main"), F.col("n") + SET_ALLOWANCE
+    groups = members.groupBy("band").agg(
+        (F.count_if(outside) * F.count(F.lit(1))).alias("meetings"),
+        F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"),
+        F.ceil(F.sum(F.when(outside, weight)) / BLOCK_SHINGLES).alias("minor_blocks"),
+    ).checkpoint()
+    sparse = members.join(groups.filter(F.col("meetings") <= MEETINGS).select("band"), "band")
+    minor = sparse.filter(outside).select("band", F.col("entry").alias("a"), F.col("part").alias("part_a"))
     across = (
-        minor.join(members, "band")
+        minor.join(sparse, "band")
         .filter((F.col("part") != F.col("part_a")) & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("entry"))))
         .select("a", F.col("entry").alias("b")).distinct()
     )
-    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(plausible(across)))
+    crowded = (
+        _in_blocks(members, groups.filter(F.col("meetings") > MEETINGS))
+        .join(texts.select(F.col("id").alias("entry"), "text"), "entry")
+        .groupBy("band", "i", "j").applyInArrow(_linked_in_block(words, percent), f"a {id_type}, b {id_type}")
+    )
+    links = (
+        found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        .unionByName(verified(plausible(across))).unionByName(crowded)
+    )
     component = components_of_links(links, "a", "b")
     placed_sets = entries.join(component, F.col("entry") == F.col("node"), "left").select(
         "set_a", "set_b", "n", F.coalesce("component", "entry").alias("component")

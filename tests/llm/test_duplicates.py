@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starmart.llm import repeats
+from starmart.llm import near_text, repeats
 from starmart.llm.near_text import implausible, near_duplicate_texts, sketch, without_near_duplicates
 from starmart.llm.near_vectors import near_duplicate_vectors
 from starmart.llm.repeats import without_repeats
@@ -61,6 +61,20 @@ def test_near_duplicate_texts_match_brute_force(spark):
     assert len(set(want.values())) < len(want)
 
 
+@pytest.mark.parametrize(("meetings", "block"), [(10**9, 1 << 19), (0, 1 << 19), (0, 4000)])
+def test_crowded_buckets_lose_no_link_in_blocks(spark, monkeypatch, meetings, block):
+    monkeypatch.setattr(near_text, "MEETINGS", meetings)
+    monkeypatch.setattr(near_text, "BLOCK_SHINGLES", block)
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(500)}" for _ in range(120)]
+    rows = [(i, " ".join(w if rng.random() > i % 7 * 0.02 else f"x{rng.randrange(10**6)}" for w in base)) for i in range(90)]
+    sets = {i: _shingles(t, 2) for i, t in rows}
+    want = _components(list(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in rows], DOCS)
+    assert {r.doc_id: r.component_id for r in near_duplicate_texts(docs, words=2).collect()} == want
+    assert 1 < len(set(want.values())) < len(want)
+
+
 def test_repeated_rows_null_ids_and_empty_tables_of_texts(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text, "a", 1), (1, text, "a", 1), (2, text, "b", 1), (None, text, "c", 1), (3, None, "d", 1)], DOCS)
