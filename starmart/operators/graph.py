@@ -7,7 +7,8 @@ grows with the logarithm of the longest chain, and there is no limit on it.
 Both passes are an aggregate (combined map-side) joined back to the links, so a
 node with very many links is split by the planner like any skewed join key.
 Each pass is checkpointed to the shared checkpoint folder, which cuts the
-lineage and survives executor loss.
+lineage and survives executor loss.  The links left are counted in each pass, and
+few of them are kept in few files, however many shuffle partitions there are.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
 
+LINKS_PER_TASK = 200_000
 
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
+
+def _smallest_neighbour(links: DataFrame, tasks: int) -> DataFrame:
     """(u, m): the smallest id among u and its neighbours."""
-    return links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
+    return links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).coalesce(tasks).checkpoint()
 
 
 def _digest(links: DataFrame) -> tuple:
@@ -43,21 +46,27 @@ def components_of_links(links: DataFrame, a: str, b: str) -> DataFrame:
     )
     before = _digest(star)
     while before[0]:
+        tasks = before[0] // LINKS_PER_TASK + 1
+        star = star.coalesce(tasks)
         both = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (
             both.filter(F.col("v") > F.col("u"))
-            .join(_smallest_neighbour(both), "u")
+            .join(_smallest_neighbour(both, tasks), "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .coalesce(tasks)
             .distinct()
+            .coalesce(tasks)
             .checkpoint()
         )
-        smallest = _smallest_neighbour(large)
+        smallest = _smallest_neighbour(large, tasks)
         star = (
             large.join(smallest, "u")
             .filter(F.col("v") != F.col("m"))
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(smallest.select("u", F.col("m").alias("v")))
+            .coalesce(tasks)
             .distinct()
+            .coalesce(tasks)
             .checkpoint()
         )
         after = _digest(star)
