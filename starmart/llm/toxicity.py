@@ -3,7 +3,7 @@
 A text is read clause by clause.  Every word becomes a symbol: insult, threat,
 target, negation, report or other.  Small transducers run over the symbols, each
 marking the insults and threats in its scope: after a negation, inside reported
-speech, or in a clause with a target.  They are composed into one machine, so a
+speech, or in a clause with a target, which may stand on either side of a threat.  They are composed into one machine, so a
 clause is read once.  A document's score depends on the matched clauses and
 their marks, not on isolated words.
 
@@ -47,11 +47,19 @@ REMEMBERED = 500_000
 
 @dataclass(frozen=True)
 class Transducer:
-    """Marks what follows a trigger: for ``scope`` symbols, or to the end of the clause when None."""
+    """Marks what follows a trigger: for ``scope`` symbols, or to the end of the clause when None.
+
+    With ``either_side``, a trigger anywhere in the clause marks all of it.
+    """
 
     trigger: str
     mark: str
     scope: int | None
+    either_side: bool = False
+
+    def start(self, symbols: list[str]) -> int:
+        """The state in which the clause begins."""
+        return -1 if self.either_side and self.trigger in symbols else 0
 
     def step(self, state: int, symbol: str) -> tuple[int, str | None]:
         """The next state, and the mark of this symbol if it is in scope."""
@@ -60,7 +68,10 @@ class Transducer:
         return (state if state <= 0 else state - 1), (self.mark if state else None)
 
 
-GRAMMAR = (Transducer("report", "reported", None), Transducer("negation", "denied", 3), Transducer("target", "aimed", None))
+GRAMMAR = (
+    Transducer("report", "reported", None), Transducer("negation", "denied", 3), Transducer("target", "aimed", None),
+    Transducer("target", "has target", None, either_side=True),
+)
 
 
 class ComposedGrammar:
@@ -72,7 +83,7 @@ class ComposedGrammar:
 
     def kinds(self, symbols: list[str]) -> Iterator[tuple[int, int]]:
         """(position, index into KINDS) of every insult and threat of a clause."""
-        state = (0,) * len(self._parts)
+        state = tuple(part.start(symbols) for part in self._parts)
         for position, symbol in enumerate(symbols):
             move = self._moves.get((state, symbol))
             if move is None:
@@ -90,7 +101,7 @@ class ComposedGrammar:
             if mark in marks:
                 return KINDS.index(mark)
         if symbol == "threat":
-            return KINDS.index("threat") if "aimed" in marks else None
+            return KINDS.index("threat") if "has target" in marks else None
         return KINDS.index("aimed insult" if "aimed" in marks else "plain insult")
 
 
@@ -226,7 +237,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     At most ``candidates`` stems are considered.  Labels other than 0 and 1 are
     ignored.  Without documents of both labels, the given words and weights are
-    the model.
+    the model.  If no labelled document holds a threat, one threat alone scores as
+    it does there.
     """
     checkpoint_root(docs.sparkSession)
     drawn = (
@@ -253,7 +265,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     chosen = _covering_stems(documents, np.array([r["cost"] for r in found], float), least)
     stems = {found[k]["stem"]: min(6.0, found[k]["odds"]) for k in chosen}
     rows = _with_features(known, stems, "toxic int").collect()
-    fitted = _logistic(np.array([r["features"] for r in rows]), np.array([r["toxic"] for r in rows], float))
+    features = np.array([r["features"] for r in rows])
+    fitted = _logistic(features, np.array([r["toxic"] for r in rows], float))
+    threat = KINDS.index("threat")
+    if not features[:, threat].any():
+        given = ToxicityModel().coefficients
+        fitted[threat + 1] = given[threat + 1] + (given[0] - fitted[0]) / np.log1p(GIVEN_WEIGHT)
     return ToxicityModel(stems, tuple(map(float, fitted)))
 
 

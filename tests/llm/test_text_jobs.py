@@ -50,21 +50,22 @@ def test_toxicity_is_learned_and_holds_on_unseen_documents(spark):
         if toxic:
             text[rng.randrange(60)] = "zorblak" + rng.choice(["", "s", "en", "isch"])
         rows.append((i, " ".join(text), toxic))
-    docs = spark.createDataFrame([*((i, t) for i, t, _ in rows), (5000, None), (5001, ""), (None, "zorblak")], DOCS)
+    docs = spark.createDataFrame([*((i, t) for i, t, _ in rows), (5000, None), (5001, ""), (None, "zorblak"), (5002, "I will kill you")], DOCS)
     labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
     got = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
     unseen = [(got[i].predicted, y) for i, _, y in rows if got[i].held_out]
     assert len(unseen) > 100 and sum(p == y for p, y in unseen) >= 0.98 * len(unseen)
-    assert got[5000].predicted == got[5001].predicted == 0 and got[None].predicted == 1
+    assert got[5000].predicted == got[5001].predicted == 0 and got[None].predicted == got[5002].predicted == 1
     clean = without_toxic(docs, fit_toxicity(docs, labels.filter(~held_out())))
     assert clean.columns == docs.columns and clean.filter("text like '%zorblak%'").count() == 0
 
 
 def test_the_given_grammar_reads_clauses_without_labels(spark):
-    docs = spark.createDataFrame([(1, "You are an idiot."), (2, "He is not an idiot."), (3, "She said you idiot."), (4, "A fine day."), (5, "I will kill you")], DOCS)
+    docs = spark.createDataFrame([(1, "You are an idiot."), (2, "He is not an idiot."), (3, "She said you idiot."), (4, "A fine day."), (5, "I will kill you"), (6, "Kill them all!")], DOCS)
     empty = spark.createDataFrame([], "doc_id long, toxic int")
     score = {r.doc_id: r.score for r in fit_toxicity(docs, empty).score(docs).collect()}
     assert score[1] > 0.5 > score[2] > score[4] and score[1] > score[3]
+    assert score[5] > 0.5 and score[6] > 0.5
 
 
 def _plain_spans(text):
