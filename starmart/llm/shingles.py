@@ -79,7 +79,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray,
         words, n_words = _word_hashes(data[low:high], bounds[first : last + 1] - low)
         ends = np.cumsum(n_words)
         joined = words.copy()
-        for k in range(1, width):
+        for k in range(1, min(width, len(words))):
             joined[: len(words) - k] = mix(joined[: len(words) - k] * _STEP + words[k:])
         sets = []
         for end, n in zip(ends.tolist(), n_words.tolist(), strict=True):

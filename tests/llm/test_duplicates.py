@@ -86,6 +86,13 @@ def test_repeated_rows_null_ids_and_empty_tables_of_texts(spark):
     assert near_duplicate_texts(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
+def test_a_short_text_alone_in_its_partition_has_one_shingle(spark, text):
+    docs = spark.createDataFrame([(1, text, "a", 1)], DOCS).coalesce(1)
+    assert [tuple(r) for r in near_duplicate_texts(docs, words=5).collect()] == [(1, 1, 1, True)]
+    assert without_near_duplicates(docs).count() == 1
+
+
 def test_register_likelihood_tells_similar_from_dissimilar_sets():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
