@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starmart.llm import near_text, repeats
+from starmart.llm import near_text, near_vectors, repeats
 from starmart.llm.near_text import implausible, near_duplicate_texts, sketch, without_near_duplicates
 from starmart.llm.near_vectors import near_duplicate_vectors
 from starmart.llm.repeats import without_repeats
@@ -132,6 +132,33 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("crowd", "spread", "block"), [(5000, 0, 4096), (1000, 4000, 300)])
+def test_vectors_of_a_crowded_label_lose_no_link(spark, monkeypatch, crowd, spread, block):
+    monkeypatch.setattr(near_vectors, "CROWD_BLOCK", block)
+    rng = np.random.default_rng(7)
+
+    def moved(x, cosine):
+        """Unit rows at about this cosine to the rows of ``x``."""
+        aside = rng.standard_normal(x.shape)
+        aside -= (aside * x).sum(1, keepdims=True) * x
+        return cosine * x + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+    centre = np.zeros((crowd, 64))
+    centre[:, 0] = 1
+    x = moved(centre, 0.95**0.5)
+    x = np.concatenate([x, moved(x[:300], 0.981), moved(np.eye(64)[rng.integers(0, 64, spread)], 0.1)]).astype(np.float32)
+    exact = x.astype(float)
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    near = exact @ exact.T >= 0.98
+    np.fill_diagonal(near, False)
+    vectors = spark.createDataFrame([(i, row, 0) for i, row in enumerate(x.tolist())], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(vectors).collect()}
+    a, b = np.nonzero(near)
+    reached = near_vectors._smallest_reached(len(x), a, b)
+    assert near.sum() >= 600
+    assert got == {i: (int(n), int(c)) for i, (n, c) in enumerate(zip(near.sum(1), reached, strict=True))}
+
+
 def _brute_repeats(rows):
     texts = [(t or "").encode() for _, t in rows]
     seen = Counter(b[s : s + 200] for b in texts for s in range(len(b) - 199))
