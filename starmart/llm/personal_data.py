@@ -2,10 +2,15 @@
 
 Well-formed emails, IP addresses, card and phone numbers are found by their
 form.  They then serve as seeds: the words around them become lexical patterns.
-Patterns and the identifiers they surround make up a graph.  In each round a
-pattern is as credible as the share of its identifiers already known, and an
-identifier in credible patterns becomes known.  Patterns that end up with high
-confidence mark identifiers whose form no rule describes.
+Patterns and the words they surround make up a graph.  In each round a pattern is
+as credible as the share of its words already known as identifiers, and a word in
+credible patterns becomes known, with or without digits.  Patterns that end up
+with high confidence mark identifiers whose form no rule describes.
+
+Only patterns around enough known identifiers can be credible, so each round reads
+the texts for those alone.  Most surround many other words too; a count of set bits,
+which is never above the number of different words, rules them out before words are
+counted exactly.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import broadcast_if_small
+from starmart.llm.joins import broadcast_if_small, stored
 from starmart.session import checkpoint_root
 from starmart.sources.tables import read_table
 
@@ -28,7 +33,10 @@ FORMS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: Stands for each character of a seed, so that a seed is part of one word and places stay the same.
+MASK = "\uffff"
+#: Shorter words are never taken for identifiers by their context.
+LEAST_LENGTH = 6
 
 
 def _located(text: Column, form: str) -> Column:
@@ -77,54 +85,95 @@ def of_kind_count(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
 
 
-def _candidates(text: Column, base: Column) -> Column:
-    """Identifier-like words with the words before and after, and the kind of the seed that starts there.
+def _masked(text: Column, base: Column) -> Column:
+    """The text with every character of a seed replaced by MASK."""
+    def cover(covered: Column, s: Column) -> Column:
+        size = s["end"] - s["start"]
+        return F.overlay(covered, F.repeat(F.lit(MASK), size), s["start"] + 1, size)
 
-    Words inside a seed, and short ones, are left out.
-    """
-    located = F.when(text.rlike("[0-9]"), _located(text, IDENTIFIER)).otherwise(F.array().cast(MATCHES))
-    word_after, word_before = r"^\s*(\S+)\s", r"(\S+)\s*$"
-
-    def describe(m: Column) -> Column:
-        seeds = F.filter(base, lambda s: (s["start"] >= m["start"]) & (s["start"] < m["end"]))
-        seed = F.when(F.size(seeds) > 0, F.element_at(seeds, 1))
-        value = F.when(seed.isNotNull(), F.substring(text, seed["start"] + 1, seed["end"] - seed["start"])).otherwise(m["value"])
-        rest = F.when(seed.isNotNull(), F.substring(text, seed["end"] + 1, F.lit(60))).otherwise(F.left(m["next"], F.lit(60)))
-        return F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), F.xxhash64(value).alias("value"), F.length(m["value"]).alias("size"),
-            F.lower(F.regexp_extract(F.right(m["gap"], F.lit(60)), word_before, 1)).alias("before"), F.lower(F.regexp_extract(rest, word_after, 1)).alias("after"),
-            seed["kind"].alias("kind"), F.exists(base, lambda s: (s["start"] < m["start"]) & (s["end"] > m["start"])).alias("inside"),
-        )
+    return F.when(F.size(base) > 0, F.aggregate(base, text, cover)).otherwise(text)
 
-    described = F.transform(located, describe)
-    return F.filter(described, lambda c: ~c["inside"] & (c["kind"].isNotNull() | (c["size"] >= 6)))
 
+def _context(before: Column, after: Column) -> Column:
+    """The lexical patterns of a word: the word before it and the word after it, where these are no seeds."""
+    def usable(word: Column) -> Column:
+        return word.isNotNull() & (word != "") & ~F.contains(word, F.lit(MASK))
 
-def _patterns() -> Column:
-    """The lexical patterns of a candidate: the word before it and the word after it."""
     return F.filter(F.array(
-        F.when(F.col("c.before") != "", F.concat(F.col("c.before"), F.lit(" _"))), F.when(F.col("c.after") != "", F.concat(F.lit("_ "), F.col("c.after"))),
+        F.when(usable(before), F.concat(F.lower(before), F.lit(" _"))), F.when(usable(after), F.concat(F.lit("_ "), F.lower(after))),
     ), lambda p: p.isNotNull())
 
 
-def _confident(edges: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
-    """(pattern, kind, doubt) of patterns whose identifiers are known to be of one kind."""
-    known = edges.filter("kind is not null").groupBy("value").agg(F.min("kind").alias("kind")).checkpoint()
-    graph = edges.select("pattern", "value").distinct().checkpoint()
-    patterns = None
+def _seed_edges(scanned: DataFrame) -> DataFrame:
+    """(pattern, value, kind) around everything found by form."""
+    seeds = scanned.filter(F.size("base") > 0).select("text", "masked", F.explode("base").alias("s"))
+    size = F.col("s.end") - F.col("s.start")
+    before = F.regexp_extract(F.substring(F.col("masked"), F.lit(1), F.col("s.start")), r"(?<!\S)(\S++)\s++\S*+$", 1)
+    after = F.regexp_extract(F.substring(F.col("masked"), F.col("s.end") + 1, F.length("masked")), r"^\S*+\s++(\S++)", 1)
+    return seeds.select(
+        F.explode(_context(before, after)).alias("pattern"), F.xxhash64(F.substring(F.col("text"), F.col("s.start") + 1, size)).alias("value"), F.col("s.kind").alias("kind")
+    ).distinct()
+
+
+def _word_edges(scanned: DataFrame) -> DataFrame:
+    """(row_key, place, pattern, value) for all words outside seeds; place counts words from 0."""
+    words = scanned.select("row_key", F.split("masked", r"\s+").alias("words"))
+    none = F.array(F.lit(""))
+    around = F.arrays_zip(F.concat(none, "words").alias("before"), F.col("words").alias("word"), F.concat(F.slice("words", F.lit(2), F.size("words")), none).alias("after"))
+    return (
+        words.select("row_key", F.posexplode(around).alias("place", "w"))
+        .filter((F.length("w.word") >= LEAST_LENGTH) & ~F.contains(F.col("w.word"), F.lit(MASK)))
+        .select("row_key", "place", F.explode(_context(F.col("w.before"), F.col("w.after"))).alias("pattern"), F.xxhash64("w.word").alias("value"))
+    )
+
+
+def _with_places(scanned: DataFrame, places: DataFrame) -> DataFrame:
+    """(row_key, added): the spans of the words at these places."""
+    parts = F.split("masked", r"\s")
+    # Runs of white space count once among places, except that a text may begin with an empty word.
+    numbered = F.filter(F.transform(parts, lambda part, at: F.struct(part.alias("part"), at.alias("at"))), lambda p: (p["part"] != "") | (p["at"] == 0))
+
+    def span(p: Column) -> Column:
+        word = F.get("numbered", p["place"])
+        start = F.length(F.array_join(F.slice("parts", F.lit(1), word["at"]), " ")) + F.when(word["at"] > 0, 1).otherwise(0)
+        return F.struct(p["kind"].alias("kind"), start.alias("start"), (start + F.length(word["part"])).alias("end"))
+
+    return (
+        scanned.select("row_key", "masked").dropDuplicates(["row_key"]).join(places, "row_key")
+        .select("row_key", "places", parts.alias("parts"), numbered.alias("numbered"))
+        .select("row_key", F.transform("places", span).alias("added"))
+    )
+
+
+def _confident(seeds: DataFrame, words: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
+    """(pattern, kind, doubt) of patterns whose words are known to be of one kind."""
+    edges = seeds
+    known = seeds.select("value", "kind").limit(0).checkpoint()
     for _ in range(rounds):
-        by_kind = graph.join(known, "value", "left").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("n"))
+        by_kind = edges.groupBy("pattern", "kind").agg(F.count_distinct("value").alias("n"))
+        possible = broadcast_if_small(
+            by_kind.groupBy("pattern").agg(F.sum("n").alias("known"), F.max(F.struct("n", "kind")).alias("top"))
+            .filter((F.col("top.n") >= support) & (F.col("top.n") >= confidence * F.col("known")))
+        )
+        unknown = words.join(possible.select("pattern"), "pattern").join(broadcast_if_small(known.select("value")), "value", "left_anti")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("value", F.lit(64)).cast("int"))
+        least = unknown.groupBy("pattern").agg(F.bit_count(F.bit_or(bit)).alias("least"))
+        enough = F.col("top.n") >= confidence * (F.col("known") + F.coalesce("least", F.lit(0)))
+        left = broadcast_if_small(possible.join(least, "pattern", "left").filter(enough).select("pattern", "known", "top"))
+        others = unknown.join(left.select("pattern"), "pattern").groupBy("pattern").agg(F.count_distinct("value").alias("others"))
+        whole = F.col("known") + F.coalesce("others", F.lit(0))
         patterns = (
-            by_kind.groupBy("pattern").agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("top"))
-            .filter((F.col("top.n") >= support) & (F.col("top.n") >= confidence * F.col("all")))
-            .select("pattern", "top.kind", (1 - (F.col("top.n") / (F.col("all") + 1))).alias("doubt")).checkpoint()
+            left.join(others, "pattern", "left").filter(F.col("top.n") >= confidence * whole)
+            .select("pattern", "top.kind", (1 - F.col("top.n") / (whole + 1)).alias("doubt")).checkpoint()
         )
-        reached = graph.join(patterns, "pattern").groupBy("value", "kind").agg(F.sum(F.log("doubt")).alias("doubt"))
-        more = reached.filter(F.exp("doubt") <= 1 - confidence).groupBy("value").agg(F.min_by("kind", "doubt").alias("kind"))
-        after = known.unionByName(more.join(known, "value", "left_anti")).checkpoint()
-        if after.count() == known.count():
+        if patterns.isEmpty():
+            break
+        reached = words.join(broadcast_if_small(patterns), "pattern").select("value", "pattern", "kind", "doubt").distinct().groupBy("value", "kind").agg(F.sum(F.log("doubt")).alias("doubt"))
+        more = reached.filter(F.exp("doubt") <= 1 - confidence).groupBy("value").agg(F.min_by("kind", "doubt").alias("kind")).join(known, "value", "left_anti").checkpoint()
+        if more.isEmpty():
             break
-        known = after
+        known = known.unionByName(more).checkpoint()
+        edges = seeds.unionByName(words.join(broadcast_if_small(known), "value").select("pattern", "value", "kind").distinct()).checkpoint()
     return patterns
 
 
@@ -134,7 +183,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Spans are (kind, start, end), counted in code points with the end exclusive;
     kind is the place in KINDS.  A pattern needs ``support`` known identifiers of
     one kind, and these must be the share ``confidence`` of all it surrounds.
-    Added spans never overlap those found by form.
+    Added spans are whole words of six characters or more, and never overlap those
+    found by form.
 
     Null and empty texts hold nothing.  Repeated rows and null ids come back as
     they are; row_key is a hash of id and text.  An empty table gives an empty
@@ -142,20 +192,20 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    scanned = (
+    scanned = stored(
         docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row_key"), text.alias("text"))
         .withColumn("base", well_formed(F.col("text")))
-        .select("id", "row_key", "base", _candidates(F.col("text"), F.col("base")).alias("candidates")).checkpoint()
+        .select("id", "row_key", "base", F.when(F.size("base") > 0, F.col("text")).alias("text"), _masked(F.col("text"), F.col("base")).alias("masked")),
+        "personal_data",
     )
-    found = scanned.select("row_key", F.explode("candidates").alias("c"))
-    edges = found.select(F.explode(_patterns()).alias("pattern"), F.col("c.value").alias("value"), F.col("c.kind").alias("kind"))
-    patterns = _confident(edges, rounds, confidence, support)
-    added = (
-        found.filter("c.kind is null").select("row_key", "c.start", "c.end", F.explode(_patterns()).alias("pattern"))
-        .join(patterns, "pattern").groupBy("row_key", "start", "end").agg(F.min_by("kind", "doubt").alias("kind"))
-        .groupBy("row_key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
+    words = _word_edges(scanned)
+    patterns = _confident(_seed_edges(scanned).checkpoint(), words, rounds, confidence, support)
+    places = (
+        words.join(broadcast_if_small(patterns), "pattern").groupBy("row_key", "place").agg(F.min_by("kind", "doubt").alias("kind"))
+        .groupBy("row_key").agg(F.collect_list(F.struct("place", "kind")).alias("places"))
     )
-    return scanned.drop("candidates").join(added, "row_key", "left").select(
+    added = _with_places(scanned, places)
+    return scanned.select("id", "row_key", "base").join(added, "row_key", "left").select(
         F.col("id").alias(id_col), "row_key", "base", F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(SPANS)))).alias("spans")
     )
 

@@ -106,6 +106,17 @@ def test_patterns_around_known_identifiers_find_unknown_ones(spark):
     assert clean[100] == "text before phone: [phone] and more" and clean[3] == "text before phone: [phone] and after"
 
 
+def test_patterns_work_for_identifiers_without_digits(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, f"ordinary words then  mail: {letters[i % 26]}{letters[i // 26]}@example.com of late") for i in range(40)]
+    rows += [(100, " é😀 \n mail:\tanna(at)example.com or so"), (101, "mail us about ordinary matters")]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = {r.doc_id: r for r in personal_data(docs).collect()}
+    assert [(KINDS[s.kind], s.start, s.end) for s in found[100].spans] == [("email", 12, 31)] and not found[100].base
+    assert all(found[i].spans == found[i].base for i, _ in rows if i != 100)
+    assert {r.doc_id: r.text for r in redacted(docs).collect()}[100] == " é😀 \n mail:\t[email] or so"
+
+
 def test_benchmark_items_are_found_and_other_documents_stay(spark):
     rng = random.Random(6)
     words = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(2000)]
