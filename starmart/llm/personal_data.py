@@ -145,11 +145,11 @@ def _with_places(scanned: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _confident(seeds: DataFrame, words: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
+def _confident(seeds: DataFrame, words: DataFrame, confidence: float, support: int) -> DataFrame:
     """(pattern, kind, doubt) of patterns whose words are known to be of one kind."""
     edges = seeds
     known = seeds.select("value", "kind").limit(0).checkpoint()
-    for _ in range(rounds):
+    while True:
         by_kind = edges.groupBy("pattern", "kind").agg(F.count_distinct("value").alias("n"))
         possible = broadcast_if_small(
             by_kind.groupBy("pattern").agg(F.sum("n").alias("known"), F.max(F.struct("n", "kind")).alias("top"))
@@ -167,22 +167,22 @@ def _confident(seeds: DataFrame, words: DataFrame, rounds: int, confidence: floa
             .select("pattern", "top.kind", (1 - F.col("top.n") / (whole + 1)).alias("doubt")).checkpoint()
         )
         if patterns.isEmpty():
-            break
+            return patterns
         reached = words.join(broadcast_if_small(patterns), "pattern").select("value", "pattern", "kind", "doubt").distinct().groupBy("value", "kind").agg(F.sum(F.log("doubt")).alias("doubt"))
         more = reached.filter(F.exp("doubt") <= 1 - confidence).groupBy("value").agg(F.min_by("kind", "doubt").alias("kind")).join(known, "value", "left_anti").checkpoint()
         if more.isEmpty():
-            break
+            return patterns
         known = known.unionByName(more).checkpoint()
         edges = seeds.unionByName(words.join(broadcast_if_small(known), "value").select("pattern", "value", "kind").distinct()).checkpoint()
-    return patterns
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 3, confidence: float = 0.9, support: int = 10) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", confidence: float = 0.9, support: int = 10) -> DataFrame:
     """(id, row_key, base, spans) for every row: what was found by form, and that with what patterns added.
 
     Spans are (kind, start, end), counted in code points with the end exclusive;
     kind is the place in KINDS.  A pattern needs ``support`` known identifiers of
     one kind, and these must be the share ``confidence`` of all it surrounds.
+    Rounds go on until one adds no identifier.
     Added spans are whole words of six characters or more, and never overlap those
     found by form.
 
@@ -199,7 +199,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "personal_data",
     )
     words = _word_edges(scanned)
-    patterns = _confident(_seed_edges(scanned).checkpoint(), words, rounds, confidence, support)
+    patterns = _confident(_seed_edges(scanned).checkpoint(), words, confidence, support)
     places = (
         words.join(broadcast_if_small(patterns), "pattern").groupBy("row_key", "place").agg(F.min_by("kind", "doubt").alias("kind"))
         .groupBy("row_key").agg(F.collect_list(F.struct("place", "kind")).alias("places"))

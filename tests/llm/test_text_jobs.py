@@ -117,6 +117,15 @@ def test_patterns_work_for_identifiers_without_digits(spark):
     assert {r.doc_id: r.text for r in redacted(docs).collect()}[100] == " é😀 \n mail:\t[email] or so"
 
 
+def test_identifiers_are_found_through_long_chains_of_contexts(spark):
+    texts = []
+    for step in range(5):
+        texts += [f"field{step}: person{i}@example.com" for i in range(60)]
+        texts += [f"field{step}: handle-{s}-{i}" for s in (step - 1, step) if s >= 0 for i in range(4)]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert found.filter(F.size("spans") == 1).count() == len(texts)
+
+
 def test_benchmark_items_are_found_and_other_documents_stay(spark):
     rng = random.Random(6)
     words = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(2000)]
