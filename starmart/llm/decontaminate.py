@@ -105,10 +105,11 @@ def benchmark_matches(
     )
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def without_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns; rows with a null id stay."""
-    found = benchmark_matches(docs, items, id_col=id_col, **options).select(F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(broadcast_if_small(found), F.col(id_col) == F.col("_leaked"), "left_anti")
+    keyed = docs.withColumn("_row", F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col), F.col(text_col))))
+    found = benchmark_matches(keyed, items, id_col="_row", text_col=text_col, **options).select("_row").distinct()
+    return keyed.join(broadcast_if_small(found), "_row", "left_anti").select(*docs.columns)
 
 
 def run_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -289,18 +289,27 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates, with all its columns.
 
-    The document with the smallest id stays, and of rows that share an id, one.
-    Rows with a null id stay.
+    The document with the smallest id stays, and of equal rows, one.  Rows that
+    share an id but not a text are judged each by its own text.  Rows with a null id
+    stay.
     """
-    found = near_duplicate_texts(docs, id_col, text_col, words, percent).select(F.col(id_col).alias("_id"), "kept").checkpoint()
-    dropped = found.filter(~F.col("kept")).select("_id").distinct()
-    unique = docs.join(broadcast_if_small(dropped), F.col(id_col) == F.col("_id"), "left_anti")
-    shared = found.filter("_id is not null").groupBy("_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("_id").checkpoint()
+    row = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col), F.col(text_col)))
+    keyed = docs.withColumn("_row", row)
+    found = near_duplicate_texts(keyed, "_row", text_col, words, percent).filter("_row is not null").select("_row", "component_id").checkpoint()
+    copied = found.filter("component_id != _row").select("component_id").distinct()
+    members = (
+        found.distinct().join(copied, "component_id")
+        .join(keyed.select("_row", F.col(id_col).alias("_id")).distinct(), "_row").checkpoint()
+    )
+    first = members.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first"))
+    dropped = members.join(first, "component_id").filter(F.col("_row") != F.col("first._row")).select("_row")
+    unique = keyed.join(broadcast_if_small(dropped), "_row", "left_anti")
+    shared = found.groupBy("_row").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("_row").checkpoint()
     if shared.isEmpty():
-        return unique
+        return unique.select(*docs.columns)
     shared = broadcast_if_small(shared)
-    several = unique.join(shared, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col])
-    return unique.join(shared, F.col(id_col) == F.col("_id"), "left_anti").unionByName(several)
+    several = unique.join(shared, "_row", "left_semi").dropDuplicates(["_row"])
+    return unique.join(shared, "_row", "left_anti").unionByName(several).select(*docs.columns)
 
 
 def run_near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import near_text, near_vectors, repeats
+from starmart.llm.decontaminate import without_benchmark
 from starmart.llm.near_text import implausible, near_duplicate_texts, sketch, without_near_duplicates
 from starmart.llm.near_vectors import near_duplicate_vectors
 from starmart.llm.repeats import without_repeats
@@ -93,6 +94,14 @@ def test_a_short_text_alone_in_its_partition_has_one_shingle(spark, text):
     assert without_near_duplicates(docs).count() == 1
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    text, other = "one two three four five six seven", "quite another text that nothing else is like"
+    docs = spark.createDataFrame([(1, text, "a", 1), (2, text, "b", 1), (2, other, "c", 1), (3, other + " x", "d", 1), (3, "", "e", 1)], DOCS)
+    assert sorted(r.id for r in without_near_duplicates(docs, words=1).collect()) == ["a", "c", "e"]
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    assert sorted(r.id for r in without_benchmark(docs, items).collect()) == ["c", "d", "e"]
+
+
 def test_register_likelihood_tells_similar_from_dissimilar_sets():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
