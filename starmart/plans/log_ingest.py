@@ -68,6 +68,11 @@ def _typed_fields(get) -> list[Column]:
     return [typed(get(f), STAGED_TYPES.get(f.lower(), "string")).alias(f.lower()) for f in LOG_FIELDS]
 
 
+def staged_fields(parsed: Column) -> list[Column]:
+    """The typed staging columns of a parsed line, keys bound ignoring case."""
+    return _typed_fields(lambda f: field_ignoring_case(parsed, f))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``_obj`` (parsed map) and ``reason`` (null, 'not_json' or 'no_ts') to raw lines."""
     parsed = lines.withColumn("_obj", parse_object(F.col("line")))
@@ -83,9 +88,7 @@ def ingest_lines(lines: DataFrame) -> DataFrame:
     valid = classify_lines(lines).filter(F.col("reason").isNull())
     first = first_per_key(valid, ["line"], [asc("file_name"), asc("line_no")], ["file_name", "line_no"])
     staged = first.withColumn("_obj", parse_object(F.col("line")))
-    return staged.select(
-        "file_name", "line_no", *_typed_fields(lambda f: field_ignoring_case(F.col("_obj"), f))
-    )
+    return staged.select("file_name", "line_no", *staged_fields(F.col("_obj")))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:

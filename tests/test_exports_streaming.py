@@ -11,6 +11,7 @@ from starmart.sources.files import read_csv_quoted, scan_csv_folder, write_csv_q
 from starmart.streaming.plays import (
     monthly_play_counts_stream,
     play_facts_stream,
+    read_monthly_play_counts,
     read_play_facts,
     read_session_activity,
     session_activity_stream,
@@ -60,7 +61,9 @@ def test_streams_equal_batch_results_across_a_restart(spark, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     log = spark.read.parquet(f"{folder}/listen_log.parquet")
     catalog = spark.read.parquet(f"{folder}/song_catalog.parquet")
-    files = sorted(r[0] for r in log.select("file_name").distinct().collect())
+    # One file of the first day comes last, months after its events.
+    first, *files = sorted(r[0] for r in log.select("file_name").distinct().collect())
+    files.append(first)
     half = len(files) // 2
     inbox = str(tmp_path / "inbox")
     counts, sessions, facts = (str(tmp_path / n) for n in ("counts", "sessions", "facts"))
@@ -77,7 +80,7 @@ def test_streams_equal_batch_results_across_a_restart(spark, tmp_path):
     run_all()
 
     batch_counts = listening.plays_per_month(log).collect()
-    assert _sorted(spark.read.parquet(counts).select("year", "month", "plays").collect()) == _sorted(batch_counts)
+    assert _sorted(read_monthly_play_counts(spark, counts).collect()) == _sorted(batch_counts)
     assert _sorted(read_play_facts(spark, facts).collect()) == _sorted(star.fact_without_ids(log, catalog).collect())
     events = star.distinct_events(log)
     want_sessions = events.groupBy(F.col("sessionId").alias("session_id")).agg(
