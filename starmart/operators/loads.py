@@ -9,11 +9,16 @@ writes each new state to a fresh version folder and reads from there.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.session import checkpoint_root
+from starmart.sources.files import path_exists
+
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert new keys and replace every column of existing ones (nulls included).
@@ -119,6 +124,30 @@ def replace_partition(df: DataFrame, table_path: str, spec: Mapping[str, object]
     df.drop(*spec.keys()).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{sub}")
 
 
+def append_missing(rows: DataFrame, table_path: str, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Append the rows whose keys a table partitioned ``by`` lacks, and return them.
+
+    ``rows`` hold each key once, and a key always belongs to the same partition.
+    Null equals null.  Only partitions that the rows belong to are read, and no stored
+    file is rewritten, so the files of all other partitions stay as they are.
+    Running the same load again appends nothing.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    new = rows.checkpoint()
+    parts = new.select(*by).distinct().collect()
+    if parts and path_exists(spark, table_path):
+        touched = reduce(or_, (reduce(and_, (F.col(c).eqNullSafe(F.lit(part[c])) for c in by)) for part in parts))
+        wanted = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        stored = spark.read.parquet(table_path).filter(touched).select(*keys)
+        # The rows are the small side: they first pick the few stored keys that matter.
+        held = stored.join(wanted, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys)), "left_semi").distinct()
+        held = held.select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+        new = new.join(held, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys)), "left_anti").checkpoint()
+    new.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(table_path)
+    return new
+
+
 class VersionedTable:
     """A Parquet table whose successive states are kept as ``version=N`` partitions.
 

@@ -4,9 +4,8 @@ A *load period* is a ``log_data/YYYY/MM/`` folder of the activity log; late
 rows belong to the folder they were delivered in.  The fact table is
 partitioned by load period, so reloading a period replaces exactly one
 partition, and ids (``yyyymm * 10^12 + position``) never collide between
-periods.  The user dimension keeps each user's ``last_seen_ts`` and is only
-overwritten by plays that are not older, so periods can be replayed in any
-order.  All jobs write under a folder given by the caller.
+periods.  The user dimension keeps which play each row was taken from, and only a
+later play replaces it, so periods can be replayed in any order.  All jobs write under a folder given by the caller.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.time import calendar_parts
-from starmart.operators.loads import VersionedTable, replace_partition, reset_tables, upsert_if_newer
+from starmart.operators.loads import VersionedTable, replace_partition, reset_tables
 from starmart.operators.matching import match_first
 from starmart.operators.profiling import counts_table
 from starmart.operators.quality import raise_on_failure
@@ -36,6 +35,7 @@ from starmart.plans.star import (
     fact_songplays,
     is_play,
     latest_user_plays,
+    latest_user_rows,
     numeric_user_id,
     keyed_distinct_plays,
     stage_events,
@@ -130,7 +130,7 @@ def _reload_dimensions(
     write_parquet_partitioned(dim_time(log), store.dim("dim_time"), ["year", "month"])
     batch = latest_user_plays(staged)
     current = users.read()
-    users.write(batch if current is None else upsert_if_newer(current, batch, ["user_id"], "last_seen_ts"))
+    users.write(batch if current is None else latest_user_rows(current.unionByName(batch)))
 
 
 def _dims_for_checks(spark: SparkSession, store: StarStore, user_table: VersionedTable, no_users: DataFrame) -> dict[str, DataFrame]:

@@ -11,17 +11,16 @@ text, keeping the first occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.operators.survivorship import asc, first_per_key
 from starmart.plans.star import LOG_FIELDS
 from starmart.session import work_dir
 from starmart.sources.tables import read_table
 
-_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
-
 # Output types of the typed staging columns (lower-case field names).
 STAGED_TYPES = {
     "iteminsession": "int", "sessionid": "int", "userid": "int", "status": "smallint",
@@ -30,13 +29,14 @@ STAGED_TYPES = {
 STAGED_COLUMNS = [f.lower() for f in LOG_FIELDS]
 
 
-def parse_object(line: Column) -> Column:
-    """The JSON object in ``line`` as a text map; null when the line is not exactly one object.
+def parse_object(line: Column, value_type: str = "string") -> Column:
+    """The JSON object in ``line`` as a map; null when the line is not exactly one object.
 
-    The line is read as the content of an array, so text after the object, a
-    second object and an unfinished one all show.
+    Values come as text, or as ``variant`` where their types matter.  The line is read
+    as the content of an array, so text after the object, a second object and an
+    unfinished one all show.
     """
-    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_TEXT_MAP), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<map<string,{value_type}>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     return F.when(F.size(found) == 1, F.try_element_at(found, F.lit(1)))
 
 
@@ -125,6 +125,36 @@ def stage_json_files(spark: SparkSession, path: str, ignore_case: bool = True) -
     return objects.select("file_name", *_typed_fields(get))
 
 
+# What Spark calls the type of a JSON value, by its first letters, and what JSON calls it.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def field_census(lines: DataFrame, known: Sequence[str] = LOG_FIELDS) -> DataFrame:
+    """Every top-level key of the object lines, as spelled, with each type its values have.
+
+    Needs no schema, so fields that nobody foresaw appear too.  ``known`` says whether
+    the key is one of the given fields, ignoring case.  A key that a line repeats
+    counts once per type.
+    """
+    names = F.create_map(*(F.lit(t) for pair in _JSON_TYPES.items() for t in pair))
+
+    def spelled_and_typed(entry: Column) -> Column:
+        json_type = F.coalesce(names[F.regexp_extract(F.schema_of_variant(entry.value), "^[A-Z]+", 0)], F.lit("number"))
+        return F.struct(entry.key.alias("field"), F.when(entry.value.isNull(), "null").otherwise(json_type).alias("type"))
+
+    entries = F.array_distinct(F.transform(F.map_entries(parse_object(F.col("line"), "variant")), spelled_and_typed))
+    found = lines.select("file_name", F.inline(entries)).groupBy("field", "type").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file")
+    )
+    is_known = F.lower("field").isin([f.lower() for f in known])
+    return found.select("field", "type", is_known.alias("known"), "lines", "first_file", "last_file")
+
+
+def run_raw_field_census(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields the late log lines carry, by spelling and type, to notice a changed feed before it loads as nulls."""
+    return field_census(read_table(spark, root, "log_lines"))
+
+
 def run_log_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stage valid late log lines and write the staging table; returns it as read back."""
     staged = ingest_lines(read_table(spark, root, "log_lines"))

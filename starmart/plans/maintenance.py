@@ -22,45 +22,44 @@ from starmart.operators.loads import (
     key_map_from_duplicates,
     replace_partition,
     stamp_updates,
-    upsert_if_newer,
 )
-from starmart.plans.star import is_play, latest_user_plays, numeric_user_id
+from starmart.plans.star import latest_user_rows, user_plays
 from starmart.session import work_dir
-from starmart.sources.files import write_parquet
+from starmart.sources.files import write_parquet, write_parquet_partitioned
 from starmart.sources.tables import read_table
 
 
-def monthly_user_batches(log: DataFrame) -> list[tuple[int, int]]:
-    """The UTC months (year, month) that hold plays by numeric users; a small list."""
-    y, m = year_month(F.col("ts"))
-    plays = log.filter(is_play() & numeric_user_id().isNotNull())
-    return sorted((r[0], r[1]) for r in plays.select(y.alias("y"), m.alias("m")).distinct().collect())
+def store_user_batches(log: DataFrame, path: str) -> list[tuple[int, int]]:
+    """Store each UTC month's latest play per user, partitioned by month; returns the months, a small list.
 
-
-def user_batch(log: DataFrame, year: int, month: int) -> DataFrame:
-    """Per user, the latest play of one UTC month (user columns plus ``last_seen_ts``)."""
-    y, m = year_month(F.col("ts"))
-    return latest_user_plays(log.filter((y == year) & (m == month)))
+    The log is read once, whatever the number of months.
+    """
+    y, m = year_month(F.col("last_seen_ts"))
+    batches = latest_user_rows(user_plays(log).withColumns({"year": y, "month": m}), ["year", "month"])
+    write_parquet_partitioned(batches, path, ["year", "month"])
+    return sorted((r.year, r.month) for r in log.sparkSession.read.parquet(path).select("year", "month").distinct().collect())
 
 
-def upsert_users_by_month(spark: SparkSession, log: DataFrame, table: VersionedTable, months: list[tuple[int, int]]) -> DataFrame:
-    """Apply monthly user batches in the given order, writing the table after each batch.
+def upsert_users_by_month(spark: SparkSession, batches: str, table: VersionedTable, months: list[tuple[int, int]]) -> DataFrame:
+    """Apply the monthly user batches stored under ``batches`` in the given order, writing the table after each.
 
-    A stored row is replaced only by a play that is not older, so any month
-    order and any number of replays give the same final table.
+    A stored row is replaced only by a later play, so any order of months and any
+    number of replays give the same final table.
     """
+    stored = spark.read.parquet(batches)
     for year, month in months:
-        batch = user_batch(log, year, month)
+        batch = stored.filter((F.col("year") == year) & (F.col("month") == month)).drop("year", "month")
         current = table.read()
-        table.write(batch if current is None else upsert_if_newer(current, batch, ["user_id"], "last_seen_ts"))
+        table.write(batch if current is None else latest_user_rows(current.unionByName(batch)))
     return table.read()
 
 
 def run_upsert_users_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every month's latest play per user into a fresh user table; returns the final table."""
-    log = read_table(spark, root, "listen_log")
+    batches = work_dir(spark, "user_batches")
+    months = store_user_batches(read_table(spark, root, "listen_log"), batches)
     table = VersionedTable(spark, work_dir(spark, "dim_user_monthly"))
-    out = upsert_users_by_month(spark, log, table, monthly_user_batches(log))
+    out = upsert_users_by_month(spark, batches, table, months)
     return out.select("user_id", "first_name", "last_name", "gender", "level", "last_seen_ts")
 
 

@@ -16,6 +16,8 @@ scale:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,20 +158,34 @@ def _play_users(log: DataFrame) -> DataFrame:
     ).filter(F.col("user_id").isNotNull())
 
 
-def latest_user_plays(log: DataFrame) -> DataFrame:
-    """Per user, attributes of the latest play, with ``last_seen_ts``."""
-    users = first_per_key(
-        _play_users(log),
-        ["user_id"],
-        [desc("ts"), desc("sessionId"), desc("itemInSession")],
-        ["ts", *USER_ATTRS],
+# The play that a user's row was taken from, in the order that decides which play is the latest.
+LAST_SEEN = ["last_seen_ts", "last_session", "last_item"]
+
+
+def latest_user_rows(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per user (and value of ``within``): the one last seen, by time, session and item; ties go to the smallest attributes.
+
+    The rule does not depend on how the rows were collected, so rows of several loads
+    can be put together and reduced again, in any order and any number of times.
+    """
+    return first_per_key(rows, ["user_id", *within], [desc(c) for c in LAST_SEEN], [*USER_ATTRS, *LAST_SEEN])
+
+
+def user_plays(log: DataFrame) -> DataFrame:
+    """Every play of a numeric user as a candidate row of the user table."""
+    return _play_users(log).select(
+        "user_id", *USER_ATTRS, F.col("ts").alias("last_seen_ts"), F.col("sessionId").alias("last_session"), F.col("itemInSession").alias("last_item")
     )
-    return users.select("user_id", *USER_ATTRS, F.col("ts").alias("last_seen_ts"))
+
+
+def latest_user_plays(log: DataFrame) -> DataFrame:
+    """Per user, attributes of the latest play, with the ``LAST_SEEN`` columns that date it."""
+    return latest_user_rows(user_plays(log))
 
 
 def dim_user(log: DataFrame) -> DataFrame:
     """One row per numeric user id with name, gender and level of the latest play."""
-    return latest_user_plays(log).drop("last_seen_ts")
+    return latest_user_plays(log).drop(*LAST_SEEN)
 
 
 def dim_user_variants(log: DataFrame) -> DataFrame:

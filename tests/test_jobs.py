@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.loads import VersionedTable
 from starmart.operators.quality import QualityCheckError, raise_on_failure
 from starmart.plans.jobs import StarStore, backfill, load_periods, monthly_reload, months_between
-from starmart.plans.maintenance import monthly_user_batches, replace_month, upsert_users_by_month
+from starmart.plans.maintenance import replace_month, store_user_batches, upsert_users_by_month
 from starmart.plans.star import fact_songplays
 
 
@@ -117,9 +117,10 @@ def test_replace_month_clears_stale_rows_and_keeps_others(spark, small, tmp_path
 
 def test_user_upserts_are_order_free_and_idempotent(spark, small, tmp_path):
     log, _ = small
-    months = monthly_user_batches(log)
-    forward = upsert_users_by_month(spark, log, VersionedTable(spark, str(tmp_path / "f")), months)
-    backward = upsert_users_by_month(spark, log, VersionedTable(spark, str(tmp_path / "b")), list(reversed(months)) + months[:2])
+    batches = str(tmp_path / "batches")
+    months = store_user_batches(log, batches)
+    forward = upsert_users_by_month(spark, batches, VersionedTable(spark, str(tmp_path / "f")), months)
+    backward = upsert_users_by_month(spark, batches, VersionedTable(spark, str(tmp_path / "b")), list(reversed(months)) + months[:2])
     assert _rows(forward) == _rows(backward)
     from starmart.plans.star import latest_user_plays
 
@@ -154,3 +155,17 @@ def test_every_check_fails_on_its_own_corruption(spark, small, tmp_path):
     report = star_checks([(2018, 11)], staged, broken_fact, stage_songs(catalog), songs, artists, users, times)
     failed = {r.check for r in report.filter(~F.col("passed")).collect()}
     assert failed == set(CHECKS)
+
+
+def test_periods_in_any_order_keep_the_same_user_at_equal_timestamps(spark, small, tmp_path):
+    log, catalog = small
+    play = log.filter("page = 'NextSong' AND userId = '26'").limit(1).withColumn("ts", F.lit(1_550_000_000_000))
+    # Made up: two plays in one millisecond, delivered in different months.
+    later = play.withColumns({"sessionId": F.lit(900_000), "level": F.lit("paid"), "file_name": F.lit("log_data/2018/11/x.json")})
+    earlier = play.withColumns({"sessionId": F.lit(800_000), "level": F.lit("free"), "file_name": F.lit("log_data/2018/12/x.json")})
+    log = later.unionByName(earlier)
+    for name, periods in {"up": [(2018, 11), (2018, 12)], "down": [(2018, 12), (2018, 11)]}.items():
+        store = StarStore(str(tmp_path / name))
+        for period in periods:
+            load_periods(spark, log, catalog, store, [period], fail_on_check=False)
+        assert [r.level for r in store.users(spark).read().collect()] == ["paid"]

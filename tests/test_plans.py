@@ -48,19 +48,15 @@ def test_period_prefix_is_pushed_to_the_scan(spark, folder):
     assert "StringStartsWith(file_name,log_data/2018/11/)" in plan
 
 
-def test_fact_build_reads_the_log_once_and_ranges_plays_once(spark, folder):
+def test_fact_build_reads_the_log_once(spark, folder):
     log = spark.read.parquet(f"{folder}/listen_log.parquet")
     catalog = spark.read.parquet(f"{folder}/song_catalog.parquet")
-    fact = star.fact_songplays(log, catalog)
-    fact.collect()
-    final = _plan(fact).split("== Initial Plan ==")[0]
-    lines = [l for l in final.split("\n") if "ReusedExchange" not in l]
-    # One scan of the log, one range exchange on the play order (reused by the offset branch),
-    # and no window over the plays themselves.
-    assert len([l for l in lines if re.search(r"FileScan parquet \[artist#\d+,auth#", l)]) == 1
-    assert len([l for l in lines if "Exchange rangepartitioning(_yyyymm" in l]) == 1
-    assert "ReusedExchange" in final
-    assert not [l for l in lines if re.search(r"Window \[row_number", l)]
+    scan = re.compile(r"FileScan parquet \[artist#\d+,auth#")
+    assert len(scan.findall(_plan(star.keyed_distinct_plays(log)))) == 1
+    # The numbered plays are stored: ids and offsets both read that copy, and no window runs over the plays.
+    fact = _plan(star.fact_songplays(log, catalog))
+    assert not scan.search(fact) and "Scan ExistingRDD" in fact
+    assert "Window [row_number" not in fact
 
 
 def test_latest_user_needs_no_window(spark, folder):
