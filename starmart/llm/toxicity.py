@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
-A text is read clause by clause.  Every word becomes a symbol: insult, threat,
-target, negation, report or other.  Small transducers run over the symbols, each
-marking the insults and threats in its scope: after a negation, inside reported
-speech, or in a clause with a target, which may stand on either side of a threat.  They are composed into one machine, so a
-clause is read once.  A document's score depends on the matched clauses and
-their marks, not on isolated words.
+A text is read clause by clause.  Every word becomes a symbol, such as insult,
+violence, person, negation or report.  Small transducers run over the symbols and
+mark what they find: words after a negation, inside reported speech or after
+somebody is addressed, and threats.  Violence alone is no threat: the speaker must
+intend it, or command it, and a person must be its object.  The transducers are
+composed into one machine, so a clause is read once.  A document's score depends on
+the matched clauses and their marks, not on isolated words.
 
 Function words and common insults are given.  More insults and their weights are
 learned as word stems from labelled documents, and so is the weight of each kind
@@ -18,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,15 @@ from starmart.sources.tables import read_table
 GIVEN_WORDS = {
     "insult": "idiot idiots moron morons stupid scum loser losers pathetic worthless disgusting "
     "trottel arschloch dummkopf abschaum connard imbécile salaud ordure imbécil estúpido escoria",
-    "threat": "kill hurt destroy beat stab burn töten umbringen verletzen tuer frapper matar golpear",
-    "target": "you your you're they them he she du dich ihr euch sie tu te toi vous ils tú usted ustedes ellos",
+    # Done to people; "beat" is left out, since it mostly means to win.
+    "violence": "kill hurt stab strangle murder töten umbringen erwürgen tuer égorger matar apuñalar",
+    # Done to things as well, so a command alone ("burn them in the stove") says nothing.
+    "harm": "destroy burn hit verletzen schlagen frapper brûler golpear quemar",
+    "person": "you them him her dich euch ihn te toi vous os",
+    "target": "your you're they he she du ihr sie tu ils tú usted ustedes ellos",
+    "speaker": "i we i'm we're",
+    "future": "will going gonna",
+    "intention": "i'll we'll werde vais voy vamos",
     "negation": "not never no isn't aren't don't nicht nie kein keine pas jamais non nunca jamás",
     "report": "said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
@@ -47,43 +56,72 @@ REMEMBERED = 500_000
 
 @dataclass(frozen=True)
 class Transducer:
-    """Marks what follows a trigger: for ``scope`` symbols, or to the end of the clause when None.
+    """Marks what follows a trigger: for ``scope`` symbols, or to the end of the clause when None."""
 
-    With ``either_side``, a trigger anywhere in the clause marks all of it.
-    """
-
-    trigger: str
+    triggers: tuple[str, ...]
     mark: str
     scope: int | None
-    either_side: bool = False
-
-    def start(self, symbols: list[str]) -> int:
-        """The state in which the clause begins."""
-        return -1 if self.either_side and self.trigger in symbols else 0
+    start = 0
 
     def step(self, state: int, symbol: str) -> tuple[int, str | None]:
         """The next state, and the mark of this symbol if it is in scope."""
-        if symbol == self.trigger:
+        if symbol in self.triggers:
             return (-1 if self.scope is None else self.scope), None
         return (state if state <= 0 else state - 1), (self.mark if state else None)
 
 
+class Intent(NamedTuple):
+    """What a clause has said so far, as far as a threat depends on it."""
+
+    before: str = ""
+    speaker: int = 0
+    intention: int = 0
+    whom: bool = False
+    pending: bool = False
+
+
+class ThreatTransducer:
+    """Marks the word that completes a threat.
+
+    It takes an intention of the speaker ("I will", "voy a") shortly before the
+    violence, or a clause that begins with the violence as a command, and a person
+    beside it: "kill you", "dich töten", "te voy a matar".
+    """
+
+    start = Intent()
+    reach = 5
+
+    def step(self, state: Intent, symbol: str) -> tuple[Intent, str | None]:
+        intends = symbol == "intention" or (symbol == "future" and state.speaker > 0)
+        violent = symbol == "violence" or symbol == "harm"
+        meant = violent and state.intention > 0
+        complete = (state.pending and symbol == "person") or (meant and (state.whom or state.before == "person"))
+        after = Intent(
+            before=symbol,
+            speaker=3 if symbol == "speaker" else max(state.speaker - 1, 0),
+            intention=self.reach if intends else max(state.intention - 1, 0),
+            whom=state.before == "person" if intends else state.whom,
+            pending=meant or (symbol == "violence" and not state.before),
+        )
+        return after, "threat" if complete else None
+
+
 GRAMMAR = (
-    Transducer("report", "reported", None), Transducer("negation", "denied", 3), Transducer("target", "aimed", None),
-    Transducer("target", "has target", None, either_side=True),
+    Transducer(("report",), "reported", None), Transducer(("negation",), "denied", 3),
+    Transducer(("target", "person"), "aimed", None), ThreatTransducer(),
 )
 
 
 class ComposedGrammar:
     """The product of the transducers, built state by state as clauses need it."""
 
-    def __init__(self, parts: tuple[Transducer, ...] = GRAMMAR):
+    def __init__(self, parts: tuple[Transducer | ThreatTransducer, ...] = GRAMMAR):
         self._parts = parts
         self._moves: dict[tuple, tuple] = {}
 
     def kinds(self, symbols: list[str]) -> Iterator[tuple[int, int]]:
         """(position, index into KINDS) of every insult and threat of a clause."""
-        state = tuple(part.start(symbols) for part in self._parts)
+        state = tuple(part.start for part in self._parts)
         for position, symbol in enumerate(symbols):
             move = self._moves.get((state, symbol))
             if move is None:
@@ -95,13 +133,11 @@ class ComposedGrammar:
 
     @staticmethod
     def _kind(symbol: str, marks: list[str | None]) -> int | None:
-        if symbol not in ("insult", "threat"):
+        if symbol != "insult" and "threat" not in marks:
             return None
-        for mark in ("reported", "denied"):
+        for mark in ("reported", "denied", "threat"):
             if mark in marks:
                 return KINDS.index(mark)
-        if symbol == "threat":
-            return KINDS.index("threat") if "has target" in marks else None
         return KINDS.index("aimed insult" if "aimed" in marks else "plain insult")
 
 
@@ -131,7 +167,7 @@ def clause_features(text: str, lexicon: Lexicon, grammar: ComposedGrammar) -> li
     totals = [0.0] * len(KINDS)
     for clause in CLAUSE.finditer(text.lower()):
         entries = list(map(lexicon.__getitem__, WORD.findall(clause[0])))
-        if any(weight and symbol in ("insult", "threat") for symbol, weight in entries):
+        if any(symbol in ("insult", "violence", "harm") for symbol, _ in entries):
             best = [0.0] * len(KINDS)
             for position, kind in grammar.kinds([symbol for symbol, _ in entries]):
                 best[kind] = max(best[kind], entries[position][1])
@@ -232,10 +268,11 @@ def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.05, ste
     return w
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = 20_000, candidates: int = 5_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = 20_000) -> ToxicityModel:
     """A model learned from at most ``sample`` labelled documents, drawn by a hash of their id.
 
-    At most ``candidates`` stems are considered.  Labels other than 0 and 1 are
+    Every stem that enough toxic documents hold is considered; the bound on documents
+    bounds their number.  Labels other than 0 and 1 are
     ignored.  Without documents of both labels, the given words and weights are
     the model.  If no labelled document holds a threat, one threat alone scores as
     it does there.
@@ -259,7 +296,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("odds", odds).filter((F.col("toxic") >= least) & (F.col("odds") > 2))
         .withColumn("cost", cost)
-        .orderBy(F.desc(F.col("toxic") - F.col("cost")), F.length("stem"), "stem").limit(candidates).collect()
+        .orderBy(F.desc(F.col("toxic") - F.col("cost")), F.length("stem"), "stem").collect()
     )
     documents = [r["present"] for r in known.filter("toxic = 1").select("text").mapInArrow(_stems_present([r["stem"] for r in found]), "present array<int>").collect()]
     chosen = _covering_stems(documents, np.array([r["cost"] for r in found], float), least)
