@@ -107,9 +107,11 @@ def benchmark_matches(
 
 def without_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns; rows with a null id stay."""
-    keyed = docs.withColumn("_row", F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col), F.col(text_col))))
-    found = benchmark_matches(keyed, items, id_col="_row", text_col=text_col, **options).select("_row").distinct()
-    return keyed.join(broadcast_if_small(found), "_row", "left_anti").select(*docs.columns)
+    row = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col), F.col(text_col)))
+    # The caller's columns travel as one, so that no name can clash.
+    keyed = docs.select(row.alias("_row"), F.col(text_col).alias("_text"), F.struct("*").alias("_columns"))
+    found = benchmark_matches(keyed, items, id_col="_row", text_col="_text", **options).select("_row").distinct()
+    return keyed.join(broadcast_if_small(found), "_row", "left_anti").select("_columns.*")
 
 
 def run_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -85,19 +85,20 @@ def mix_sources(
     numbers = rates.agg(F.sum(_last_step(F.col("rate")))).first()[0] or 0
     if numbers <= BROADCAST_NUMBERS:
         steps = F.broadcast(steps)
-    columns = docs.columns
     copy = "copy"
-    while copy.lower() in {c.lower() for c in columns}:
+    while copy.lower() in {c.lower() for c in docs.columns}:
         copy += "_"
     identity = F.coalesce(F.xxhash64(F.when(F.col(id_col).isNull(), F.col(text_col)), F.col(id_col)), F.lit(0))
-    drawn = docs.join(steps, F.col(source_col).eqNullSafe(F.col("_rate_source"))).withColumn("_identity", identity)
+    # The caller's columns travel as one, so that no name can clash.
+    keyed = docs.select(F.col(source_col).alias("_source"), identity.alias("_identity"), F.struct("*").alias("_columns"))
+    drawn = keyed.join(steps, F.col("_source").eqNullSafe(F.col("_rate_source")))
     times = F.size(F.filter("_steps", lambda p: p < _uniform(F.lit(seed), F.col("_identity"))))
     repeated = (
         drawn.withColumn("_times", times).filter("_times > 0")
-        .select(*columns, "_identity", F.explode(F.sequence(F.lit(1), F.col("_times"))).alias(copy))
-        .withColumn("_place", F.xxhash64(F.lit(seed + 1), "_identity", copy))
+        .select("_columns", "_identity", F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy"))
+        .withColumn("_place", F.xxhash64(F.lit(seed + 1), "_identity", "_copy"))
     )
-    return repeated.repartition("_place").sortWithinPartitions("_place").select(*columns, copy)
+    return repeated.repartition("_place").sortWithinPartitions("_place").select("_columns.*", F.col("_copy").alias(copy))
 
 
 def run_mixed_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -294,22 +294,23 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     stay.
     """
     row = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col), F.col(text_col)))
-    keyed = docs.withColumn("_row", row)
-    found = near_duplicate_texts(keyed, "_row", text_col, words, percent).filter("_row is not null").select("_row", "component_id").checkpoint()
+    # The caller's columns travel as one, so that no name can clash.
+    keyed = docs.select(row.alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.struct("*").alias("_columns"))
+    found = near_duplicate_texts(keyed, "_row", "_text", words, percent).filter("_row is not null").select("_row", "component_id").checkpoint()
     copied = found.filter("component_id != _row").select("component_id").distinct()
     members = (
         found.distinct().join(copied, "component_id")
-        .join(keyed.select("_row", F.col(id_col).alias("_id")).distinct(), "_row").checkpoint()
+        .join(keyed.select("_row", "_id").distinct(), "_row").checkpoint()
     )
     first = members.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first"))
     dropped = members.join(first, "component_id").filter(F.col("_row") != F.col("first._row")).select("_row")
     unique = keyed.join(broadcast_if_small(dropped), "_row", "left_anti")
     shared = found.groupBy("_row").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("_row").checkpoint()
     if shared.isEmpty():
-        return unique.select(*docs.columns)
+        return unique.select("_columns.*")
     shared = broadcast_if_small(shared)
     several = unique.join(shared, "_row", "left_semi").dropDuplicates(["_row"])
-    return unique.join(shared, "_row", "left_anti").unionByName(several).select(*docs.columns)
+    return unique.join(shared, "_row", "left_anti").unionByName(several).select("_columns.*")
 
 
 def run_near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -215,7 +215,8 @@ def redacted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     found = personal_data(docs, id_col, text_col, **options).filter(F.size("spans") > 0).select("row_key", "spans").dropDuplicates(["row_key"])
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
     by_start = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    text = F.col(text_col)
+    # The caller's columns travel as one, so that no name can clash.
+    text = F.col("_columns")[text_col]
 
     def cut(state: Column, s: Column) -> Column:
         apart = s["start"] >= state["at"]
@@ -224,8 +225,10 @@ def redacted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     clean = F.aggregate(by_start, start, cut, lambda state: F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    joined = docs.join(broadcast_if_small(found.select(F.col("row_key").alias("_row_key"), F.col("spans").alias("_spans"))), F.xxhash64(F.col(id_col), F.coalesce(text, F.lit(""))) == F.col("_row_key"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNotNull(), clean).otherwise(text)).select(*docs.columns)
+    keyed = docs.select(F.xxhash64(F.col(id_col), F.coalesce(text_col, F.lit(""))).alias("row_key"), F.struct("*").alias("_columns"))
+    joined = keyed.join(broadcast_if_small(found.withColumnRenamed("spans", "_spans")), "row_key", "left")
+    changed = F.when(F.col("_spans").isNotNull(), F.col("_columns").withField(text_col, clean)).otherwise(F.col("_columns"))
+    return joined.select(changed.alias("_columns")).select("_columns.*")
 
 
 def span_text(spans: Column) -> Column:

@@ -324,9 +324,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``least``, with all their columns."""
-    key = F.xxhash64(F.col(id_col), F.col(text_col))
-    rejected = model.score(docs.select(key.alias("_rejected"), F.col(text_col).alias("text")), "_rejected", "text").filter(F.col("score") >= least)
-    return docs.join(broadcast_if_small(rejected.select("_rejected").distinct()), key == F.col("_rejected"), "left_anti")
+    # The caller's columns travel as one, so that no name can clash.
+    keyed = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("_row"), F.col(text_col).alias("_text"), F.struct("*").alias("_columns"))
+    rejected = model.score(keyed, "_row", "_text").filter(F.col("score") >= least).select("_row").distinct()
+    return keyed.join(broadcast_if_small(rejected), "_row", "left_anti").select("_columns.*")
 
 
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
