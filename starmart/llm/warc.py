@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import broadcast_if_small
+from starmart.llm.joins import broadcast_if_small, stored
 from starmart.session import checkpoint_root, work_dir
 from starmart.sources.tables import read_table
 
@@ -210,9 +210,7 @@ def read_archive(spark: SparkSession, path: str, id_type: str = "long") -> DataF
     they refer to, and refers_to is its page.  A response with missing segments,
     a wrong total length or broken framing has a null payload, size and digest.
     """
-    parsed = work_dir(spark, "archive_records")
-    read_records(spark, path, id_type).filter(F.col("type").isin("response", "revisit", "continuation")).write.parquet(parsed)
-    records = spark.read.parquet(parsed)
+    records = stored(read_records(spark, path, id_type).filter(F.col("type").isin("response", "revisit", "continuation")), "archive_records")
     columns = ["record_id", "page_id", "uri", "block"]
     whole = records.filter("type = 'response' and origin is null").select(*columns)
     first = F.col("segment") == 1
