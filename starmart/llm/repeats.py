@@ -1,11 +1,11 @@
 """Removing long strings that a corpus repeats, by sorting suffixes.
 
 Every string of 200 bytes that starts at more than one place is removed wherever
-it stands.  Sorting all suffixes of a corpus is not needed for that.  Anchors are
-picked so that any 200 bytes hold at least one, and equal strings hold the same
-ones.  Only where an anchor's bytes occur again can a string repeat.
+it stands.  Sorting all suffixes of a corpus is not needed for that.  Each string has
+one anchor, the 64 bytes inside it with the lowest hash, so equal strings have equal
+anchors.  Only where an anchor's bytes occur again can a string repeat.
 
-Anchors whose surroundings are equal too are settled by counting, which covers
+Anchors whose strings are all equal too are settled by counting, which covers
 the inside of copies and shared passages.  The others lie near the ends of what
 is shared.  Their suffixes are sorted deep-shallow: a multikey sort over the
 first 32 bytes, then a blind trie, which looks only at the depths where the
@@ -28,12 +28,14 @@ from starmart.session import checkpoint_root
 from starmart.sources.tables import read_table
 
 LENGTH = 200
-GRAM = 100
+GRAM = 64
 SHALLOW = 32
 #: Groups of more surroundings than this are settled by counting their strings across tasks.
-LARGE_GROUP = 2000
+LARGE_GROUP = 8000
 
 _REACH = LENGTH - GRAM
+#: Low bits of a hash that give way to a place, so that the lowest hash also says where it stands.
+_PLACE_BITS = 31
 _BASE = np.array([0x9E3779B97F4A7C15 | 1], np.uint64)
 _INVERSE = np.array([pow(int(_BASE[0]), -1, 1 << 64)], np.uint64)
 
@@ -54,69 +56,68 @@ class RangeHashes:
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start] + (end - start).astype(np.uint64))
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
-    """The smallest or largest of each ``width`` values from every place on."""
-    padded = np.full(-(-(len(values) + width) // width) * width, fill, np.uint64)
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` values from every place on."""
+    padded = np.full(-(-(len(values) + width) // width) * width, np.iinfo(values.dtype).max, values.dtype)
     padded[: len(values)] = values
     blocks = padded.reshape(-1, width)
-    ahead = pick.accumulate(blocks, axis=1).reshape(-1)
-    behind = pick.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
-    return pick(behind[: len(values)], ahead[width - 1 : width - 1 + len(values)])
+    ahead = np.minimum.accumulate(blocks, axis=1).reshape(-1)
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
+    return np.minimum(behind[: len(values)], ahead[width - 1 : width - 1 + len(values)])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(owner, place, left, right, gram, around): anchors, and a hash of the bytes that strings through them can reach."""
-    top = 0xFFFFFFFFFFFFFFFF
+    """(owner, place, left, right, gram, around): anchors, and a hash of the bytes that their strings reach."""
+    low_bits = np.uint64((1 << _PLACE_BITS) - 1)
     for batch in batches:
         data, bounds = text_bytes(batch.column("text"))
         for first, last in row_blocks(bounds):
             own, edges = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-            if len(own) < LENGTH:
+            place = np.arange(len(own))
+            starts = np.flatnonzero(place + LENGTH <= np.repeat(edges[1:], np.diff(edges)))
+            if not len(starts):
                 continue
             hashes = RangeHashes(own)
-            begin, end = np.repeat(edges[:-1], np.diff(edges)), np.repeat(edges[1:], np.diff(edges))
-            place = np.arange(len(own))
-            grams = np.full(len(own), top, np.uint64)
-            fits = np.flatnonzero(place + GRAM <= end)
-            grams[fits] = hashes.of(fits, fits + GRAM)
-            lowest = np.where(place + LENGTH <= end, _sliding(grams, _REACH + 1, np.minimum, top), np.uint64(0))
-            highest = _sliding(lowest[::-1], _REACH + 1, np.maximum, 0)[::-1]
-            at = np.flatnonzero((highest == grams) & (place + GRAM <= end) & (highest > 0))
-            low, high = np.maximum(begin[at], at - _REACH), np.minimum(end[at], at + LENGTH)
+            grams = hashes.of(place[: 1 - GRAM], place[GRAM - 1 :] + 1)
+            lowest = _sliding_minimum((grams & ~low_bits) | place[: len(grams)].astype(np.uint64), _REACH + 1)
+            # The anchor never moves back from one string to the next, so its strings stand in a row.
+            at, from_, strings = np.unique((lowest[starts] & low_bits).astype(np.int64), return_index=True, return_counts=True)
+            low, high = starts[from_], starts[from_ + strings - 1] + LENGTH
             row = np.searchsorted(edges, at, "right") - 1
             yield pa.record_batch({
-                "owner": batch.column("owner").slice(first, last - first).take(pa.array(row)), "place": pa.array((at - begin[at]).astype(np.int64)),
+                "owner": batch.column("owner").slice(first, last - first).take(pa.array(row)), "place": pa.array(at - edges[row]),
                 "left": pa.array((at - low).astype(np.int32)), "right": pa.array((high - at).astype(np.int32)),
                 "gram": pa.array(grams[at].view(np.int64)), "around": pa.array(hashes.of(low, high).view(np.int64)),
             })
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around anchors, once for each half that a repeated string must share.
+    """The bytes that the strings of each anchor reach, in two parts with a key each.
 
-    Beyond the anchor's own bytes, two equal strings share at least half of what
-    is left either before or after it.
+    Strings with little before the anchor share what comes after it, and the others
+    share what comes before, so equal strings meet under a key of 132 bytes.
     """
     half = _REACH // 2
+    schema = pa.schema([("key", pa.int64()), ("owner", pa.int64()), ("start", pa.int64()), ("copied", pa.bool_()), ("bytes", pa.binary())])
     for batch in batches:
-        for text, owner, anchors in zip(batch.column("text"), batch.column("owner"), batch.column("anchors").to_pylist(), strict=True):
+        for text, owner, anchors in zip(batch.column("text"), batch.column("owner").to_pylist(), batch.column("anchors").to_pylist(), strict=True):
             whole, rows = text.as_py().encode(), []
             for a in anchors:
-                place, low, high = a["place"], a["place"] - a["left"], a["place"] + a["right"]
-                common = {"owner": owner.as_py(), "start": low, "inside": a["left"], "copied": a["copied"], "bytes": whole[low:high]}
-                for side, from_, to in ((0, place, place + GRAM + half), (1, place - half, place + GRAM)):
-                    if low <= from_ and to <= high:
+                place, low, high = a["place"], a["place"] - a["left"], a["place"] + a["right"] - LENGTH
+                for side, first, last, from_, to in (
+                    (0, max(low, place - half), high, place, place + GRAM + half), (1, low, min(high, place - half - 1), place - half, place + GRAM),
+                ):
+                    if first <= last:
                         key = hashlib.blake2b(whole[from_:to], digest_size=8, salt=bytes([side])).digest()
-                        rows.append({"key": int.from_bytes(key, "big", signed=True), **common})
+                        rows.append((int.from_bytes(key, "big", signed=True), owner, first, a["copied"], whole[first : last + LENGTH]))
             if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                    ("key", pa.int64()), ("owner", pa.int64()), ("start", pa.int64()), ("inside", pa.int32()), ("copied", pa.bool_()), ("bytes", pa.binary())]))
+                yield pa.RecordBatch.from_arrays([pa.array(column, f.type) for column, f in zip(zip(*rows), schema, strict=True)], schema=schema)
 
 
 def _suffixes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes of the surroundings, and the row and place of each 200-byte string through their anchors."""
+    """All bytes of the surroundings, and the row and place of each 200-byte string in them."""
     data, bounds = text_bytes(table["bytes"].combine_chunks() if isinstance(table["bytes"], pa.ChunkedArray) else table["bytes"])
-    number = np.clip(np.minimum(np.diff(bounds) - LENGTH, table["inside"].to_numpy()) + 1, 0, None)
+    number = np.diff(bounds) - LENGTH + 1
     row = np.repeat(np.arange(len(number)), number)
     place = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
     return data, row, bounds[:-1][row] + place
@@ -243,17 +244,17 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     alike = ["gram", "around", "left", "right"]
     repeated = stored(anchors.join(again, "gram"), "repeated_anchors")
     classes = repeated.groupBy(*alike).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("owner", "place")).alias("at")).checkpoint()
-    copied = repeated.join(classes.filter((F.col("n") > 1) & (F.col("left") + F.col("right") >= LENGTH)).select(*alike), alike).select(
+    copied = repeated.join(classes.filter("n > 1").select(*alike), alike).select(
         "owner", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end")
     )
     mixed = classes.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("gram").checkpoint()
     wanted = (
-        classes.filter(F.col("left") + F.col("right") >= LENGTH).join(mixed, "gram")
+        classes.join(mixed, "gram")
         .groupBy("at.owner").agg(F.collect_list(F.struct("at.place", "left", "right", (F.col("n") > 1).alias("copied"))).alias("anchors"))
     )
     around = stored(
         texts.join(broadcast_if_small(wanted, items="anchors"), "owner").select("owner", "text", "anchors")
-        .mapInArrow(_surroundings, "key long, owner long, start long, inside int, copied boolean, bytes binary"),
+        .mapInArrow(_surroundings, "key long, owner long, start long, copied boolean, bytes binary"),
         "surroundings",
     )
     large = broadcast_if_small(around.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LARGE_GROUP).select("key"))
