@@ -8,7 +8,7 @@ writes each new state to a fresh version folder and reads from there.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.session import checkpoint_root
+from starmart.session import checkpoint_root, work_dir
 from starmart.sources.files import path_exists
 
 
@@ -124,6 +124,31 @@ def replace_partition(df: DataFrame, table_path: str, spec: Mapping[str, object]
     df.drop(*spec.keys()).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{sub}")
 
 
+def in_partitions_of(rows: DataFrame, by: Sequence[str]) -> Column | None:
+    """The condition that selects the partitions which ``rows`` belong to; None without rows."""
+    parts = rows.select(*by).distinct().collect()
+    return reduce(or_, (reduce(and_, (F.col(c).eqNullSafe(F.lit(part[c])) for c in by)) for part in parts)) if parts else None
+
+
+def rewrite_table(
+    spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame], by: Sequence[str] = (), where: Column | None = None
+) -> None:
+    """Replace a stored table, partitioned ``by``, with what ``change`` makes of it, and keep no earlier copy.
+
+    ``where`` selects partitions; only these are read and replaced.  The new state is
+    complete in a folder of its own before the table is touched, and that folder is
+    removed once the table holds it.
+    """
+    stored = spark.read.parquet(path)
+    staged = work_dir(spark, "rewrite")
+    change(stored if where is None else stored.filter(where)).write.parquet(staged)
+    new = spark.read.parquet(staged)
+    writer = (new.hint("rebalance", *by) if by else new).write.mode("overwrite").partitionBy(*by)
+    writer.option("partitionOverwriteMode", "static" if where is None else "dynamic").parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def append_missing(rows: DataFrame, table_path: str, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Append the rows whose keys a table partitioned ``by`` lacks, and return them.
 
@@ -135,9 +160,8 @@ def append_missing(rows: DataFrame, table_path: str, keys: Sequence[str], by: Se
     spark = rows.sparkSession
     checkpoint_root(spark)
     new = rows.checkpoint()
-    parts = new.select(*by).distinct().collect()
-    if parts and path_exists(spark, table_path):
-        touched = reduce(or_, (reduce(and_, (F.col(c).eqNullSafe(F.lit(part[c])) for c in by)) for part in parts))
+    touched = in_partitions_of(new, by)
+    if touched is not None and path_exists(spark, table_path):
         wanted = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
         stored = spark.read.parquet(table_path).filter(touched).select(*keys)
         # The rows are the small side: they first pick the few stored keys that matter.

@@ -81,3 +81,42 @@ def gap_session_numbers(
         .withColumn("session_no", F.col("_off") + F.col("_run"))
         .drop("_bucket", "_run", "_off", "_start", "_p_" + ts)
     )
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], at: str, bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the next greater ``at`` of the same keys, null on their last row.
+
+    Keys and ``at`` are not null and identify a row; ``bucket`` never falls as ``at`` rises.
+    """
+    bucketed = rows.withColumn("_bucket", bucket)
+    inner = bucketed.withColumn(name, F.lead(at).over(Window.partitionBy(*keys, "_bucket").orderBy(at)))
+    firsts = bucketed.groupBy(*keys, "_bucket").agg(F.min(at).alias("_first"))
+    following = firsts.select(*keys, "_bucket", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_following"))
+    joined = inner.join(following, [*keys, "_bucket"])
+    return joined.withColumn(name, F.coalesce(name, "_following")).select(*rows.columns, name)
+
+
+def with_running_total(rows: DataFrame, keys: Sequence[str], at: str, bucket: Column, amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the rows of the same keys up to this one.
+
+    The same holds for keys, ``at`` and ``bucket`` as in ``with_next``.
+    """
+    bucketed = rows.withColumn("_bucket", bucket)
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
+    inner = bucketed.withColumn(name, F.sum(amount).over(so_far))
+    sums = bucketed.groupBy(*keys, "_bucket").agg(F.sum(amount).alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*keys, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    joined = inner.join(before, [*keys, "_bucket"])
+    return joined.withColumn(name, F.col(name) + F.col("_before")).select(*rows.columns, name)
+
+
+def span_changes(spans: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
+    """(keys, at, change): by how much the number of open spans changes, and when.
+
+    A span counts from ``start`` until just before ``end``; without an end it stays open.
+    Times at which as many spans end as begin have no row.
+    """
+    ends = F.array(F.struct(start.alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change")))
+    each = spans.select(*keys, F.inline(ends)).filter(F.col("at").isNotNull())
+    return each.groupBy(*keys, "at").agg(F.sum("change").alias("change")).filter("change != 0")

@@ -231,6 +231,18 @@ def match_plays_tiered(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def match_plays_title_artist(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``song_id``, ``artist_id`` of every song with the play's untrimmed title and artist name; can add rows."""
+    from starmart.operators.matching import match_title_artist
+
+    songs = catalog.select("song_id", "title", "artist_id", "year", "duration").distinct()
+    artists = catalog.select(
+        "artist_id", F.col("artist_name").alias("name"),
+        "artist_location", "artist_latitude", "artist_longitude",
+    ).distinct()
+    return match_title_artist(plays, songs, artists, F.col("song"), F.col("artist"))
+
+
 # ---------------------------------------------------------------- surrogate ids
 
 
@@ -318,8 +330,12 @@ def fact_from_plays(plays: DataFrame, catalog: DataFrame, matcher=None) -> DataF
     counts read the same range-partitioned plays, and the catalogue lookup is
     joined to rows that already carry their ids.
     """
-    with_ids = (matcher or match_plays_tiered)(with_songplay_ids(plays), catalog)
-    return with_ids.select(
+    return fact_rows((matcher or match_plays_tiered)(with_songplay_ids(plays), catalog))
+
+
+def fact_rows(matched: DataFrame) -> DataFrame:
+    """Numbered and matched plays as rows of the fact table."""
+    return matched.select(
         "songplay_id",
         F.col("ts").alias("start_time"),
         numeric_user_id().alias("user_id"),
@@ -459,16 +475,7 @@ def run_song_match_exact(spark: SparkSession, root: str) -> DataFrame:
 
 def run_song_match_title_artist(spark: SparkSession, root: str) -> DataFrame:
     """Title-and-name join of every play row through distinct songs and artist variants."""
-    from starmart.operators.matching import match_title_artist
-
-    catalog = _catalog(spark, root)
-    songs = catalog.select("song_id", "title", "artist_id", "year", "duration").distinct()
-    artists = catalog.select(
-        "artist_id", F.col("artist_name").alias("name"),
-        "artist_location", "artist_latitude", "artist_longitude",
-    ).distinct()
-    plays = _log(spark, root).filter(is_play())
-    matched = match_title_artist(plays, songs, artists, F.col("song"), F.col("artist"))
+    matched = match_plays_title_artist(_log(spark, root).filter(is_play()), _catalog(spark, root))
     return _play_keys(matched, "song_id", "artist_id")
 
 

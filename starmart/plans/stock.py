@@ -1,12 +1,15 @@
-"""Copies of films over time: how many are out, day by day."""
+"""Copies of films over time: how many are out day by day, and when a film has none left."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.sequences import span_changes, with_next, with_running_total
 from starmart.sources.tables import read_table
 
+_MONTH = 30 * 86_400_000_000  # microseconds
+
 
 def days_out(rental: DataFrame) -> DataFrame:
     """(inventory_id, first, after): the unbroken stretches of days at whose end a copy is out.
@@ -56,6 +59,43 @@ def copies_out_daily(rental: DataFrame, inventory: DataFrame, store: DataFrame)
     return filled.select("store_id", "day", F.sum("out").over(so_far).alias("copies_out"), "rented", "returned")
 
 
+def film_stockouts(inventory: DataFrame, rental: DataFrame, as_of: str) -> DataFrame:
+    """Per film and store, how often and how long every copy was out at once before ``as_of`` (UTC).
+
+    A copy is out from the start of a rental until just before its return; one without a
+    return stays out, and one rented again at the moment of its return was never in.
+    Rentals that end before they begin, and rentals of unknown copies, count for nothing.
+
+    Returns film_id, store_id, copies, stockouts (unbroken periods), seconds_out and
+    out_now (whether the last period lasts until ``as_of``).
+    """
+    now = F.unix_micros(F.lit(as_of).cast("timestamp"))
+    month = F.floor(F.col("at") / _MONTH)
+    spans = rental.select("inventory_id", F.unix_micros("rental_date").alias("start"), F.unix_micros("return_date").alias("end"))
+    spans = spans.filter(F.col("inventory_id").isNotNull() & (F.col("start") < now) & (F.col("end").isNull() | (F.col("end") > F.col("start"))))
+    rented = span_changes(spans, ["inventory_id"], F.col("start"), F.when(F.col("end") < now, F.col("end")))
+    held = with_running_total(rented, ["inventory_id"], "at", month, "change", "rentals")
+    # A copy leaves when its first open rental begins and is back when none is open.
+    moves = held.select("inventory_id", "at", ((F.col("rentals") > 0).cast("int") - (F.col("rentals") > F.col("change")).cast("int")).alias("change")).filter("change != 0")
+
+    shelf = ["film_id", "store_id"]
+    changes = moves.join(inventory.select("inventory_id", *shelf).dropna(), "inventory_id").groupBy(*shelf, "at").agg(F.sum("change").alias("change")).filter("change != 0")
+    out = with_next(with_running_total(changes, shelf, "at", month, "change", "out"), shelf, "at", month, "until")
+    copies = inventory.groupBy(*shelf).agg(F.count(F.lit(1)).alias("copies"))
+    none_left = out.join(copies, shelf).filter(F.col("out") == F.col("copies")).groupBy(*shelf).agg(
+        F.count(F.lit(1)).alias("stockouts"), F.sum(F.coalesce("until", now) - F.col("at")).alias("micros"), F.max(F.col("until").isNull()).alias("out_now")
+    )
+    seconds = (F.coalesce("micros", F.lit(0)).cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)")
+    return copies.join(none_left, shelf, "left").select(
+        *shelf, "copies", F.coalesce("stockouts", F.lit(0)).alias("stockouts"), seconds.alias("seconds_out"), F.coalesce("out_now", F.lit(False)).alias("out_now")
+    )
+
+
+def run_film_stockouts(spark: SparkSession, root: str, as_of: str = "2022-01-31 00:00:00") -> DataFrame:
+    """Films that a store ran out of, up to a given time."""
+    return film_stockouts(*(read_table(spark, root, t) for t in ("inventory", "rental")), as_of)
+
+
 def run_copies_out_daily(spark: SparkSession, root: str) -> DataFrame:
     """Stock history per store and day."""
     return copies_out_daily(*(read_table(spark, root, t) for t in ("rental", "inventory", "store")))

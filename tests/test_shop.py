@@ -10,7 +10,7 @@ import pytest
 
 from starmart.operators.quality import Check, Condition, QualityCheckError, null_profile, run_checks
 from starmart.plans.rental_star import CUSTOMER_ATTRS, FILM_ATTRS, SALES_COLUMNS, STORE_ATTRS, load_rental_star
-from starmart.plans.stock import copies_out_daily
+from starmart.plans.stock import copies_out_daily, film_stockouts
 
 
 def _at(day, hour=12):
@@ -89,3 +89,25 @@ def test_null_profile_counts_nulls_and_empty_texts(spark):
     rows = spark.createDataFrame([(1, "", None), (2, None, None), (None, "x", None)], "a int, b string, c double")
     got = {r.column_name: tuple(r)[2:] for r in null_profile(rows, "t", required=["a"]).collect()}
     assert got == {"a": (3, 1, None, True), "b": (3, 1, 1, False), "c": (3, 3, None, False)}
+
+
+def test_stockouts_equal_looking_at_every_hour(spark):
+    rng = random.Random(3)
+    rentals = []
+    for i in range(260):
+        start, length = rng.randrange(0, 2400), rng.choice([-5, 0, 1, 24, 100, 300, None])
+        rentals.append((rng.randrange(14), start, None if length is None and i % 9 == 0 else start + (length or 30)))
+    shelf = [(i, i % 3, i % 2) for i in range(12)] + [(20, 9, 1)]
+    as_of = 2000
+    expected = {}
+    for film, store in {s[1:] for s in shelf}:
+        copies = [i for i, f, s in shelf if (f, s) == (film, store)]
+        gone = [all(any(r[0] == c and r[1] <= h and (r[2] is None or r[2] > h) for r in rentals) for c in copies) for h in range(as_of)]
+        starts = sum(now and not before for before, now in zip([False, *gone], gone))
+        expected[film, store] = len(copies), starts, Decimal(3600 * sum(gone)), gone[-1]
+    rows = [(c, _at(0, 0) + dt.timedelta(hours=a), None if b is None else _at(0, 0) + dt.timedelta(hours=b)) for c, a, b in rentals]
+    rental = spark.createDataFrame(rows, "inventory_id long, rental_date timestamp, return_date timestamp")
+    inventory = spark.createDataFrame(shelf, "inventory_id long, film_id long, store_id long")
+    got = film_stockouts(inventory, rental, str((_at(0, 0) + dt.timedelta(hours=as_of)).replace(tzinfo=None))).collect()
+    assert {(r.film_id, r.store_id): tuple(r)[2:] for r in got} == expected and len(got) == len(expected)
+    assert sum(e[1] for e in expected.values()) > 5
