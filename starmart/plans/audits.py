@@ -119,13 +119,17 @@ def run_match_coverage(spark: SparkSession, root: str) -> DataFrame:
     log, catalog = _inputs(spark, root)
     titles = dim_song(catalog).select(F.col("title").alias("_t")).distinct()
     names = dim_artist(catalog).select(F.col("name").alias("_n")).distinct()
-    unknown_title = log.select(F.trim("song").alias("_s")).join(titles, F.col("_s") == F.col("_t"), "left_anti")
-    unknown_artist = log.select(F.trim("artist").alias("_a")).join(names, F.col("_a") == F.col("_n"), "left_anti")
+    # Events are counted by text first, so neither a hot song nor the events without one meet in a task.
+    texts = log.groupBy(F.trim("song").alias("_s")).agg(F.count(F.lit(1)).alias("_events"))
+    artists = log.groupBy(F.trim("artist").alias("_a")).agg(F.count(F.lit(1)).alias("_events"))
+    events = F.coalesce(F.sum("_events"), F.lit(0))
+    unknown_title = texts.join(titles, F.col("_s") == F.col("_t"), "left_anti").agg(events)
+    unknown_artist = artists.join(names, F.col("_a") == F.col("_n"), "left_anti").agg(events)
     fact = fact_without_ids(log, catalog)
     return metric_row(
         [
-            ("unknown_title", row_count(unknown_title), "bigint"),
-            ("unknown_artist", row_count(unknown_artist), "bigint"),
+            ("unknown_title", unknown_title, "bigint"),
+            ("unknown_artist", unknown_artist, "bigint"),
             ("facts_missing_id", row_count(fact.filter(F.col("song_id").isNull() | F.col("artist_id").isNull())), "bigint"),
         ]
     )

@@ -45,16 +45,14 @@ def run_songs_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_fact_clustered(fact: DataFrame, path: str) -> None:
+def write_fact_clustered(fact: DataFrame, path: str, partitions: int | None = None) -> None:
     """Store the fact distributed by song and sorted by start_time, song_id, user_id, session_id.
 
-    Plays without a song id are spread over all files by hashing their own
-    columns instead of the (null) song id, so they never pile into one task.
+    Plays of a very popular song, and those without a song, are spread over several
+    files by their time.
     """
-    spread = F.when(
-        F.col("song_id").isNull(), F.concat(F.lit("\u0000"), F.xxhash64("start_time", "user_id", "session_id").cast("string"))
-    ).otherwise(F.col("song_id"))
-    write_clustered(fact, path, [spread], ["start_time", "song_id", "user_id", "session_id"])
+    order = ["start_time", "song_id", "user_id", "session_id"]
+    write_clustered(fact, path, ["song_id", "start_time", "user_id", "session_id"], order, partitions)
 
 
 def run_fact_clustered_write(spark: SparkSession, root: str) -> DataFrame:

@@ -287,15 +287,19 @@ def run_songs_listened(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_songs_star(log: DataFrame, catalog: DataFrame, user_id: int, session_id: int) -> DataFrame:
-    """One session's matched plays through the star, in time order."""
-    fact = fact_without_ids(log, catalog).filter(
+    """One session's matched plays through the star, in time order.
+
+    Only the user's name needs more of the log than the session itself.
+    """
+    session = log.filter(F.col("sessionId") == session_id)
+    fact = fact_without_ids(session, catalog).filter(
         (F.col("user_id") == user_id) & (F.col("session_id") == session_id)
     )
     return (
         fact.join(dim_song(catalog).select("song_id", "title"), "song_id")
         .join(dim_artist(catalog).select("artist_id", "name"), "artist_id")
         .join(dim_user(log).select("user_id", "first_name", "last_name"), "user_id")
-        .join(dim_time(log).select("start_time"), "start_time")
+        .join(dim_time(session).select("start_time"), "start_time")
         .select("start_time", "title", "name", "first_name", "last_name")
         .orderBy("start_time", "title", "name")
     )

@@ -69,9 +69,9 @@ def song_listener_table(log: DataFrame) -> DataFrame:
     )
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str, cluster: list[str], order: list[str]) -> DataFrame:
+def _store(spark: SparkSession, df: DataFrame, name: str, order: list[str]) -> DataFrame:
     path = work_dir(spark, name)
-    write_clustered(df, path, [F.col(c) for c in cluster], order)
+    write_clustered(df, path, order, order)
     return spark.read.parquet(path).select(*df.columns)
 
 
@@ -79,20 +79,19 @@ def run_session_item_table(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the session-item table, clustered by session and ordered by item."""
     df = session_item_table(read_table(spark, root, "listen_log"))
     return _store(spark, df.select("session_id", "item_in_session", "artist", "song", "length"),
-                  "session_item_table", ["session_id"], ["session_id", "item_in_session"])
+                  "session_item_table", ["session_id", "item_in_session"])
 
 
 def run_user_session_table(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the user-session table, clustered by user and session, ordered by item."""
     df = user_session_table(read_table(spark, root, "listen_log"))
-    return _store(spark, df, "user_session_table", ["user_id", "session_id"],
-                  ["user_id", "session_id", "item_in_session"])
+    return _store(spark, df, "user_session_table", ["user_id", "session_id", "item_in_session"])
 
 
 def run_song_listener_table(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the song-listener table, clustered by song."""
     df = song_listener_table(read_table(spark, root, "listen_log"))
-    return _store(spark, df, "song_listener_table", ["song"], ["song", "user_id"])
+    return _store(spark, df, "song_listener_table", ["song", "user_id"])
 
 
 # Default lookup parameters: a session of the most active account in the sample log.
@@ -102,11 +101,16 @@ DEFAULT_USER_ID = 26
 DEFAULT_SONG = "Stér Pethalo Olarekzél Lorek"
 
 
+def _session_rows(spark: SparkSession, root: str, session_id: int) -> DataFrame:
+    """One session's log rows; the filter is on the stored column, so the scan skips what it can."""
+    return read_table(spark, root, "listen_log").filter(F.col("sessionId") == session_id)
+
+
 def run_session_item(
     spark: SparkSession, root: str, session_id: int = DEFAULT_SESSION_ID, item_in_session: int = DEFAULT_ITEM
 ) -> DataFrame:
     """Artist, song and length at one position of one session."""
-    t = session_item_table(read_table(spark, root, "listen_log"))
+    t = session_item_table(_session_rows(spark, root, session_id))
     return t.filter((F.col("session_id") == session_id) & (F.col("item_in_session") == item_in_session)).select(
         "artist", "song", "length"
     )
@@ -116,7 +120,7 @@ def run_session_playlist(
     spark: SparkSession, root: str, user_id: int = DEFAULT_USER_ID, session_id: int = DEFAULT_SESSION_ID
 ) -> DataFrame:
     """One user's session in item order with artist, song and the user's name."""
-    t = user_session_table(read_table(spark, root, "listen_log"))
+    t = user_session_table(_session_rows(spark, root, session_id))
     return (
         t.filter((F.col("user_id") == user_id) & (F.col("session_id") == session_id))
         .select("item_in_session", "artist", "song", "first_name", "last_name")

@@ -114,22 +114,20 @@ def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> No
 def write_clustered(
     df: DataFrame,
     path: str,
-    distribute_by: Sequence[Column],
+    range_by: Sequence[str],
     sort_by: Sequence[str],
     partitions: int | None = None,
 ) -> None:
-    """Parquet co-located by ``distribute_by`` and sorted within each file by ``sort_by``.
+    """Parquet whose files hold ranges of ``range_by`` and are sorted by ``sort_by``.
 
-    Files then carry tight min/max statistics on the sort columns, so range
-    filters on them skip whole row groups.
+    Files carry tight min/max statistics, so filters on these columns skip whole files
+    and row groups.  Where the first column has a very frequent value, the further ones
+    split it over several files.  Without ``partitions`` small ranges are put together
+    by their size.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartition(n, *distribute_by)
-        .sortWithinPartitions(*sort_by)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    columns = [F.col(c) for c in range_by]
+    ranged = df.repartitionByRange(partitions, *columns) if partitions else df.repartitionByRange(*columns)
+    ranged.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import audits, exports, identity, jobs, listening, log_ingest, query_tables, rental, rental_checks, star
 
@@ -64,12 +65,21 @@ def test_latest_user_needs_no_window(spark, folder):
     assert "Window" not in plan
 
 
-def test_clustered_write_spreads_rows_without_song(spark, folder, tmp_path):
-    log = spark.read.parquet(f"{folder}/listen_log.parquet")
-    catalog = spark.read.parquet(f"{folder}/song_catalog.parquet")
-    exports.write_fact_clustered(star.fact_without_ids(log, catalog), str(tmp_path / "f"))
-    files = [f for f in os.listdir(tmp_path / "f") if f.endswith(".parquet")]
-    assert len(files) > 1
+@pytest.mark.parametrize("song", ["S1", None])
+def test_clustered_write_splits_a_frequent_song(spark, tmp_path, song):
+    plays = spark.range(4000).select(
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("S"), F.col("id"))).otherwise(F.lit(song)).alias("song_id"),
+        F.col("id").alias("start_time"), F.lit(1).alias("user_id"), F.lit(1).alias("session_id"),
+    )
+    exports.write_fact_clustered(plays, str(tmp_path / "f"), partitions=8)
+    back = spark.read.parquet(str(tmp_path / "f")).groupBy(F.input_file_name().alias("file")).agg(F.count_if(F.col("song_id").eqNullSafe(F.lit(song))).alias("n"))
+    sizes = [r.n for r in back.collect()]
+    assert len(sizes) == 8 and sum(sizes) == 3600 and max(sizes) < 1000
+
+
+def test_session_lookups_filter_in_the_scan(spark, folder):
+    for run in (query_tables.run_session_item, query_tables.run_session_playlist, listening.run_session_songs_star):
+        assert "EqualTo(sessionId,5)" in _plan(run(spark, folder)), run.__name__
 
 
 def test_components_use_no_products(spark, folder):
