@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.loads import in_partitions_of, rewrite_table
+from starmart.operators.loads import in_partitions_of, rewrite_table, update_from_join
 from starmart.plans.star import FACT_COLUMNS, dim_artist, dim_song, fact_rows, keyed_distinct_plays, match_plays_tiered, with_songplay_ids
 from starmart.session import checkpoint_root
 from starmart.sources.files import write_parquet, write_parquet_partitioned
@@ -71,8 +71,7 @@ def take_in_songs(delivery: DataFrame, store: CatalogueStore) -> DataFrame:
     new = found.drop(*MONTH)
     if touched is not None:
         def with_songs(rows: DataFrame) -> DataFrame:
-            given = {"song_id": F.coalesce("song_id", "new_song"), "artist_id": F.coalesce("artist_id", "new_artist")}
-            return rows.join(new, "songplay_id", "left").withColumns(given).select(*rows.columns)
+            return update_from_join(rows, new, ["songplay_id"], {"song_id": "new_song", "artist_id": "new_artist"})
 
         rewrite_table(spark, fact, with_songs, by=MONTH, where=touched)
     after = spark.read.parquet(fact).join(new.select("songplay_id", F.lit(True).alias("newly_matched")), "songplay_id", "left")

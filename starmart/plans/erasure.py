@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.loads import rewrite_table
+from starmart.operators.loads import rewrite_table, update_where
 from starmart.plans.log_ingest import field_ignoring_case, ingest_lines, parse_object, typed
 from starmart.plans.star import dim_user, fact_songplays, numeric_user_id
 from starmart.session import checkpoint_root, work_dir
@@ -69,7 +69,7 @@ def without_person(rows: DataFrame, user_id, users: DataFrame, cleared: dict) ->
     nobody = F.lit(2**32) + F.pmod(F.xxhash64(*rows.columns), F.lit(2**32))
     keyed = rows.withColumn("_user", F.coalesce(user_id.cast("bigint"), nobody))
     marked = keyed.join(users.select(F.col("user_id").cast("bigint").alias("_user"), F.lit(True).alias("_erase")), "_user", "left")
-    return marked.select(*[F.when(F.col("_erase"), cleared[c]).otherwise(F.col(c)).alias(c) if c in cleared else F.col(c) for c in rows.columns])
+    return update_where(marked, F.col("_erase"), cleared).select(*rows.columns)
 
 
 def erase_cancelled_users(spark: SparkSession, tables: UserTables) -> DataFrame:
