@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.session import checkpoint_root, work_dir
+from starmart.session import checkpoint_root, scratch_dir
 from starmart.sources.files import path_exists
 
 
@@ -140,13 +140,11 @@ def rewrite_table(
     removed once the table holds it.
     """
     stored = spark.read.parquet(path)
-    staged = work_dir(spark, "rewrite")
-    change(stored if where is None else stored.filter(where)).write.parquet(staged)
-    new = spark.read.parquet(staged)
-    writer = (new.hint("rebalance", *by) if by else new).write.mode("overwrite").partitionBy(*by)
-    writer.option("partitionOverwriteMode", "static" if where is None else "dynamic").parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    with scratch_dir(spark, "rewrite") as staged:
+        change(stored if where is None else stored.filter(where)).write.parquet(staged)
+        new = spark.read.parquet(staged)
+        writer = (new.hint("rebalance", *by) if by else new).write.mode("overwrite").partitionBy(*by)
+        writer.option("partitionOverwriteMode", "static" if where is None else "dynamic").parquet(path)
 
 
 def append_missing(rows: DataFrame, table_path: str, keys: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -41,7 +41,7 @@ from starmart.plans.star import (
     stage_events,
     stage_songs,
 )
-from starmart.session import work_dir
+from starmart.session import scratch_dir, work_dir
 from starmart.sources.files import scan_json_tree, write_parquet, write_parquet_partitioned
 from starmart.sources.tables import read_table
 
@@ -163,12 +163,21 @@ def load_periods(
     empty partition.  With ``fail_on_check`` the job raises once, after all
     checks ran, if any check failed.
     """
+    in_periods = reduce(or_, (F.col("file_name").startswith(period_prefix(y, m)) for y, m in periods))
+    with scratch_dir(spark, "staged_periods") as path:
+        write_parquet(log.filter(in_periods), path)
+        report = _load_staged(spark, spark.read.parquet(path), log, catalog, store, periods)
+    if fail_on_check:
+        raise_on_failure(report)
+    return report
+
+
+def _load_staged(
+    spark: SparkSession, staged: DataFrame, log: DataFrame, catalog: DataFrame, store: StarStore, periods: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Load and check the periods from their staged log rows; returns the stored report."""
     wanted = [y * 100 + m for y, m in periods]
     period = load_period(F.col("file_name"))
-    in_periods = reduce(or_, (F.col("file_name").startswith(period_prefix(y, m)) for y, m in periods))
-    staged_path = work_dir(spark, "staged_periods")
-    write_parquet(log.filter(in_periods), staged_path)
-    staged = spark.read.parquet(staged_path)
     plays = keyed_distinct_plays(staged, load_period=period)
     fact = fact_from_plays(plays, catalog)
     if len(periods) == 1:
@@ -197,10 +206,7 @@ def load_periods(
     )
     report_path = f"{store.root}/check_reports/" + "_".join(f"{y:04d}{m:02d}" for y, m in periods[:1]) + f"_{len(periods)}"
     write_parquet(report, report_path)
-    report = spark.read.parquet(report_path)
-    if fail_on_check:
-        raise_on_failure(report)
-    return report
+    return spark.read.parquet(report_path)
 
 
 def monthly_reload(
@@ -349,17 +355,20 @@ LOG_EVENT_SCHEMA = T.StructType([
 def lake_load(spark: SparkSession, song_root: str, log_root: str, out: str) -> DataFrame:
     """Read song and log JSON trees with declared schemas, write the five star tables, return counts.
 
-    Songs are partitioned by year; time and facts by year and month.  Each
-    write replaces earlier output, so reruns return the same counts.
+    Each tree is parsed once and kept as Parquet until the tables are written.  Songs
+    are partitioned by year; time and facts by year and month.  Each write replaces
+    earlier output, so reruns return the same counts.
     """
-    songs = scan_json_tree(spark, song_root, SONG_FILE_SCHEMA)
-    log = scan_json_tree(spark, log_root, LOG_EVENT_SCHEMA)
     paths = {n: f"{out}/{n}" for n in ["dim_song", "dim_artist", "dim_user", "dim_time", "fact_songplays"]}
-    write_parquet_partitioned(dim_song(songs), paths["dim_song"], ["year"])
-    write_parquet(dim_artist(songs), paths["dim_artist"])
-    write_parquet(dim_user(log), paths["dim_user"])
-    write_parquet_partitioned(dim_time(log), paths["dim_time"], ["year", "month"])
-    write_parquet_partitioned(fact_songplays(log, songs), paths["fact_songplays"], ["year", "month"])
+    with scratch_dir(spark, "parsed_trees") as parsed:
+        write_parquet(scan_json_tree(spark, song_root, SONG_FILE_SCHEMA), f"{parsed}/songs")
+        write_parquet(scan_json_tree(spark, log_root, LOG_EVENT_SCHEMA).filter(is_play()), f"{parsed}/plays")
+        songs, plays = spark.read.parquet(f"{parsed}/songs"), spark.read.parquet(f"{parsed}/plays")
+        write_parquet_partitioned(dim_song(songs), paths["dim_song"], ["year"])
+        write_parquet(dim_artist(songs), paths["dim_artist"])
+        write_parquet(dim_user(plays), paths["dim_user"])
+        write_parquet_partitioned(dim_time(plays), paths["dim_time"], ["year", "month"])
+        write_parquet_partitioned(fact_songplays(plays, songs), paths["fact_songplays"], ["year", "month"])
     return _read_counts(spark, list(paths.items()), paths["fact_songplays"])
 
 

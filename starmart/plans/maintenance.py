@@ -24,7 +24,7 @@ from starmart.operators.loads import (
     stamp_updates,
 )
 from starmart.plans.star import latest_user_rows, user_plays
-from starmart.session import work_dir
+from starmart.session import scratch_dir, work_dir
 from starmart.sources.files import write_parquet, write_parquet_partitioned
 from starmart.sources.tables import read_table
 
@@ -56,10 +56,10 @@ def upsert_users_by_month(spark: SparkSession, batches: str, table: VersionedTab
 
 def run_upsert_users_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every month's latest play per user into a fresh user table; returns the final table."""
-    batches = work_dir(spark, "user_batches")
-    months = store_user_batches(read_table(spark, root, "listen_log"), batches)
     table = VersionedTable(spark, work_dir(spark, "dim_user_monthly"))
-    out = upsert_users_by_month(spark, batches, table, months)
+    with scratch_dir(spark, "user_batches") as batches:
+        months = store_user_batches(read_table(spark, root, "listen_log"), batches)
+        out = upsert_users_by_month(spark, batches, table, months)
     return out.select("user_id", "first_name", "last_name", "gender", "level", "last_seen_ts")
 
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from starmart.plans.jobs import row_upsert_load, run_period_staging, warehouse_load
+import pytest
+
+from starmart.plans.jobs import lake_load, row_upsert_load, run_period_staging, warehouse_load
 from starmart.plans.maintenance import run_renter_active_fix_stamped, run_renter_key_cascade
+from starmart.session import checkpoint_root, scratch_dir
 from tests.events import event, log_table, song_table
 
 NOVEMBER, DAY = 1_541_030_400_000, 86_400_000
@@ -38,6 +42,29 @@ def test_warehouse_load_counts_and_replaces(spark, tmp_path):
     assert spark.table("whole_load_test.fact_songplays").columns[0] == "songplay_id"
 
 
+def test_lake_load_reads_json_trees_and_leaves_no_staging(spark, tmp_path):
+    songs, logs, out = (str(tmp_path / name) for name in ("songs", "logs", "lake"))
+    _catalog(spark).drop("file_name").write.json(f"{songs}/A/B")
+    _log(spark).drop("file_name").write.json(f"{logs}/2018/11")
+    work = os.path.join(checkpoint_root(spark), "starmart-work")
+    before = set(os.listdir(work)) if os.path.exists(work) else set()
+    expected = {"dim_song": 2, "dim_artist": 1, "dim_user": 2, "dim_time": 3, "fact_songplays": 3, "plays_with_song": 2}
+    for _ in range(2):
+        assert {r.table_name: r.row_count for r in lake_load(spark, songs, logs, out).collect()} == expected
+    assert set(os.listdir(work)) == before
+
+
+def test_scratch_folder_goes_after_success_and_stays_after_an_error(spark):
+    with scratch_dir(spark, "done") as done:
+        spark.range(3).write.parquet(done)
+        assert os.path.exists(done)
+    assert not os.path.exists(done)
+    with pytest.raises(ValueError), scratch_dir(spark, "failed") as failed:
+        spark.range(3).write.parquet(failed)
+        raise ValueError
+    assert os.path.exists(failed)
+
+
 def test_row_walk_load_keeps_every_play_and_the_last_file(spark, tmp_path):
     out = str(tmp_path / "walk")
     got = {r.table_name: r.row_count for r in row_upsert_load(spark, _log(spark), _catalog(spark), out).collect()}
