@@ -1,7 +1,13 @@
-"""Exact similarity joins of word sets, without comparing all pairs."""
+"""Exact similarity joins of word sets, without comparing all pairs.
+
+The similarity of two sets is the number of common words divided by the number of
+words in either set.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +38,11 @@ def _prefix(sets: DataFrame, threshold: float) -> DataFrame:
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float = 0.5) -> DataFrame:
     """(left_words, right_words, similarity) for all pairs of word sets that are similar enough.
 
-    Both tables have an array column ``words``; equal arrays are compared once.
-    Similarity is the number of common words divided by the number of words in either
-    set.  Every pair at or above ``threshold`` (greater than 0) is found.  Pairs are
-    proposed by rare words only: in each set the words are ordered by how many sets
-    hold them, and similar sets share one of the first.  Sets without words are
-    similar to nothing.
+    Both tables have an array column ``words``; equal arrays are compared once.  Every
+    pair at or above ``threshold`` (greater than 0) is found.  Pairs are proposed by rare
+    words only: in each set the words are ordered by how many sets hold them, and similar
+    sets share one of the first.  Sets meet only if the digits of their sizes, in binary,
+    allow the similarity.  Sets without words are similar to nothing.
     """
     sets = [t.select(F.array_sort("words").alias("words")).filter(F.size("words") > 0).distinct() for t in (left, right)]
     frequency = sets[0].unionByName(sets[1]).select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("held_by"))
@@ -45,6 +50,52 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float = 0.5) -> D
     a, b = a.withColumnRenamed("words", "left_words"), b.withColumnRenamed("words", "right_words")
     sizes = F.size("left_words"), F.size("right_words")
     fits = (F.least(*sizes) >= F.greatest(*sizes) * F.lit(threshold) - 1e-9)
-    proposed = a.join(b, "word").filter(fits).select("left_words", "right_words").distinct()
+    apart = math.ceil(-math.log2(threshold) - 1e-9)
+    digits = F.length(F.bin(F.size("left_words"))), F.length(F.bin(F.size("right_words")))
+    a = a.withColumn("digits", digits[0])
+    b = b.withColumn("digits", F.explode(F.sequence(digits[1] - apart, digits[1] + apart)))
+    proposed = a.join(b, ["word", "digits"]).filter(fits).select("left_words", "right_words").distinct()
     common = F.size(F.array_intersect("left_words", "right_words"))
     return proposed.withColumn("similarity", common / (sizes[0] + sizes[1] - common)).filter(F.col("similarity") >= threshold)
+
+
+def _parts(threshold: float) -> Column:
+    """All subsets of ``words`` that can be what the set has in common with a similar one."""
+    grown = F.aggregate(
+        "words", F.array(F.array().cast("array<string>")),
+        lambda parts, word: F.concat(parts, F.transform(parts, lambda part: F.array_append(part, word))),
+    )
+    return F.explode(F.filter(grown, lambda part: F.size(part) >= F.size("words") * F.lit(threshold) - 1e-9))
+
+
+def most_similar(asked: DataFrame, known: DataFrame, label: str, threshold: float = 0.5, short: int = 10) -> DataFrame:
+    """(words, ``label``, similarity): for each set of ``asked`` the most similar set of ``known``.
+
+    Both tables have an array column ``words``.  Asked sets without a set at or above
+    ``threshold`` (greater than 0) are left out; ties go to the smallest ``label``.
+
+    What two sets have in common is a subset of both.  Among the known sets that hold a
+    subset, the smallest is the most similar one, so each subset needs to remember only
+    that one, and the work grows with the number of sets and not of pairs.  Sets of more
+    than ``short`` words have too many subsets: pairs with such a set are found by
+    ``similar_sets``.
+    """
+    asked, known = (t.withColumn("words", F.array_sort("words")).filter(F.size("words") > 0) for t in (asked.select("words"), known.select("words", label)))
+    asked, known = asked.distinct(), known.groupBy("words").agg(F.min(label).alias(label))
+    size, is_short = F.size("words"), F.size("words") <= short
+    smallest = known.filter(is_short).select(_parts(threshold).alias("part"), F.struct(size.alias("size"), label).alias("set"))
+    smallest = smallest.groupBy("part").agg(F.min("set").alias("set"))
+    common = F.size("part")
+    by_part = asked.filter(is_short).select("words", _parts(threshold).alias("part")).join(smallest, "part").select(
+        "words", F.col("set")[label].alias(label), (common / (size + F.col("set.size") - common)).alias("similarity")
+    )
+    # A partner of a long set has at least this many words.
+    near_long = size >= (short + 1) * threshold - 1e-9
+    pairs = similar_sets(asked.filter(~is_short), known.filter(near_long), threshold).unionByName(
+        similar_sets(asked.filter(is_short & near_long), known.filter(~is_short), threshold)
+    )
+    by_pair = pairs.join(known.withColumnRenamed("words", "right_words"), "right_words").select(F.col("left_words").alias("words"), label, "similarity")
+    # The smallest pair is the most similar set with the lowest label.
+    ranked = by_part.filter(F.col("similarity") >= threshold).unionByName(by_pair).select("words", F.struct((-F.col("similarity")).alias("distance"), label).alias("best"))
+    best = ranked.groupBy("words").agg(F.min("best").alias("best"))
+    return best.select("words", F.col("best")[label].alias(label), (-F.col("best.distance")).alias("similarity"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.baskets import shared_baskets, top_partners
-from starmart.operators.similarity import similar_sets, words_of
+from starmart.operators.similarity import most_similar, words_of
 from starmart.plans.star import distinct_plays, is_play, match_plays_tiered
+from starmart.session import checkpoint_root
 from starmart.sources.tables import read_table
 
 
@@ -42,18 +43,17 @@ def spelling_candidates(wanted: DataFrame, catalog: DataFrame, threshold: float
     Adds ``song_id`` and ``similarity``, both null if no song reaches ``threshold``; ties
     go to the lowest song id.
     """
-    asked = wanted.withColumn("words", F.array_sort(words_of(F.col("song"), F.col("artist"))))
-    songs = catalog.select(F.array_sort(words_of(F.col("title"), F.col("artist_name"))).alias("words"), "song_id").groupBy("words").agg(F.min("song_id").alias("song_id"))
-    similar = similar_sets(asked, songs, threshold).join(songs.withColumnRenamed("words", "right_words"), "right_words")
-    # The smallest pair is the most similar song with the lowest id.
-    best = similar.groupBy(F.col("left_words").alias("words")).agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "song_id")).alias("best"))
-    return asked.join(best, "words", "left").select(*wanted.columns, "best.song_id", (-F.col("best.distance")).alias("similarity"))
+    checkpoint_root(wanted.sparkSession)
+    # Both are read several times, and the asked names may come from a whole log.
+    asked = wanted.withColumn("words", F.array_sort(words_of(F.col("song"), F.col("artist")))).checkpoint()
+    songs = catalog.select(words_of(F.col("title"), F.col("artist_name")).alias("words"), "song_id").checkpoint()
+    return asked.join(most_similar(asked, songs, "song_id", threshold), "words", "left").select(*wanted.columns, "song_id", "similarity")
 
 
 def run_unmatched_song_candidates(spark: SparkSession, root: str) -> DataFrame:
     """For each played song that the catalogue lacks, the catalogue song spelled most like it."""
     log, catalog = read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog")
-    unmatched = match_plays_tiered(distinct_plays(log).dropna(subset=["song", "artist"]), catalog).filter(F.col("song_id").isNull())
+    unmatched = match_plays_tiered(distinct_plays(log, ["song", "artist", "length"]).dropna(subset=["song", "artist"]), catalog).filter(F.col("song_id").isNull())
     pairs = unmatched.groupBy(F.trim("song").alias("song"), F.trim("artist").alias("artist")).agg(F.count(F.lit(1)).alias("plays"))
     return spelling_candidates(pairs, catalog)
 

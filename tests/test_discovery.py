@@ -8,7 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 from starmart.operators.baskets import shared_baskets
-from starmart.operators.similarity import similar_sets
+from starmart.operators.similarity import most_similar, similar_sets
 from starmart.plans.discovery import also_played, search_songs, spelling_candidates
 from tests.events import event, log_table, song_table
 
@@ -26,6 +26,31 @@ def test_similar_sets_equal_comparing_all_pairs(spark):
     assert {(tuple(r.left_words), tuple(r.right_words)): r.similarity for r in got} == expected and len(got) == len(expected)
 
 
+def test_most_similar_set_equals_comparing_all_pairs(spark):
+    rng = random.Random(3)
+    words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(60)]
+    asked, known = ([sorted(set(rng.choices(words, k=rng.randrange(12)))) for _ in range(400)] for _ in range(2))
+    expected = {}
+    for a in filter(None, asked):
+        near = [(-len(set(a) & set(b)) / len(set(a) | set(b)), label) for label, b in enumerate(known) if b]
+        if min(near)[0] <= -0.5:
+            expected[tuple(a)] = min(near)
+    tables = spark.createDataFrame([(a,) for a in asked], "words array<string>"), spark.createDataFrame([(b, i) for i, b in enumerate(known)], "words array<string>, id int")
+    # Longer sets than 4 words take the way of the pairs.
+    for short in (4, 10):
+        got = most_similar(*tables, "id", threshold=0.5, short=short).collect()
+        assert {tuple(r.words): (-r.similarity, r.id) for r in got} == expected and len(got) == len(expected)
+
+
+def test_common_words_do_not_make_pairs_of_short_names(spark):
+    songs = spark.range(10).selectExpr("'the live' AS title", "concat('b', id) AS artist_name", "cast(id AS string) AS song_id")
+    wanted = spark.range(10).selectExpr("'the live' AS song", "concat('z', id) AS artist")
+    found = spelling_candidates(wanted, songs)
+    assert {(r.song_id, r.similarity) for r in found.collect()} == {("0", 0.5)}
+    # Short names meet by whole sets of common words, of which the catalogue keeps one song each.
+    assert re.search(r"Join \[part#\d+\], \[part#\d+\]", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_the_most_similar_song_is_suggested(spark):
     catalog = song_table(spark, [("S3", "Blue Sky", "Éva Lind"), ("S2", "blue sky", "éva lind"), ("S1", "Blue", "Lind"), ("S0", "...", "!!")])
     wanted = spark.createDataFrame([("Blue Skies", "Éva Lind", 4), ("Sky-Blue", "ÉVA (Lind)", 1), ("Other", "Words", 2), ("?", "!", 1)], "song string, artist string, plays long")
