@@ -27,10 +27,10 @@ from starmart.plans.star import (
     DIM_TIME_SQL,
     DIM_USER_SQL,
     FACT_ROWS_SQL,
-    LOG_FIELDS,
     TIERED_MATCH_SQL,
     artist_attributes,
     distinct_plays,
+    event_key,
     match_plays_tiered,
     dim_artist,
     dim_song,
@@ -188,9 +188,11 @@ def run_log_duplicate_events(spark: SparkSession, root: str) -> DataFrame:
     sees one row per file of an event and needs no distinct-count expansion.
     """
     log = read_table(spark, root, "listen_log")
-    per_file = log.groupBy(*LOG_FIELDS, "file_name").agg(F.count(F.lit(1)).alias("_n"))
+    event = ["ts", "userId", "sessionId", "itemInSession", "page"]
+    keyed = log.withColumns({f"_event{i}": key for i, key in enumerate(event_key())})
+    per_file = keyed.groupBy("_event0", "_event1", *event, "file_name").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        per_file.groupBy(*LOG_FIELDS)
+        per_file.groupBy("_event0", "_event1", *event)
         .agg(
             F.sum("_n").alias("copies"),
             F.count(F.lit(1)).alias("files"),
