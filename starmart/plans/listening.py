@@ -235,7 +235,7 @@ def run_approx_monthly_listeners(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_song_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of played length per month."""
-    plays = distinct_plays(_log(spark, root)).filter(F.col("length").isNotNull())
+    plays = distinct_plays(_log(spark, root), ["length", "ts"]).filter(F.col("length").isNotNull())
     y, m = year_month(F.col("ts"))
     q = F.percentile_approx("length", [0.5, 0.9], 10000)
     return plays.groupBy(y.alias("year"), m.alias("month")).agg(q.alias("_q")).select(
