@@ -79,4 +79,4 @@ def search_songs(catalog: DataFrame, plays: DataFrame, texts: Sequence[str]) ->
 
 def run_catalog_search(spark: SparkSession, root: str, texts: Sequence[str] = ("ster", "Guest ", " (live)", "feat.", "%")) -> DataFrame:
     """Artists and songs that contain one of the texts, whether the catalogue knows them, and how often they were played."""
-    return search_songs(read_table(spark, root, "song_catalog"), distinct_plays(read_table(spark, root, "listen_log")), texts)
+    return search_songs(read_table(spark, root, "song_catalog"), distinct_plays(read_table(spark, root, "listen_log"), ["artist", "song"]), texts)
