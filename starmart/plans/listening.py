@@ -65,7 +65,7 @@ def run_plays_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Plays per (weekday Sunday=0, UTC hour)."""
     parts = calendar_parts(F.col("ts"))
     return (
-        distinct_plays(_log(spark, root))
+        distinct_plays(_log(spark, root), ["ts"])
         .groupBy(parts["weekday"].alias("weekday"), parts["hour"].alias("hour"))
         .agg(F.count(F.lit(1)).alias("plays"))
     )
