@@ -226,7 +226,7 @@ def run_plays_by_load_period(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "listen_log")
     period = load_period(F.col("file_name"))
     y, m = year_month(F.col("ts"))
-    plays = log.filter(is_play()).select(*LOG_FIELDS, period.alias("_p")).dropDuplicates(["_p", *LOG_FIELDS])
+    plays = distinct_plays(log.withColumn("_p", period), ["_p", "ts"])
     return plays.groupBy(
         (F.col("_p") / 100).cast("smallint").alias("load_year"), (F.col("_p") % 100).cast("smallint").alias("load_month"),
         y.alias("event_year"), m.alias("event_month"),
