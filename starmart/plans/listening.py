@@ -98,7 +98,7 @@ def run_user_listening_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def run_plays_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Plays and distinct listeners per region code parsed from the location text."""
-    plays = distinct_plays(_log(spark, root))
+    plays = distinct_plays(_log(spark, root), ["location", "userId"])
     loc = F.col("location")
     region = F.when(loc.contains(","), F.trim(F.substring_index(loc, ",", -1)))
     codes = F.when(region.isNull(), F.array(F.lit(None).cast("string"))).otherwise(
