@@ -236,7 +236,7 @@ def run_plays_by_load_period(spark: SparkSession, root: str) -> DataFrame:
 def run_match_tier_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per event month, distinct plays matched in tier 1, in tier 2 and not at all, and the matched share."""
     log, catalog = _inputs(spark, root)
-    matched = match_plays_tiered(distinct_plays(log), catalog)
+    matched = match_plays_tiered(distinct_plays(log, ["ts", "song", "artist", "length"]), catalog)
     y, m = year_month(F.col("ts"))
     return matched.groupBy(y.alias("year"), m.alias("month")).agg(
         F.count_if(F.col("match_tier") == 1).alias("tier1"),

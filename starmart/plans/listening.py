@@ -49,7 +49,7 @@ def plays_per_month(log: DataFrame) -> DataFrame:
     """Distinct plays per UTC calendar month, newest month first."""
     y, m = year_month(F.col("ts"))
     return (
-        distinct_plays(log)
+        distinct_plays(log, ["ts"])
         .groupBy(y.alias("year"), m.alias("month"))
         .agg(F.count(F.lit(1)).alias("plays"))
         .orderBy(F.col("year").desc(), F.col("month").desc())
@@ -73,7 +73,7 @@ def run_plays_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 def run_plays_rollup_level_gender(spark: SparkSession, root: str) -> DataFrame:
     """Plays by (level, gender) with level subtotals and a grand total."""
-    plays = distinct_plays(_log(spark, root))
+    plays = distinct_plays(_log(spark, root), ["level", "gender"])
     return plays.rollup("level", "gender").agg(
         F.count(F.lit(1)).alias("plays"),
         (2 - F.grouping("level") - F.grouping("gender")).cast("int").alias("depth"),
@@ -82,7 +82,8 @@ def run_plays_rollup_level_gender(spark: SparkSession, root: str) -> DataFrame:
 
 def run_user_listening_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per-user plays, distinct songs, sessions, seconds, paid share, first and last play."""
-    plays = distinct_plays(_log(spark, root)).withColumn("user_id", numeric_user_id()).filter(
+    columns = ["userId", "song", "artist", "sessionId", "length", "level", "ts"]
+    plays = distinct_plays(_log(spark, root), columns).withColumn("user_id", numeric_user_id()).filter(
         F.col("user_id").isNotNull()
     )
     return plays.groupBy("user_id").agg(
@@ -189,7 +190,7 @@ def run_user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_session_gap_sessions(spark: SparkSession, root: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Sessions rebuilt from activity gaps longer than ``gap_ms`` per user."""
-    events = distinct_events(_log(spark, root)).select(
+    events = distinct_events(_log(spark, root), ["userId", "ts", "page"]).select(
         numeric_user_id().alias("user_id"), "ts", is_play().alias("_play")
     ).filter(F.col("user_id").isNotNull())
     numbered = gap_session_numbers(events, "user_id", "ts", gap_ms, _minute_bucket())
