@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.baskets import shared_baskets, top_partners
 from starmart.operators.similarity import most_similar, words_of
+from starmart.plans.models import numbered
 from starmart.plans.star import distinct_plays, is_play, match_plays_tiered
 from starmart.session import checkpoint_root
 from starmart.sources.tables import read_table
@@ -20,12 +21,14 @@ def also_played(plays: DataFrame, n: int = 10) -> DataFrame:
     ``plays`` hold ``session_id`` and ``song_id``; how often a session plays a song does
     not matter.  ``share`` is the part of the song's sessions that the partner is in.
     """
-    held = plays.select("session_id", "song_id").dropna().distinct()
-    top = top_partners(shared_baskets(held, "session_id", "song_id"), n)
-    sessions = held.groupBy(F.col("song_id").alias("item")).agg(F.count(F.lit(1)).alias("all"))
-    return top.join(sessions, "item").select(
-        F.col("item").alias("song_id"), "rank", F.col("partner").alias("partner_id"), F.col("baskets").alias("sessions"),
-        (F.col("baskets") / F.col("all")).alias("share"),
+    checkpoint_root(plays.sparkSession)
+    held = plays.select("session_id", "song_id").dropna().distinct().checkpoint()
+    # Pairs are many, so they hold numbers, in the order of the ids.
+    songs = numbered(held.groupBy("song_id").agg(F.count(F.lit(1)).alias("all")), [F.col("song_id")], "item")
+    top = top_partners(shared_baskets(held.join(songs, "song_id"), "session_id", "item"), n)
+    partners = songs.select(F.col("item").alias("partner"), F.col("song_id").alias("partner_id"))
+    return top.join(songs, "item").join(partners, "partner").select(
+        "song_id", "rank", "partner_id", F.col("baskets").alias("sessions"), (F.col("baskets") / F.col("all")).alias("share")
     )
 
 

@@ -80,6 +80,8 @@ def test_a_session_with_many_songs_is_many_pieces_of_work(spark):
     plan = shared._jdf.queryExecution().executedPlan().toString()
     # Both sides are dealt by block, not only by session.
     assert len(re.findall(r"hashpartitioning\(basket#\d+L?, row#\d+, column#\d+", plan)) >= 2
+    # A pair is counted, and shuffled, in one direction only.
+    assert re.search(r"hashpartitioning\(_groupingexpression|hashpartitioning\(a#|hashpartitioning\(least", plan)
 
 
 def test_search_takes_every_character_as_it_is(spark):
