@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 from starmart.plans.audits import run_log_duplicate_events
-from starmart.plans.star import LOG_FIELDS, distinct_plays
-from tests.events import event, log_table
+from starmart.plans.models import heard_songs
+from starmart.plans.star import LOG_FIELDS, distinct_plays, fact_without_ids
+from tests.events import event, log_table, song_table
 
 
 def test_kept_columns_do_not_merge_events(spark):
@@ -26,3 +27,14 @@ def test_copies_are_counted_by_event_and_file(spark, tmp_path):
     copies = run_log_duplicate_events(spark, str(tmp_path))
     assert [(r.ts, r.copies, r.files, r.first_file, r.last_file) for r in copies.collect()] == [(1, 3, 2, "a", "b")]
     assert "userAgent#" not in "".join(re.findall(r"keys=\[(.*?)\]", copies._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_facts_and_heard_songs_group_only_what_they_need(spark):
+    log = log_table(spark, [event(1), event(1), event(1, status=307), event(2, song="Other")])
+    songs = song_table(spark, [("S1", "Song", "Artist")])
+    heard = heard_songs(log, songs)
+    assert [tuple(r) for r in heard.collect()] == [(7, 1, "S1", 2)]
+    assert fact_without_ids(log, songs).count() == 3
+    for table, unused in ((heard, ("lastName", "userAgent", "location")), (fact_without_ids(log, songs), ("lastName", "auth", "registration"))):
+        keys = "".join(re.findall(r"keys=\[(.*?)\]", table._jdf.queryExecution().executedPlan().toString()))
+        assert "song#" in keys and not any(f"{c}#" in keys for c in unused)
