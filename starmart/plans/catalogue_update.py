@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.loads import in_partitions_of, rewrite_table, update_from_join
-from starmart.plans.star import FACT_COLUMNS, dim_artist, dim_song, fact_rows, keyed_distinct_plays, match_plays_tiered, with_songplay_ids
-from starmart.session import checkpoint_root
+from starmart.operators.loads import in_partitions_of
+from starmart.plans.star import FACT_COLUMNS, dim_artist, dim_song, fact_songplays, match_plays_tiered
+from starmart.session import checkpoint_root, scratch_dir
 from starmart.sources.files import write_parquet, write_parquet_partitioned
 
 MONTH = ["year", "month"]
+PARTS = [*MONTH, "settled"]
 
 
 @dataclass(frozen=True)
 class CatalogueStore:
     """The song files taken in so far, the tables made of them, and the facts.
 
-    ``unmatched`` keeps title, artist and length of the plays that had no song when they
-    were loaded, since the fact table does not hold them.
+    ``fact_songplays`` is stored by month and by ``settled``: whether a play had its song when
+    it was loaded.  The others keep title, artist and length while they have none, so that a
+    later catalogue can be searched for them; ``given_by`` names the run that found their song.
     """
 
     root: str
@@ -38,11 +41,9 @@ def load_catalogue_star(log: DataFrame, catalog: DataFrame, store: CatalogueStor
     """Fill the store from the activity log and a first catalogue."""
     write_parquet(catalog, store.path("song_files"))
     _write_dimensions(catalog, store)
-    matched = match_plays_tiered(with_songplay_ids(keyed_distinct_plays(log)), catalog)
-    write_parquet_partitioned(fact_rows(matched), store.path("fact_songplays"), MONTH)
-    texts = matched.filter("song_id IS NULL")
-    month = [(F.col("_yyyymm") / 100).cast("smallint").alias("year"), (F.col("_yyyymm") % 100).cast("smallint").alias("month")]
-    write_parquet_partitioned(texts.select("songplay_id", "song", "artist", "length", *month), store.path("unmatched"), MONTH)
+    facts = fact_songplays(log, catalog, keep_open_texts=True)
+    stored = facts.withColumns({"given_by": F.lit(None).cast("string"), "settled": F.col("song_id").isNotNull()})
+    write_parquet_partitioned(stored, store.path("fact_songplays"), PARTS, in_order=True)
 
 
 def take_in_songs(delivery: DataFrame, store: CatalogueStore) -> DataFrame:
@@ -50,7 +51,7 @@ def take_in_songs(delivery: DataFrame, store: CatalogueStore) -> DataFrame:
 
     Files that the store knows by name are not added again.  Plays without a song are
     matched against the whole catalogue; those with one keep it.  Only the months of newly
-    matched plays are rewritten, and a second run changes nothing.
+    matched plays are rewritten, without the plays that are settled, and a second run changes nothing.
 
     Returns the fact rows, with ``newly_matched`` for those that this run gave a song.
     """
@@ -62,18 +63,17 @@ def take_in_songs(delivery: DataFrame, store: CatalogueStore) -> DataFrame:
     catalog = spark.read.parquet(store.path("song_files"))
     _write_dimensions(catalog, store)
 
-    fact = store.path("fact_songplays")
-    open_plays = spark.read.parquet(fact).filter("song_id IS NULL").select("songplay_id")
-    texts = spark.read.parquet(store.path("unmatched")).join(open_plays, "songplay_id", "left_semi")
-    found = match_plays_tiered(texts, catalog).filter("song_id IS NOT NULL")
-    found = found.select("songplay_id", F.col("song_id").alias("new_song"), F.col("artist_id").alias("new_artist"), *MONTH).checkpoint()
-    touched = in_partitions_of(found, MONTH)
-    new = found.drop(*MONTH)
-    if touched is not None:
-        def with_songs(rows: DataFrame) -> DataFrame:
-            return update_from_join(rows, new, ["songplay_id"], {"song_id": "new_song", "artist_id": "new_artist"})
-
-        rewrite_table(spark, fact, with_songs, by=MONTH, where=touched)
-    after = spark.read.parquet(fact).join(new.select("songplay_id", F.lit(True).alias("newly_matched")), "songplay_id", "left")
-    typed = after.withColumns({c: F.col(c).cast("smallint") for c in MONTH})
-    return typed.select(*[c for c in FACT_COLUMNS if c != "songplay_id"], F.coalesce("newly_matched", F.lit(False)).alias("newly_matched"))
+    fact, run = store.path("fact_songplays"), uuid.uuid4().hex
+    late = spark.read.parquet(fact).filter(~F.col("settled").cast("boolean"))
+    searched = match_plays_tiered(late.filter("song_id IS NULL").drop("song_id", "artist_id"), catalog)
+    has_song = F.col("song_id").isNotNull()
+    searched = searched.withColumns({"given_by": F.when(has_song, run)} | {c: F.when(~has_song, F.col(c)) for c in ("song", "artist", "length")})
+    with scratch_dir(spark, "searched_plays") as staged:
+        write_parquet(late.filter(has_song).unionByName(searched.select(*late.columns)), staged)
+        rows = spark.read.parquet(staged)
+        touched = in_partitions_of(rows.filter(F.col("given_by") == run), MONTH)
+        if touched is not None:
+            months = rows.filter(touched).hint("rebalance", *MONTH).write.mode("overwrite")
+            months.option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(fact)
+    after = spark.read.parquet(fact).withColumns({c: F.col(c).cast("smallint") for c in MONTH})
+    return after.select(*[c for c in FACT_COLUMNS if c != "songplay_id"], F.col("given_by").eqNullSafe(run).alias("newly_matched"))
