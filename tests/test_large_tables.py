@@ -41,3 +41,18 @@ def _songs(spark):
 def test_open_plays_keep_their_texts(spark):
     fact = fact_songplays(_log(spark), _songs(spark), keep_open_texts=True)
     assert fact.filter(F.col("song_id").isNull() == F.col("song").isNull()).count() == 0
+
+
+def test_times_are_compared_in_all_tasks(spark, tmp_path, monkeypatch):
+    tasks, matched = {}, migration.matched_rows
+
+    def watched(left, right):
+        rows = matched(left, right)
+        tasks[left.columns[0]] = rows.rdd.getNumPartitions()
+        return rows
+
+    monkeypatch.setattr(migration, "matched_rows", watched)
+    monkeypatch.setattr(migration, "fact_without_ids", lambda log, catalog, matcher=None: log.select("ts", "userId", "sessionId").toDF("start", "user_id", "session_id").withColumn("start_time", F.col("start")))
+    with _setting(spark, "spark.sql.shuffle.partitions", "6"):
+        migration.compare_star_policies(_log(spark), _songs(spark), str(tmp_path / "report"))
+    assert tasks["start_time"] == 6
