@@ -56,3 +56,16 @@ def test_times_are_compared_in_all_tasks(spark, tmp_path, monkeypatch):
     with _setting(spark, "spark.sql.shuffle.partitions", "6"):
         migration.compare_star_policies(_log(spark), _songs(spark), str(tmp_path / "report"))
     assert tasks["start_time"] == 6
+
+
+def test_types_are_inferred_from_lines_and_settings_are_restored(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "1.json").write_text('{"n": 1, "t": "x"}\n')
+    (tmp_path / "a" / "2.json").write_text('{"n": 2.5}\n\n')
+    (tmp_path / "a" / "notes.txt").write_text("no song\n")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    found = scan_json_inferred(spark, str(tmp_path))
+    assert dict(found.dtypes)["n"] == "double" and found.count() == 2 and found.select("_file").distinct().count() == 2
+    with many_small_files(spark):
+        assert spark.conf.get("spark.sql.files.openCostInBytes") != before
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
