@@ -137,13 +137,13 @@ def rewrite_table(
 
     ``where`` selects partitions; only these are read and replaced.  The new state is
     complete in a folder of its own before the table is touched, and that folder is
-    removed once the table holds it.
+    removed once the table holds it.  It has the same partitions, so that the rows lie
+    together when the table is written, without a shuffle.
     """
     stored = spark.read.parquet(path)
     with scratch_dir(spark, "rewrite") as staged:
-        change(stored if where is None else stored.filter(where)).write.parquet(staged)
-        new = spark.read.parquet(staged)
-        writer = (new.hint("rebalance", *by) if by else new).write.mode("overwrite").partitionBy(*by)
+        change(stored if where is None else stored.filter(where)).write.partitionBy(*by).parquet(staged)
+        writer = spark.read.parquet(staged).write.mode("overwrite").partitionBy(*by)
         writer.option("partitionOverwriteMode", "static" if where is None else "dynamic").parquet(path)
 
 

@@ -42,7 +42,7 @@ def load_user_tables(log: DataFrame, lines: DataFrame, catalog: DataFrame, table
     write_parquet(log, tables.path("listen_log"))
     write_parquet(lines, tables.path("log_lines"))
     write_parquet(dim_user(log), tables.path("dim_user"))
-    write_parquet_partitioned(fact_songplays(log, catalog), tables.path("fact_songplays"), ["year", "month"])
+    write_parquet_partitioned(fact_songplays(log, catalog), tables.path("fact_songplays"), ["year", "month"], in_order=True)
 
 
 def cancelled_users(log: DataFrame, lines: DataFrame) -> DataFrame:

@@ -69,3 +69,12 @@ def test_types_are_inferred_from_lines_and_settings_are_restored(spark, tmp_path
     with many_small_files(spark):
         assert spark.conf.get("spark.sql.files.openCostInBytes") != before
     assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
+def test_rewritten_partitions_are_not_shuffled(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(90).withColumn("part", F.col("id") % 3).write.partitionBy("part").parquet(path)
+    seen = []
+    rewrite_table(spark, path, lambda t: seen.append(t) or t.withColumn("id", F.col("id") + 1), by=["part"])
+    back = spark.read.parquet(path)
+    assert len(seen) == 1 and back.agg(F.sum("id")).first()[0] == sum(range(1, 91)) and back.filter("(id - 1) % 3 = part").count() == 90
