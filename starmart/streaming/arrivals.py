@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.time import year_month
 from starmart.session import checkpoint_root
-from starmart.sources.files import read_if_present
+from starmart.sources.files import path_exists, read_if_present
 
 # The first and last millisecond of the years 1 to 9999.
 CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
@@ -65,30 +65,31 @@ class ArrivedRows:
         """All stored rows with their ``year``, ``month`` and ``batch``; no rows if nothing has arrived."""
         return read_if_present(spark, self.path, f"{self.schema}, year smallint, month smallint, batch string")
 
-    def add(self, rows: DataFrame, batch: str) -> DataFrame:
+    def add(self, rows: DataFrame, batch: str, complete: Callable[[DataFrame], DataFrame] = lambda new: new) -> DataFrame:
         """Append the rows that are not stored yet and return them.
 
         Only months that the batch holds are searched, and in them only the span of
-        time that it covers.
+        time that it covers.  ``complete`` may add columns to the new rows before they are
+        stored; rows that are known need none.
         """
         spark = rows.sparkSession
         year, month = calendar_month(F.col("ts"))
-        new = rows.dropDuplicates(["key"]).withColumns({"year": year, "month": month}).checkpoint()
-        spans = new.groupBy("year", "month").agg(F.min("ts").alias("first"), F.max("ts").alias("last")).collect()
-        if spans:
+        dated = rows.withColumns({"year": year, "month": month})
+        spans = dated.groupBy("year", "month").agg(F.min("ts").alias("first"), F.max("ts").alias("last")).collect()
+        new = dated.dropDuplicates(["key"])
+        if spans and path_exists(spark, self.path):
             reached = reduce(or_, (
                 F.col("year").eqNullSafe(F.lit(s.year)) & F.col("month").eqNullSafe(F.lit(s.month)) & F.col("ts").between(s.first, s.last)
                 for s in map(_Span.of, spans)
             ))
-            stored = self.read(spark).filter(reached & (F.col("batch") != batch))
+            stored = self.read(spark).filter(reached & (F.col("batch") != batch)).select("key")
             # The batch is the small side: it first picks the few stored rows that matter.
-            repeated = stored.join(new.select("key"), "key", "left_semi").select("key")
-            new = new.join(repeated, "key", "left_anti").checkpoint()
+            new = new.join(stored.join(rows.select("key"), "key", "left_semi"), "key", "left_anti")
         (
-            new.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            complete(new).withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month", "batch").parquet(self.path)
         )
-        return new
+        return self.read(spark).filter(F.col("batch") == batch).drop("batch")
 
 
 @dataclass(frozen=True)

@@ -143,14 +143,15 @@ def play_facts_stream(
     checkpoint_root(spark)
     lookup = tiered_song_lookup(catalog).checkpoint()
 
-    def append(batch: DataFrame, name: str) -> None:
-        matched = match_with_lookup(batch, lookup, F.trim("song"), F.trim("artist"), F.col("length"))
-        _facts(table).add(matched.select(
-            event_fingerprint().alias("key"), "ts", numeric_user_id().alias("user_id"), "level", "song_id", "artist_id",
-            F.col("sessionId").try_cast("int").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
-        ), name)
-
-    process_arrivals(read_log_stream(spark, source, files_per_batch).filter(is_play()), checkpoint, append)
+    plays = read_log_stream(spark, source, files_per_batch).filter(is_play()).select(
+        event_fingerprint().alias("key"), "ts", numeric_user_id().alias("user_id"), "level", F.col("sessionId").try_cast("int").alias("session_id"),
+        "location", F.col("userAgent").alias("user_agent"), "song", "artist", "length",
+    )
+
+    def with_song(new: DataFrame) -> DataFrame:
+        return match_with_lookup(new, lookup, F.trim("song"), F.trim("artist"), F.col("length")).drop("song", "artist", "length", "match_tier")
+
+    process_arrivals(plays, checkpoint, lambda batch, name: _facts(table).add(batch, name, with_song))
 
 
 def read_play_facts(spark: SparkSession, table: str) -> DataFrame:

@@ -78,3 +78,17 @@ def test_rewritten_partitions_are_not_shuffled(spark, tmp_path):
     rewrite_table(spark, path, lambda t: seen.append(t) or t.withColumn("id", F.col("id") + 1), by=["part"])
     back = spark.read.parquet(path)
     assert len(seen) == 1 and back.agg(F.sum("id")).first()[0] == sum(range(1, 91)) and back.filter("(id - 1) % 3 = part").count() == 90
+
+
+def test_only_new_rows_are_completed(spark, tmp_path):
+    table = ArrivedRows(str(tmp_path / "rows"), "key string, ts bigint, seen boolean")
+    rows = [("a", 1), ("b", 2)]
+    seen = []
+
+    def complete(new):
+        seen.append(sorted(r.key for r in new.collect()))
+        return new.withColumn("seen", F.lit(True))
+
+    table.add(spark.createDataFrame(rows[:1], "key string, ts bigint"), "run-1", complete)
+    table.add(spark.createDataFrame(rows, "key string, ts bigint"), "run-2", complete)
+    assert seen == [["a"], ["b"]] and table.read(spark).filter("seen").count() == 2
