@@ -17,7 +17,8 @@ from starmart.operators.loads import VersionedTable, append_missing, replace_par
 from starmart.plans.jobs import LOG_EVENT_SCHEMA, SONG_FILE_SCHEMA, period_prefix
 from starmart.plans.log_ingest import parse_object
 from starmart.plans.star import dim_artist, dim_song, dim_time, fact_without_ids, latest_user_plays, latest_user_rows
-from starmart.sources.files import path_exists, scan_json_tree, write_parquet
+from starmart.session import scratch_dir
+from starmart.sources.files import many_small_files, path_exists, scan_json_tree, write_parquet
 
 _FIRST_KEY = re.compile(r"""\$(?:\.([^.\[\]]+)|\['([^']+)'\])(.*)""", re.DOTALL)
 
@@ -70,11 +71,15 @@ def load_month_folder(spark: SparkSession, root: str, out: str, year: int, month
     staged_path, period = f"{out}/stage_events", f"{year:04d}{month:02d}"
     write_parquet(stage_month_folder(spark, root, year, month, paths), staged_path)
     staged = spark.read.parquet(staged_path)
-    songs = scan_json_tree(spark, f"{root}/song_data", SONG_FILE_SCHEMA)
-    replace_partition(fact_without_ids(staged, songs), f"{out}/fact_songplays", {"period": period})
+    with scratch_dir(spark, "parsed_songs") as parsed:
+        # The song files are opened once; three tables are made of them.
+        with many_small_files(spark):
+            write_parquet(scan_json_tree(spark, f"{root}/song_data", SONG_FILE_SCHEMA), parsed)
+        songs = spark.read.parquet(parsed)
+        replace_partition(fact_without_ids(staged, songs), f"{out}/fact_songplays", {"period": period})
+        write_parquet(dim_song(songs), f"{out}/dim_song")
+        write_parquet(dim_artist(songs), f"{out}/dim_artist")
 
-    write_parquet(dim_song(songs), f"{out}/dim_song")
-    write_parquet(dim_artist(songs), f"{out}/dim_artist")
     users = VersionedTable(spark, f"{out}/dim_user")
     batch, current = latest_user_plays(staged), users.read()
     users.write(batch if current is None else latest_user_rows(current.unionByName(batch)))

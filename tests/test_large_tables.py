@@ -92,3 +92,13 @@ def test_only_new_rows_are_completed(spark, tmp_path):
     table.add(spark.createDataFrame(rows[:1], "key string, ts bigint"), "run-1", complete)
     table.add(spark.createDataFrame(rows, "key string, ts bigint"), "run-2", complete)
     assert seen == [["a"], ["b"]] and table.read(spark).filter("seen").count() == 2
+
+
+def test_song_files_are_parsed_once(spark, tmp_path, monkeypatch):
+    scans = []
+    for module in (month_folder, jobs):
+        monkeypatch.setattr(module, "write_parquet", lambda df, path, write=module.write_parquet: (scans.append(len([f for f in df.inputFiles() if "song_data" in f])), write(df, path))[1])
+    _songs(spark).drop("file_name").repartition(3).write.json(str(tmp_path / "raw" / "song_data"))
+    month_folder.load_month_folder(spark, str(tmp_path / "raw"), str(tmp_path / "out"), 2018, 11, {"ts": "$.ts"})
+    assert sum(n > 0 for n in scans) == 1
+    assert spark.read.parquet(str(tmp_path / "out" / "dim_song")).count() == 5
