@@ -102,3 +102,10 @@ def test_song_files_are_parsed_once(spark, tmp_path, monkeypatch):
     month_folder.load_month_folder(spark, str(tmp_path / "raw"), str(tmp_path / "out"), 2018, 11, {"ts": "$.ts"})
     assert sum(n > 0 for n in scans) == 1
     assert spark.read.parquet(str(tmp_path / "out" / "dim_song")).count() == 5
+
+
+def test_loads_write_facts_as_they_lie(spark, tmp_path):
+    store = jobs.StarStore(str(tmp_path / "star"))
+    rows = jobs.backfill(spark, _log(spark), _songs(spark), store, (2018, 11), (2018, 12), fail_on_check=False).collect()
+    assert {(r.month, r.fact_rows) for r in rows} == {(11, 400), (12, 0)}
+    assert store.read_fact(spark).select("songplay_id").distinct().count() == 400
