@@ -27,7 +27,7 @@ def run_fact_songplays(spark: SparkSession, root: str) -> DataFrame:
     """Build the songplays fact and write it partitioned by year and month; returns it as read back."""
     fact = fact_songplays(read_table(spark, root, "listen_log"), read_table(spark, root, "song_catalog"))
     path = work_dir(spark, "fact_songplays")
-    write_parquet_partitioned(fact, path, ["year", "month"])
+    write_parquet_partitioned(fact, path, ["year", "month"], in_order=True)
     back = spark.read.parquet(path)
     return back.select(
         *[F.col(c).cast("smallint").alias(c) if c in ("year", "month") else F.col(c) for c in fact.columns]

@@ -109,3 +109,11 @@ def test_loads_write_facts_as_they_lie(spark, tmp_path):
     rows = jobs.backfill(spark, _log(spark), _songs(spark), store, (2018, 11), (2018, 12), fail_on_check=False).collect()
     assert {(r.month, r.fact_rows) for r in rows} == {(11, 400), (12, 0)}
     assert store.read_fact(spark).select("songplay_id").distinct().count() == 400
+
+
+def test_facts_lie_in_order_of_months_after_a_shuffled_match(spark):
+    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        fact = fact_songplays(_log(spark), _songs(spark))
+        places = fact.select(F.spark_partition_id().alias("task"), "year", "month").distinct().collect()
+    assert fact.count() == 400 and fact.filter("song_id IS NULL").count() == sum(i % 7 > 4 for i in range(400))
+    assert len(places) <= len({p.task for p in places}) + len({(p.year, p.month) for p in places}) - 1
