@@ -117,3 +117,8 @@ def test_facts_lie_in_order_of_months_after_a_shuffled_match(spark):
         places = fact.select(F.spark_partition_id().alias("task"), "year", "month").distinct().collect()
     assert fact.count() == 400 and fact.filter("song_id IS NULL").count() == sum(i % 7 > 4 for i in range(400))
     assert len(places) <= len({p.task for p in places}) + len({(p.year, p.month) for p in places}) - 1
+
+
+def test_a_fact_that_is_used_again_is_not_matched_again(spark):
+    fact = fact_songplays(_log(spark), _songs(spark))
+    assert "_k_title" not in fact._jdf.queryExecution().executedPlan().toString()
