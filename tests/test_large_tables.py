@@ -71,6 +71,30 @@ def test_types_are_inferred_from_lines_and_settings_are_restored(spark, tmp_path
     assert spark.conf.get("spark.sql.files.openCostInBytes") == before
 
 
+def test_song_files_are_opened_once_and_read_as_they_are(spark, tmp_path):
+    lines = ['\ufeff{"n": 1, "a.b": "x"}', '[{"n": 2}, {"n": 3}]', "[]", " ", "{broken"]
+    for i, line in enumerate(lines):
+        (tmp_path / f"{i}.json").write_text(line + "\n", encoding="utf-8")
+    found = scan_json_inferred(spark, str(tmp_path))
+    assert not [f for f in found.inputFiles() if f.endswith(".json")]
+    rows = {(r["n"], r["a.b"], r["_corrupt_record"], r["_file"][-6:]) for r in found.collect()}
+    assert rows == {(1, "x", None, "0.json"), (2, None, None, "1.json"), (3, None, None, "1.json"), (None, None, "{broken", "4.json")}
+
+
+def test_tasks_do_not_send_lists_of_small_files(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / str(i)).mkdir()
+        (tmp_path / str(i) / "song.json").write_text("{}\n")
+    spark.sparkContext.setJobGroup("small-files", "listing")
+    try:
+        with many_small_files(spark):
+            files = spark.read.option("recursiveFileLookup", "true").text(str(tmp_path))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("small-files")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert files.count() == 40
+
+
 def test_rewritten_partitions_are_not_shuffled(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.range(90).withColumn("part", F.col("id") % 3).write.partitionBy("part").parquet(path)
