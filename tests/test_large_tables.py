@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from starmart.operators.loads import rewrite_table
-from starmart.plans import jobs, migration, month_folder
+from starmart.plans import jobs, migration, month_folder, star
 from starmart.plans.star import fact_songplays
 from starmart.sources.files import many_small_files, scan_json_inferred
 from starmart.streaming.arrivals import ArrivedRows
@@ -146,3 +146,11 @@ def test_facts_lie_in_order_of_months_after_a_shuffled_match(spark):
 def test_a_fact_that_is_used_again_is_not_matched_again(spark):
     fact = fact_songplays(_log(spark), _songs(spark))
     assert "_k_title" not in fact._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_sort_orders_facts_and_removes_copies(spark, monkeypatch):
+    seen, number = [], star._numbered_ranges
+    monkeypatch.setattr(star, "_numbered_ranges", lambda ranges: seen.append(ranges) or number(ranges))
+    assert fact_songplays(_log(spark), _songs(spark)).count() == 400
+    after_shuffle = seen[0]._jdf.queryExecution().executedPlan().toString().split("rangepartitioning")[0]
+    assert "Aggregate" not in after_shuffle and after_shuffle.count("Sort [") == 1
