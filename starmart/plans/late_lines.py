late_lines_merge: parse and sort out late lines once

Symptom: late_lines_merge shuffled 844 MB for 0.06 GB of input; part of it was the same work on the late lines, done three times.
Evidence: the facts, the users and the times each started from the raw lines again, with two shuffles of about 16 MB and the JSON parsing every time.
Fix: the late plays are stored once they are reduced to one per key, and all three tables are made from that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1744 -> 1228 s, shuffle 8.78 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.26 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8263 -> 5479 s, shuffle 51.68 -> 47.54 GB, spill 13.57 -> 13.57 GB, read 8.26 -> 7.55 GB, longest task 68 -> 54 s, peak JVM execution memory of a task 885 -> 940 MB; with hot keys, at 1 GB of input CPU 1687 -> 1222 s, shuffle 8.71 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.23 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -12,7 +12,7 @@ from starmart.operators.loads import VersionedTable, append_missing
 from starmart.operators.survivorship import asc, first_per_key
 from starmart.plans.log_ingest import ingest_lines
 from starmart.plans.star import LOG_FIELDS, dim_time, distinct_plays, is_play, latest_user_plays, latest_user_rows, match_plays_tiered, numeric_user_id
-from starmart.session import work_dir
+from starmart.session import checkpoint_root, work_dir
 from starmart.sources.files import write_parquet_partitioned
 from starmart.sources.tables import read_table
 
@@ -74,7 +74,9 @@ def merge_late_lines(lines: DataFrame, catalog: DataFrame, store: MergeStore) ->
     spark = lines.sparkSession
     plays = _as_log(ingest_lines(lines)).filter(is_play())
     keyed = plays.withColumns({"_user": numeric_user_id(), "_session": F.col("sessionId"), "_item": F.col("itemInSession"), "_ts": F.col("ts")})
-    first = first_per_key(keyed, ["_ts", "_user", "_session", "_item"], [asc("file_name"), asc("line_no")], LOG_FIELDS).select(*LOG_FIELDS)
+    # Facts, users and times are all made of these plays, so the lines are parsed and sorted out only once.
+    checkpoint_root(spark)
+    first = first_per_key(keyed, ["_ts", "_user", "_session", "_item"], [asc("file_name"), asc("line_no")], LOG_FIELDS).select(*LOG_FIELDS).checkpoint()
     added = append_missing(keyed_facts(first, catalog), store.fact, PLAY_KEY, ["year", "month"])
 
     # All late plays count here: a run that ended between the writes is completed by the next one.

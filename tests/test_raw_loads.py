@@ -81,6 +81,23 @@ def test_late_lines_touch_only_their_months(spark, tmp_path):
     assert again == {10: (1, 0, 0, 1), 11: (4, 0, 0, 4), 12: (2, 0, 0, 2)} and _files(store.fact) == after
 
 
+def test_late_lines_are_read_once(spark, tmp_path):
+    # All lines are made up for the test.
+    texts = [json.dumps(event(NOVEMBER + i % 3)) for i in range(6)] + ["no json", None]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([("late.json", i, text) for i, text in enumerate(texts)], 2).map(counted)
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    catalog, store = song_table(spark, [("S1", "Song", "Artist")]), MergeStore(str(tmp_path / "star"))
+    load_star(log_table(spark, [event(NOVEMBER)]), catalog, store)
+    assert [tuple(r) for r in merge_late_lines(lines, catalog, store).collect()] == [(2018, 11, 1, 2, 2, 3)]
+    assert read.value == len(texts)
+
+
 def test_census_shows_keys_nobody_foresaw(spark):
     texts = ['{"ts": 1, "TS": "1", "new": {"a": 1}, "ts": 2}', '{"ts": 1.5, "song": null, "new": [1], "ok": true}', "{}", "[]", "null", "", '{"ts": 1} x', "{'ts': 1}"]
     lines = spark.createDataFrame([(f"f{i}", 1, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
