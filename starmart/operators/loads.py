@@ -131,7 +131,8 @@ def in_partitions_of(rows: DataFrame, by: Sequence[str]) -> Column | None:
 
 
 def rewrite_table(
-    spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame], by: Sequence[str] = (), where: Column | None = None
+    spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame], by: Sequence[str] = (), where: Column | None = None,
+    keeps_partitions: bool = False,
 ) -> None:
     """Replace a stored table, partitioned ``by``, with what ``change`` makes of it, and keep no earlier copy.
 
@@ -139,10 +140,18 @@ def rewrite_table(
     complete in a folder of its own before the table is touched, and that folder is
     removed once the table holds it.  It has the same partitions, so that the rows lie
     together when the table is written, without a shuffle.
+
+    ``keeps_partitions`` says that ``change`` leaves rows in every partition.  The new
+    files of all partitions are then complete before Spark moves them into the place of
+    the old ones, so the rows are read and written once instead of twice.
     """
     stored = spark.read.parquet(path)
+    changed = change(stored if where is None else stored.filter(where))
+    if by and keeps_partitions:
+        changed.write.mode("overwrite").partitionBy(*by).option("partitionOverwriteMode", "dynamic").parquet(path)
+        return
     with scratch_dir(spark, "rewrite") as staged:
-        change(stored if where is None else stored.filter(where)).write.partitionBy(*by).parquet(staged)
+        changed.write.partitionBy(*by).parquet(staged)
         writer = spark.read.parquet(staged).write.mode("overwrite").partitionBy(*by)
         writer.option("partitionOverwriteMode", "static" if where is None else "dynamic").parquet(path)
 

@@ -86,7 +86,7 @@ def erase_cancelled_users(spark: SparkSession, tables: UserTables) -> DataFrame:
     listed, log_path = tables.path("users_to_erase"), tables.path("listen_log")
     found = cancelled_users(spark.read.parquet(log_path), spark.read.parquet(tables.path("log_lines")))
     found.write.mode("append").parquet(listed)
-    users = read_if_present(spark, listed, "user_id int").distinct()
+    users = read_if_present(spark, listed, "user_id int").distinct().checkpoint()
     if users.isEmpty():
         return spark.read.parquet(log_path)
 
@@ -95,7 +95,7 @@ def erase_cancelled_users(spark: SparkSession, tables: UserTables) -> DataFrame:
     rewrite_table(spark, tables.path("dim_user"), lambda t: t.join(users, "user_id", "left_anti"))
     rewrite_table(
         spark, tables.path("fact_songplays"), lambda t: without_person(t, F.col("user_id"), users, dict.fromkeys(PERSONAL_FACT_FIELDS, nothing)),
-        by=["year", "month"],
+        by=["year", "month"], keeps_partitions=True,
     )
     rewrite_table(spark, tables.path("log_lines"), lambda t: without_lines_of(t, users))
     rewrite_table(spark, log_path, lambda t: without_person(t, numeric_user_id(), users, log_fields))

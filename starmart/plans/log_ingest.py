@@ -29,15 +29,22 @@ STAGED_TYPES = {
 STAGED_COLUMNS = [f.lower() for f in LOG_FIELDS]
 
 
+def _single_object(line: Column, value_type: str) -> Column:
+    """An array that holds the JSON object in ``line``; null when the line is not exactly one value.
+
+    The line is read as the content of an array, so text after the object, a second object
+    and an unfinished one all show.
+    """
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<map<string,{value_type}>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found)
+
+
 def parse_object(line: Column, value_type: str = "string") -> Column:
     """The JSON object in ``line`` as a map; null when the line is not exactly one object.
 
-    Values come as text, or as ``variant`` where their types matter.  The line is read
-    as the content of an array, so text after the object, a second object and an
-    unfinished one all show.
+    Values come as text, or as ``variant`` where their types matter.
     """
-    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<map<string,{value_type}>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, F.try_element_at(found, F.lit(1)))
+    return F.try_element_at(_single_object(line, value_type), F.lit(1))
 
 
 def field_ignoring_case(m: Column, name: str) -> Column:
@@ -74,8 +81,12 @@ def staged_fields(parsed: Column) -> list[Column]:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_obj`` (parsed map) and ``reason`` (null, 'not_json' or 'no_ts') to raw lines."""
-    parsed = lines.withColumn("_obj", parse_object(F.col("line")))
+    """Add ``_obj`` (parsed map) and ``reason`` (null, 'not_json' or 'no_ts') to raw lines.
+
+    The array is exploded, so that filters on the reason use the parsed map.  With a plain
+    column they would parse the line again for every use of it.
+    """
+    parsed = lines.select("*", F.explode_outer(_single_object(F.col("line"), "string")).alias("_obj"))
     ts_text = field_ignoring_case(F.col("_obj"), "ts")
     reason = F.when(F.col("_obj").isNull(), F.lit("not_json")).when(
         ts_text.isNull() | ~_whole_number(ts_text), F.lit("no_ts")

@@ -197,3 +197,9 @@ def test_only_lines_that_are_one_object_count(spark):
     }
     lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
     assert {r.line: r.reason for r in classify_lines(lines).collect()} == texts
+
+
+def test_filters_do_not_parse_lines_again(spark, tmp_path):
+    spark.createDataFrame([("f", 1, "{}")], "file_name string, line_no long, line string").write.parquet(str(tmp_path / "lines"))
+    plan = ingest_lines(spark.read.parquet(str(tmp_path / "lines")))._jdf.queryExecution().optimizedPlan()
+    assert "from_json" not in "".join(x for x in plan.toString().splitlines() if "Filter" in x)

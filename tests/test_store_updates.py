@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from starmart.operators.compare import key_differences, matched_rows
+from starmart.operators.loads import rewrite_table, update_where
 from starmart.plans.catalogue_update import CatalogueStore, load_catalogue_star, take_in_songs
 from starmart.plans.erasure import UserTables, erase_cancelled_users, load_user_tables
 from starmart.plans.migration import compare_star_policies
@@ -89,6 +92,17 @@ def test_a_run_that_was_cut_short_is_completed(spark, tmp_path):
     assert sorted(r.userId for r in erase_cancelled_users(spark, tables).collect()) == ["", "1"]
 
 
+def test_partitions_that_keep_rows_are_rewritten_in_place(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    spark.createDataFrame([(1, 1, "a"), (2, 1, None), (3, 2, "a"), (4, None, "b"), (4, None, "b")], "id int, part int, v string").write.partitionBy("part").parquet(path)
+    before = _files(tmp_path)
+    # A second copy of the table would need a folder of its own.
+    monkeypatch.setattr("starmart.operators.loads.scratch_dir", None)
+    rewrite_table(spark, path, lambda t: update_where(t, F.col("v") == "a", {"v": F.lit(None)}), by=["part"], keeps_partitions=True)
+    assert _rows(spark.read.parquet(path).select("id", "part", "v")) == {(1, 1, None): 1, (2, 1, None): 1, (3, 2, None): 1, (4, None, "b"): 2}
+    assert not before & _files(tmp_path) and not [p for p in (tmp_path / "table").iterdir() if p.name.startswith(".spark-staging")]
+
+
 def test_differences_by_key(spark):
     schema = "k int, v string"
     left = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, None), (4, "x"), (4, "y"), (None, "n")], schema)
