unmatched_song_candidates: compare subsets of words by fingerprint

Symptom: unmatched_song_candidates shuffled 71 MB for 0.01 GB of input.
Evidence: 39 MB of it were the subsets of the words of unmatched songs, each sent as text together with all words of its song.
Fix: a subset is sent as a 128-bit fingerprint with the number of its song; the words are joined again for the best hits only. Subsets are never broadcast, because their size cannot be foreseen.
Effect: at 1 GB of input CPU 1601 -> 1427 s, shuffle 10.21 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 69 -> 70 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9990 -> 8755 s, shuffle 67.60 -> 41.20 GB, spill 1.79 -> 2.25 GB, read 3.28 -> 3.28 GB, longest task 145 -> 141 s, peak JVM execution memory of a task 914 -> 1183 MB; with hot keys, at 1 GB of input CPU 1644 -> 1482 s, shuffle 10.89 -> 6.20 GB, spill 0.05 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 127 -> 118 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import checkpoint_root
+
 
 def words_of(*texts: Column) -> Column:
     """The distinct runs of letters and digits in the texts, in lower case."""
@@ -68,6 +70,11 @@ def _parts(threshold: float) -> Column:
     return F.explode(F.filter(grown, lambda part: F.size(part) >= F.size("words") * F.lit(threshold) - 1e-9))
 
 
+def _fingerprint(words: str) -> Column:
+    """128 bits that stand for a sorted array of words."""
+    return F.struct(*[F.xxhash64(F.lit(i), words).alias(f"half{i}") for i in range(2)])
+
+
 def most_similar(asked: DataFrame, known: DataFrame, label: str, threshold: float = 0.5, short: int = 10) -> DataFrame:
     """(words, ``label``, similarity): for each set of ``asked`` the most similar set of ``known``.
 
@@ -76,26 +83,30 @@ def most_similar(asked: DataFrame, known: DataFrame, label: str, threshold: floa
 
     What two sets have in common is a subset of both.  Among the known sets that hold a
     subset, the smallest is the most similar one, so each subset needs to remember only
-    that one, and the work grows with the number of sets and not of pairs.  Sets of more
-    than ``short`` words have too many subsets: pairs with such a set are found by
-    ``similar_sets``.
+    that one, and the work grows with the number of sets and not of pairs.  Subsets are many,
+    so they are compared by their fingerprints.  Sets of more than ``short`` words have too
+    many subsets: pairs with such a set are found by ``similar_sets``.
     """
+    checkpoint_root(asked.sparkSession)
     asked, known = (t.withColumn("words", F.array_sort("words")).filter(F.size("words") > 0) for t in (asked.select("words"), known.select("words", label)))
-    asked, known = asked.distinct(), known.groupBy("words").agg(F.min(label).alias(label))
-    size, is_short = F.size("words"), F.size("words") <= short
-    smallest = known.filter(is_short).select(_parts(threshold).alias("part"), F.struct(size.alias("size"), label).alias("set"))
+    # The numbers stand for the sets beside their many subsets, so they are stored before they are used.
+    asked = asked.distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    known = known.groupBy("words").agg(F.min(label).alias(label))
+    size, is_short, common = F.size("words").alias("size"), F.size("words") <= short, F.size("part").alias("common")
+    smallest = known.filter(is_short).select(_parts(threshold).alias("part"), size, label).select(_fingerprint("part").alias("part"), F.struct("size", common, label).alias("set"))
     smallest = smallest.groupBy("part").agg(F.min("set").alias("set"))
-    common = F.size("part")
-    by_part = asked.filter(is_short).select("words", _parts(threshold).alias("part")).join(smallest, "part").select(
-        "words", F.col("set")[label].alias(label), (common / (size + F.col("set.size") - common)).alias("similarity")
-    )
+    parts = asked.filter(is_short).select("number", size, _parts(threshold).alias("part")).withColumn("part", _fingerprint("part"))
+    similarity = F.col("set.common") / (F.col("size") + F.col("set.size") - F.col("set.common"))
+    # The planner cannot foresee how many subsets there are, so it must not broadcast them.
+    by_part = parts.join(smallest.hint("merge"), "part").select("number", similarity.alias("similarity"), F.col("set")[label].alias(label)).filter(F.col("similarity") >= threshold)
     # A partner of a long set has at least this many words.
-    near_long = size >= (short + 1) * threshold - 1e-9
+    near_long = F.size("words") >= (short + 1) * threshold - 1e-9
     pairs = similar_sets(asked.filter(~is_short), known.filter(near_long), threshold).unionByName(
         similar_sets(asked.filter(is_short & near_long), known.filter(~is_short), threshold)
     )
-    by_pair = pairs.join(known.withColumnRenamed("words", "right_words"), "right_words").select(F.col("left_words").alias("words"), label, "similarity")
+    by_pair = pairs.join(known.withColumnRenamed("words", "right_words"), "right_words").select(F.col("left_words").alias("words"), "similarity", label)
     # The smallest pair is the most similar set with the lowest label.
-    ranked = by_part.filter(F.col("similarity") >= threshold).unionByName(by_pair).select("words", F.struct((-F.col("similarity")).alias("distance"), label).alias("best"))
-    best = ranked.groupBy("words").agg(F.min("best").alias("best"))
-    return best.select("words", F.col("best")[label].alias(label), (-F.col("best.distance")).alias("similarity"))
+    best = F.min(F.struct((-F.col("similarity")).alias("distance"), label)).alias("best")
+    short_best = by_part.groupBy("number").agg(best).join(asked, "number").select("words", (-F.col("best.distance")).alias("similarity"), F.col("best")[label].alias(label))
+    found = short_best.unionByName(by_pair).groupBy("words").agg(best)
+    return found.select("words", F.col("best")[label].alias(label), (-F.col("best.distance")).alias("similarity"))

@@ -51,6 +51,17 @@ def test_common_words_do_not_make_pairs_of_short_names(spark):
     assert re.search(r"Join \[part#\d+\], \[part#\d+\]", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_subsets_are_compared_without_their_words(spark):
+    known = [(["a", "b"], None), (["a", "b"], "k1"), (["c", "d"], "k3"), (["d", "c"], "k2"), ([], "k0"), (None, "k0")]
+    asked = [(["b", "a", "x"],), (["c", "d"],), (["c", "d"],), (["cd"],), ([],), (None,)]
+    found = most_similar(spark.createDataFrame(asked, "words array<string>"), spark.createDataFrame(known, "words array<string>, id string"), "id")
+    # An unknown label makes no difference to the smallest one, and texts that run together are other words.
+    assert sorted((r.words, r.id, r.similarity) for r in found.collect()) == [(["a", "b", "x"], "k1", 2 / 3), (["c", "d"], "k2", 1.0)]
+    assert "xxhash64(" in found._jdf.queryExecution().optimizedPlan().toString()
+    # A small catalogue has many subsets, which are not broadcast.
+    assert re.search(r"SortMergeJoin \[part#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_the_most_similar_song_is_suggested(spark):
     catalog = song_table(spark, [("S3", "Blue Sky", "Éva Lind"), ("S2", "blue sky", "éva lind"), ("S1", "Blue", "Lind"), ("S0", "...", "!!")])
     wanted = spark.createDataFrame([("Blue Skies", "Éva Lind", 4), ("Sky-Blue", "ÉVA (Lind)", 1), ("Other", "Words", 2), ("?", "!", 1)], "song string, artist string, plays long")
